@@ -167,6 +167,45 @@ def save_model(model, path: str) -> str:
     return path
 
 
+def _group_solver(p: int):
+    """The per-partition solver run by `mapInPandas`.
+
+    It is self-contained (NumPy and pandas only) because Python workers on
+    executors need not have this package installed.
+    """
+
+    def solve(batches):
+        import numpy as np
+        import pandas as pd
+
+        names = ["group_key", "trips", "unique", "intercept"] + [f"coef_{i}" for i in range(16)]
+        for pdf in batches:
+            out = []
+            for rd in pdf.to_dict("records"):
+                n = int(rd["n"])
+                row = dict.fromkeys(names)
+                row.update(group_key=rd["group_key"], trips=n, unique=False)
+                cov = np.array(
+                    [[rd[f"c{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)], dtype=float
+                )
+                ok = n >= p + 1 and bool(np.all(np.isfinite(cov)))
+                if ok:
+                    d = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+                    ok = bool(np.all(d > 0.0)) and int(
+                        np.linalg.matrix_rank(cov / np.outer(d, d), tol=1e-10)
+                    ) == p
+                if ok:
+                    b = np.array([rd[f"cy{i}"] for i in range(p)], dtype=float)
+                    beta = np.linalg.solve(cov, b)
+                    means = np.array([rd[f"m{i}"] for i in range(p)], dtype=float)
+                    row.update(unique=True, intercept=float(rd["my"] - means @ beta))
+                    row.update({f"coef_{i}": float(beta[i]) for i in range(p)})
+                out.append(row)
+            yield pd.DataFrame(out, columns=names)
+
+    return solve
+
+
 _COEF_SCHEMA = (
     "group_key string, trips bigint, unique boolean, intercept double, "
     + ", ".join(f"coef_{i} double" for i in range(16))
@@ -199,26 +238,7 @@ def grouped_least_squares(
     aggs += [F.covar_pop(x[i], y).alias(f"cy{i}") for i in range(p)]
     stats = df.groupBy(F.col(group).cast("string").alias("group_key")).agg(*aggs)
 
-    def solve(batches):
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                rd = r._asdict()
-                cov = [[rd[f"c{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)]
-                row = {"group_key": rd["group_key"], "trips": int(rd["n"]), "unique": False, "intercept": None}
-                row.update({f"coef_{i}": None for i in range(16)})
-                cov_clean = [[None if v is None or pd.isna(v) else float(v) for v in rr] for rr in cov]
-                if _unique_from_cov(int(rd["n"]), cov_clean):
-                    a = np.array(cov_clean, dtype=float)
-                    b = np.array([float(rd[f"cy{i}"]) for i in range(p)])
-                    beta = np.linalg.solve(a, b)
-                    means = np.array([float(rd[f"m{i}"]) for i in range(p)])
-                    row["unique"] = True
-                    row["intercept"] = float(rd["my"] - means @ beta)
-                    row.update({f"coef_{i}": float(beta[i]) for i in range(p)})
-                out.append(row)
-            yield pd.DataFrame(out, columns=["group_key", "trips", "unique", "intercept"] + [f"coef_{i}" for i in range(16)])
-
+    solve = _group_solver(p)
     return stats.mapInPandas(solve, _COEF_SCHEMA).select(
         "group_key", "trips", "unique", "intercept", *[f"coef_{i}" for i in range(p)]
     )

@@ -173,7 +173,7 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in columns])
     long = df.select(F.inline(pairs)).filter(F.col("value").isNotNull())
-    counted = long.groupBy("column_name", "value").agg().groupBy("column_name").agg(
+    counted = long.distinct().groupBy("column_name").agg(
         F.count(F.lit(1)).alias("unique_values")
     )
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
@@ -454,12 +454,24 @@ def quality_score(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of each column's distinct non-NULL values (NaN is NULL)."""
+    """HyperLogLog++ estimate of each column's distinct non-NULL values (NaN is NULL).
+
+    Values go to a long (column, value-as-text) form with one sketch per
+    column group: a single sketch buffer keeps the generated code small
+    however many columns the table has, and partial sketches merge per column.
+    """
     clean = nans_to_nulls(df)
-    agg = clean.agg(*[F.approx_count_distinct(c, rsd).alias(f"d{i}") for i, c in enumerate(df.columns)])
-    return _rows_of(
-        agg,
-        [{"column_name": F.lit(c), "approx_distinct": F.col(f"d{i}").cast("bigint")} for i, c in enumerate(df.columns)],
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]
+    )
+    est = (
+        clean.select(F.inline(pairs))
+        .groupBy("column_name")
+        .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(est, "column_name", "left").select(
+        "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")
     )
 
 
