@@ -17,6 +17,7 @@ CASES = [
     (trip_reports, "clean_trips"),
     (trip_reports, "drop_duplicate_trips"),
     (trip_reports, "impute_trip_medians"),
+    (trip_reports, "cleaning_audit"),
     (trip_reports, "trip_time_features"),
     (trip_reports, "trip_category_features"),
     (trip_reports, "trip_measure_features"),

@@ -168,14 +168,14 @@ def cleaning_audit(trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES) -
     """
     stages = clean_trip_stages(trips, rules)
     copies = count_copies(nans_to_nulls(trips))
-    imputed = impute_with(copies, stages.medians)
-    imputed = with_trip_duration(imputed)
-
     critical_missing = F.lit(False)
     for c in rules.critical:
         if c in trips.columns:
             critical_missing = critical_missing | F.col(c).isNull()
-    first_failure = F.when(critical_missing, F.lit(2))
+    imputed = impute_with(copies.withColumn("_critical", critical_missing), stages.medians)
+    imputed = with_trip_duration(imputed)
+
+    first_failure = F.when(F.col("_critical"), F.lit(2))
     order = 3
     for rule in [r for r in rules.ranges if r.column in trips.columns] + [rules.duration]:
         first_failure = first_failure.when(~rule.keeps(), F.lit(order))

@@ -104,6 +104,26 @@ def cleaning_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     return C.cleaning_audit(trip_records(spark, table_dir))
 
 
+CLEANING_AUDIT_SQL = CLEAN_TRIPS_CTE + """,
+counts AS (
+  SELECT (SELECT count(*) FROM trip_records) AS n0, (SELECT count(*) FROM dedup) AS n1,
+    (SELECT count(*) FROM complete) AS n2,
+    (SELECT count(*) FROM imputed WHERE fare_amount BETWEEN 0 AND 500) AS n3,
+    (SELECT count(*) FROM imputed WHERE fare_amount BETWEEN 0 AND 500 AND passenger_count BETWEEN 1 AND 6) AS n4,
+    (SELECT count(*) FROM ranged) AS n5, (SELECT count(*) FROM clean_trips) AS n6),
+steps AS (
+  SELECT 1 AS step_order, 'duplicates' AS rule, n0 AS b, n1 AS a, n0 AS t FROM counts
+  UNION ALL SELECT 2, 'missing_critical', n1, n2, n0 FROM counts
+  UNION ALL SELECT 3, 'fare_range', n2, n3, n0 FROM counts
+  UNION ALL SELECT 4, 'passenger_range', n3, n4, n0 FROM counts
+  UNION ALL SELECT 5, 'distance_range', n4, n5, n0 FROM counts
+  UNION ALL SELECT 6, 'duration_range', n5, n6, n0 FROM counts)
+SELECT CAST(step_order AS INT) AS step_order, rule, b AS rows_before, b - a AS rows_removed, a AS rows_after,
+  round_even(a * 100.0 / nullif(t, 0), 2) AS retained_percentage
+FROM steps
+"""
+
+
 def trip_time_features(spark: SparkSession, table_dir: str) -> DataFrame:
     """Calendar, weekday, period, rush-hour and quarter features per cleaned trip."""
     return FT.add_time_features(cleaned_trips(spark, table_dir)).select(S.TRIP_ID, *FT.TIME_FEATURES)
