@@ -221,7 +221,9 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
                     F.regr_sxy(vals[b], vals[a]),
                     F.sqrt(F.regr_sxx(vals[b], vals[a]) * F.regr_syy(vals[b], vals[a])),
                 )
-                aggs.append(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias(f"r{i}_{j}"))
+                # clamp rounding overshoot into [-1, 1]; greatest/least would turn NULL into a bound
+                clamped = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+                aggs.append(F.when(r.isNotNull(), clamped).alias(f"r{i}_{j}"))
     rows = [
         {
             "column_1": F.lit(a),
