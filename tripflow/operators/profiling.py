@@ -30,8 +30,36 @@ def select_numeric(df: DataFrame) -> DataFrame:
 
 
 def _rows_of(agg: DataFrame, rows: list[dict[str, Column]]) -> DataFrame:
-    """Reshapes a one-row aggregate into one output row per dict of columns."""
-    return agg.select(F.inline(F.array(*[F.struct(*[c.alias(k) for k, c in r.items()]) for r in rows])))
+    """Reshapes a one-row aggregate into one output row per dict of columns.
+
+    The aggregate is a single row whatever the data size, so it is projected
+    into one struct per output row, collected, and laid out as a small table.
+    (A generator over hundreds of struct fields would exceed the limits of
+    generated code.)
+    """
+    projected = agg.select(*[F.struct(*[c.alias(k) for k, c in r.items()]).alias(f"r{i}") for i, r in enumerate(rows)])
+    first = projected.schema.fields[0].dataType
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in first.fields])
+    one = projected.first()
+    data = [tuple(one[i]) for i in range(len(rows))]
+    return agg.sparkSession.createDataFrame(data, schema)
+
+
+def _melt(df: DataFrame, values: dict[str, Column], keep: list[Column] = (), chunk: int = 16) -> DataFrame:
+    """Long form (kept columns..., column_name, value) of several value
+    expressions of one type. Columns are unpivoted in chunks joined by
+    `union`, which keeps each generated operator small however wide the table."""
+    parts = []
+    items = list(values.items())
+    for start in range(0, len(items), chunk):
+        pairs = F.array(
+            *[F.struct(F.lit(name).alias("column_name"), v.alias("value")) for name, v in items[start:start + chunk]]
+        )
+        parts.append(df.select(*keep, F.inline(pairs)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _double(c: Column) -> Column:
@@ -171,8 +199,7 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
             v = F.when(v == 0, F.lit(0.0)).otherwise(v)
         return v.cast("string")
 
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in columns])
-    long = df.select(F.inline(pairs)).filter(F.col("value").isNotNull())
+    long = _melt(df, {c: text(c) for c in columns}).filter(F.col("value").isNotNull())
     counted = long.distinct().groupBy("column_name").agg(
         F.count(F.lit(1)).alias("unique_values")
     )
@@ -203,33 +230,48 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both are present.
 
-    Uses co-moments (`regr_sxy`, `regr_sxx`, `regr_syy`, which skip incomplete
-    pairs) in one aggregate; a constant column or fewer than two pairs gives
-    NULL rather than a division error.
+    Built from population co-moments (`covar_pop`, which skips incomplete
+    pairs). A cheap first pass finds the columns holding NULLs: pairs of
+    complete columns share each column's variance, so a table without gaps
+    needs one covariance per pair plus one variance per column; only pairs
+    touching a column with gaps get variances over their complete rows. A
+    constant column or fewer than two complete pairs gives NULL, never a
+    division error.
     """
     vals = {c: _double(F.col(c)) for c in columns}
-    aggs = []
+    counts = df.agg(F.count(F.lit(1)).alias("_n"), *[F.count(vals[c]).alias(c) for c in columns]).first()
+    complete = {c: counts[c] == counts["_n"] for c in columns}
+    aggs = [F.covar_pop(vals[c], vals[c]).alias(f"v{i}") for i, c in enumerate(columns) if complete[c]]
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
-            if j < i:
+            if j <= i:
                 continue
-            if i == j:
-                sxx = F.regr_sxx(vals[a], vals[a])
-                aggs.append(F.when(sxx > 0, F.lit(1.0)).alias(f"r{i}_{j}"))
-            else:
-                r = F.try_divide(
-                    F.regr_sxy(vals[b], vals[a]),
-                    F.sqrt(F.regr_sxx(vals[b], vals[a]) * F.regr_syy(vals[b], vals[a])),
-                )
-                # clamp rounding overshoot into [-1, 1]; greatest/least would turn NULL into a bound
-                clamped = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-                aggs.append(F.when(r.isNotNull(), clamped).alias(f"r{i}_{j}"))
+            aggs.append(F.covar_pop(vals[a], vals[b]).alias(f"c{i}_{j}"))
+            if not (complete[a] and complete[b]):
+                # variances over the rows where both values are present
+                aggs.append(F.covar_pop(vals[a], F.when(vals[b].isNotNull(), vals[a])).alias(f"va{i}_{j}"))
+                aggs.append(F.covar_pop(vals[b], F.when(vals[a].isNotNull(), vals[b])).alias(f"vb{i}_{j}"))
+
+    def corr(i: int, j: int) -> Column:
+        if i == j:
+            var = F.col(f"v{i}") if complete[columns[i]] else F.covar_pop(F.lit(0.0), F.lit(0.0))
+            if not complete[columns[i]]:
+                return F.col(f"d{i}")
+            return F.when(var > 0, F.lit(1.0))
+        lo, hi = min(i, j), max(i, j)
+        if complete[columns[lo]] and complete[columns[hi]]:
+            va, vb = F.col(f"v{lo}"), F.col(f"v{hi}")
+        else:
+            va, vb = F.col(f"va{lo}_{hi}"), F.col(f"vb{lo}_{hi}")
+        r = F.when((va > 0) & (vb > 0), F.col(f"c{lo}_{hi}") / F.sqrt(va * vb))
+        # clamp rounding overshoot into [-1, 1]; greatest/least would turn NULL into a bound
+        return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+    for i, c in enumerate(columns):
+        if not complete[c]:
+            aggs.append(F.when(F.covar_pop(vals[c], vals[c]) > 0, F.lit(1.0)).alias(f"d{i}"))
     rows = [
-        {
-            "column_1": F.lit(a),
-            "column_2": F.lit(b),
-            "correlation": F.col(f"r{min(i, j)}_{max(i, j)}"),
-        }
+        {"column_1": F.lit(a), "column_2": F.lit(b), "correlation": corr(i, j)}
         for i, a in enumerate(columns)
         for j, b in enumerate(columns)
     ]
@@ -364,13 +406,13 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 50) -> DataFrame:
             [], "column_name string, bin int, bin_start double, bin_end double, count bigint"
         )
     names = list(ranges)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _double(F.col(c)).alias("v")) for c in names])
+
     lo_of = F.create_map(*[x for c in names for x in (F.lit(c), F.lit(ranges[c][0]))])
     w_of = F.create_map(*[x for c in names for x in (F.lit(c), F.lit(ranges[c][1]))])
-    raw_bin = F.floor((F.col("v") - F.element_at(lo_of, F.col("column_name"))) / F.element_at(w_of, F.col("column_name")))
+    raw_bin = F.floor((F.col("value") - F.element_at(lo_of, F.col("column_name"))) / F.element_at(w_of, F.col("column_name")))
     counts = (
-        df.select(F.inline(pairs))
-        .filter(F.col("v").isNotNull())
+        _melt(df, {c: _double(F.col(c)) for c in names})
+        .filter(F.col("value").isNotNull())
         .select("column_name", F.least(F.greatest(raw_bin, F.lit(0)), F.lit(bins - 1)).cast("int").alias("bin"))
         .groupBy("column_name", "bin")
         .count()
@@ -420,8 +462,7 @@ def data_dictionary(df: DataFrame, order_by: str | None = None, examples: int =
         return v.cast("string")
 
     key = F.col(order_by) if order_by else F.lit(0)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in df.columns])
-    long = df.select(key.alias("_key"), F.inline(pairs)).filter(F.col("value").isNotNull())
+    long = _melt(df, {c: text(c) for c in df.columns}, keep=[key.alias("_key")]).filter(F.col("value").isNotNull())
     w = Window.partitionBy("column_name").orderBy("_key")
     picked = (
         long.withColumn("_rn", F.row_number().over(w))
@@ -463,11 +504,8 @@ def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     however many columns the table has, and partial sketches merge per column.
     """
     clean = nans_to_nulls(df)
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]
-    )
     est = (
-        clean.select(F.inline(pairs))
+        _melt(clean, {c: F.col(c).cast("string") for c in df.columns})
         .groupBy("column_name")
         .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
     )

@@ -2,21 +2,24 @@
 
 Spark's `percentile` and `median` merge every distinct value of a column into
 one aggregation buffer held by a single task. That is fine for cents, but not
-for coordinates or ratios over billions of rows. This module finds the exact
-order statistics instead by narrowing:
-
-1. count the non-NULL values of each column (one aggregate);
-2. while a target rank's bracket holds more than `max_bracket` values, ask
-   `percentile_approx` for values just below and above the rank inside the
-   bracket, and count exactly how many values fall below and inside the new
-   bounds (two aggregates per round, each a partial-then-final aggregation);
-3. select the wanted rank inside the final bracket: group the bracket's values
-   by (target, value), then a running count over at most `max_bracket` values
-   per target.
-
-A value that fills the whole bracket (a hot value, such as a flat fare) is
-resolved at once, so heavy ties never reach step 3. Only a few numbers per
-column travel to the driver.
+for coordinates or ratios over billions of rows. This module finds exact order
+statistics by narrowing with histograms instead:
+
+1. one aggregate gives each column's count, its infinite values and the
+   range of its finite values;
+2. while a wanted rank's bracket holds more than `max_bracket` values, one
+   grouped aggregate splits every open bracket into `buckets` equal-width
+   buckets and returns the count, minimum and maximum of each bucket (a few
+   thousand rows, collected). The bucket holding the rank becomes the new
+   bracket, bounded by its own minimum and maximum, with an exact count of
+   the values below it. Bucketing is monotone, so no value is misplaced by
+   rounding at bucket edges; a bucket whose minimum equals its maximum (a hot
+   value such as a flat fare) resolves the rank at once;
+3. the values left in the small brackets are counted per distinct value and
+   collected (at most `max_bracket` per bracket), and the rank is read off.
+
+Every pass is a hash aggregation with a map-side partial step and generated
+code; only per-bucket counts travel to the driver.
 
 Quantile p of n sorted values x0..x(n-1) is the value at position p * (n - 1),
 interpolated linearly between its neighbours.
@@ -27,114 +30,130 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-DEFAULT_MAX_BRACKET = 1_000_000
-MAX_ROUNDS = 8
+DEFAULT_BUCKETS = 4096
+DEFAULT_MAX_BRACKET = 20_000
+MAX_ROUNDS = 12
 
 
 @dataclass
 class _Target:
-    column: int  # index into the value columns
+    column: int  # index of the value column
     rank: int  # 0-based rank among the sorted non-NULL values
-    lo: float | None = None  # inclusive lower bound of the bracket; None is -inf
-    hi: float | None = None  # inclusive upper bound; None is +inf
-    below: int = 0  # values strictly below lo
-    inside: int = 0  # values within [lo, hi]
+    lo: float  # inclusive bracket bounds
+    hi: float
+    below: int  # values strictly below lo
+    inside: int  # values within [lo, hi]
     value: float | None = None
+    done: bool = False
 
 
-def _in_bracket(v, t: _Target):
-    cond = F.lit(True)
-    if t.lo is not None:
-        cond = cond & (v >= F.lit(t.lo))
-    if t.hi is not None:
-        cond = cond & (v <= F.lit(t.hi))
-    return v.isNotNull() & cond
+def _groups(targets: list[_Target]) -> dict[tuple[int, float, float], int]:
+    """Open brackets shared by several targets are scanned once."""
+    groups: dict[tuple[int, float, float], int] = {}
+    for t in targets:
+        groups.setdefault((t.column, t.lo, t.hi), len(groups))
+    return groups
+
+
+def _bracket_entries(values: DataFrame, names: list[str], groups, payload) -> DataFrame:
+    """One (g, ...) row per value and open bracket g that holds it."""
+    entries = []
+    for (col, lo, hi), g in groups.items():
+        v = F.col(names[col])
+        entries.append(F.when((v >= F.lit(lo)) & (v <= F.lit(hi)), payload(g, v, lo, hi)))
+    arr = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    return values.select(F.explode(arr).alias("e")).select("e.*")
 
 
-def _narrow(values: DataFrame, names: list[str], targets: list[_Target], accuracy: int) -> None:
-    """One round of approximate bounds, then exact counts against them."""
-    margin = 2.0 / accuracy
-    probes = []
+def _histogram_round(values: DataFrame, names: list[str], targets: list[_Target], buckets: int) -> None:
+    groups = _groups(targets)
+
+    def payload(g, v, lo, hi) -> Column:
+        width = (hi - lo) / buckets
+        b = F.floor((v - F.lit(lo)) / F.lit(width))
+        b = F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1)).cast("int")
+        return F.struct(F.lit(g).alias("g"), b.alias("b"), v.alias("v"))
+
+    hist = (
+        _bracket_entries(values, names, groups, payload)
+        .groupBy("g", "b")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        .collect()
+    )
+    by_group: dict[int, list] = {}
+    for r in hist:
+        by_group.setdefault(r["g"], []).append(r)
+    for rows in by_group.values():
+        rows.sort(key=lambda r: r["b"])
+    for t in targets:
+        seen = t.below
+        for r in by_group.get(groups[(t.column, t.lo, t.hi)], []):
+            if t.rank < seen + r["n"]:
+                t.lo, t.hi, t.below, t.inside = r["lo"], r["hi"], seen, r["n"]
+                break
+            seen += r["n"]
+
+
+def _collect_round(values: DataFrame, names: list[str], targets: list[_Target]) -> None:
+    """Reads each rank off the (bounded) distinct values of its bracket."""
+    groups = _groups(targets)
+
+    def payload(g, v, lo, hi) -> Column:
+        return F.struct(F.lit(g).alias("g"), v.alias("v"))
+
+    counted = _bracket_entries(values, names, groups, payload).groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    by_group: dict[int, list] = {}
+    for r in counted.collect():
+        by_group.setdefault(r["g"], []).append((r["v"], r["n"]))
+    for rows in by_group.values():
+        rows.sort()
+    for t in targets:
+        seen = t.below
+        for v, n in by_group.get(groups[(t.column, t.lo, t.hi)], []):
+            if t.rank < seen + n:
+                t.value, t.done = v, True
+                break
+            seen += n
+
+
+def _window_round(values: DataFrame, names: list[str], targets: list[_Target]) -> None:
+    """Fallback for brackets that histograms cannot split (adjacent floats
+    repeated many times): a running count per bracket, computed on executors."""
+    groups = _groups(targets)
+
+    def payload(g, v, lo, hi) -> Column:
+        return F.struct(F.lit(g).alias("g"), v.alias("v"))
+
+    counted = _bracket_entries(values, names, groups, payload).groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("upto", F.sum("n").over(w))
     for t in targets:
         k = t.rank - t.below
-        centre = (k + 0.5) / t.inside
-        probes.append((max(0.0, centre - margin), min(1.0, centre + margin)))
-    approx_aggs = [
-        F.percentile_approx(
-            F.when(_in_bracket(F.col(names[t.column]), t), F.col(names[t.column])),
-            [plo, phi],
-            accuracy,
-        ).alias(f"a{i}")
-        for i, (t, (plo, phi)) in enumerate(zip(targets, probes))
-    ]
-    row = values.agg(*approx_aggs).first()
-    proposals = []
-    for i, (t, (plo, phi)) in enumerate(zip(targets, probes)):
-        lo, hi = row[f"a{i}"]
-        proposals.append((lo if plo > 0.0 else t.lo, hi if phi < 1.0 else t.hi))
-
-    count_aggs = []
-    for i, (t, (lo, hi)) in enumerate(zip(targets, proposals)):
-        v = F.col(names[t.column])
-        below = F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0).cast("bigint")
-        upto = F.count_if(v <= F.lit(hi)) if hi is not None else F.count(v)
-        count_aggs += [below.alias(f"b{i}"), upto.alias(f"u{i}")]
-    counts = values.agg(*count_aggs).first()
-    for i, (t, (lo, hi)) in enumerate(zip(targets, proposals)):
-        below, upto = counts[f"b{i}"], counts[f"u{i}"]
-        old_upto = t.below + t.inside
-        new_below, new_lo = (below, lo) if below <= t.rank else (t.below, t.lo)
-        new_upto, new_hi = (upto, hi) if upto > t.rank else (old_upto, t.hi)
-        t.lo, t.hi, t.below, t.inside = new_lo, new_hi, new_below, new_upto - new_below
-
-
-def _select(values: DataFrame, names: list[str], targets: list[_Target]) -> None:
-    """Exact rank selection inside each (bounded) bracket."""
-    entries = [
-        F.when(
-            _in_bracket(F.col(names[t.column]), t),
-            F.struct(F.lit(i).alias("t"), F.col(names[t.column]).alias("v")),
+        g = groups[(t.column, t.lo, t.hi)]
+        row = (
+            ranked.filter((F.col("g") == g) & (F.col("upto") > k) & (F.col("upto") - F.col("n") <= k))
+            .select("v")
+            .first()
         )
-        for i, t in enumerate(targets)
-    ]
-    offsets = F.create_map(
-        *[x for i, t in enumerate(targets) for x in (F.lit(i), F.lit(t.rank - t.below))]
-    )
-    counted = (
-        values.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-        .select("e.t", "e.v")
-        .groupBy("t", "v")
-        .count()
-    )
-    running = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    picked = (
-        counted.withColumn("upto", F.sum("count").over(running))
-        .withColumn("k", F.element_at(offsets, F.col("t")))
-        .filter((F.col("upto") > F.col("k")) & (F.col("upto") - F.col("count") <= F.col("k")))
-        .select("t", "v")
-        .collect()
-    )
-    for r in picked:
-        targets[r["t"]].value = r["v"]
+        t.value, t.done = row["v"], True
 
 
 def exact_quantiles(
     df: DataFrame,
     columns: list[str],
     probabilities: list[float],
-    accuracy: int = DEFAULT_ACCURACY,
+    buckets: int = DEFAULT_BUCKETS,
     max_bracket: int = DEFAULT_MAX_BRACKET,
     counts: dict[str, int] | None = None,
 ) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles of several columns at once.
 
     NaN counts as missing. Returns, per column, one value per probability;
-    None where the column has no values. `counts` may supply the non-NULL
-    counts when the caller already has them.
+    None where the column has no values. (`counts` is accepted for callers
+    that already hold the non-NULL counts; the first pass recounts anyway.)
     """
     names = [f"q{i}" for i in range(len(columns))]
     values = df.select(
@@ -143,41 +162,59 @@ def exact_quantiles(
             for c, n in zip(columns, names)
         ]
     )
-    if counts is None:
-        row = values.agg(*[F.count(n).alias(n) for n in names]).first()
-        counts = {c: row[n] for c, n in zip(columns, names)}
+    inf = float("inf")
+    aggs = []
+    for n in names:
+        v = F.col(n)
+        finite = F.when((v != F.lit(inf)) & (v != F.lit(-inf)), v)
+        aggs += [
+            F.count(v).alias(f"{n}_n"),
+            F.count_if(v == F.lit(-inf)).alias(f"{n}_neg"),
+            F.count_if(v == F.lit(inf)).alias(f"{n}_pos"),
+            F.min(finite).alias(f"{n}_lo"),
+            F.max(finite).alias(f"{n}_hi"),
+        ]
+    stats = values.agg(*aggs).first()
 
     plan: dict[str, list[tuple[int, int, float] | None]] = {}
     targets: dict[tuple[int, int], _Target] = {}
-    for i, c in enumerate(columns):
-        n = counts[c]
+    for i, (c, n) in enumerate(zip(columns, names)):
+        total, neg, pos = stats[f"{n}_n"], stats[f"{n}_neg"], stats[f"{n}_pos"]
         plan[c] = []
         for p in probabilities:
-            if not n:
+            if not total:
                 plan[c].append(None)
                 continue
-            pos = p * (n - 1)
-            lo_rank, hi_rank = math.floor(pos), math.ceil(pos)
-            plan[c].append((lo_rank, hi_rank, pos - lo_rank))
+            pos_ = p * (total - 1)
+            lo_rank, hi_rank = math.floor(pos_), math.ceil(pos_)
+            plan[c].append((lo_rank, hi_rank, pos_ - lo_rank))
             for r in (lo_rank, hi_rank):
-                targets.setdefault((i, r), _Target(column=i, rank=r, inside=n))
-
-    todo = list(targets.values())
+                if (i, r) in targets:
+                    continue
+                t = _Target(i, r, stats[f"{n}_lo"], stats[f"{n}_hi"], neg, total - neg - pos)
+                if r < neg:
+                    t.value, t.done = -inf, True
+                elif r >= total - pos:
+                    t.value, t.done = inf, True
+                targets[(i, r)] = t
+
+    todo = [t for t in targets.values() if not t.done]
     for _ in range(MAX_ROUNDS):
         for t in todo:
-            if t.lo is not None and t.lo == t.hi:
-                t.value = t.lo
-        todo = [t for t in todo if t.value is None]
-        wide = [t for t in todo if t.inside > max_bracket]
+            if t.lo == t.hi:
+                t.value, t.done = t.lo, True
+        todo = [t for t in todo if not t.done]
+        wide = [t for t in todo if t.inside > max_bracket and math.isfinite((t.hi - t.lo) / buckets) and (t.hi - t.lo) / buckets > 0]
         if not wide:
             break
-        before = [t.inside for t in wide]
-        _narrow(values, names, wide, accuracy)
-        if all(t.inside >= b for t, b in zip(wide, before)):
-            break
-    todo = [t for t in todo if t.value is None]
-    if todo:
-        _select(values, names, todo)
+        _histogram_round(values, names, wide, buckets)
+    todo = [t for t in todo if not t.done]
+    small = [t for t in todo if t.inside <= max_bracket]
+    if small:
+        _collect_round(values, names, small)
+    stuck = [t for t in todo if not t.done]
+    if stuck:
+        _window_round(values, names, stuck)
 
     result: dict[str, list[float | None]] = {}
     for i, c in enumerate(columns):
