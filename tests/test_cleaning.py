@@ -105,3 +105,21 @@ def test_copies_sum_to_input(spark):
     copies = C.count_copies(_trips(spark, rows))
     assert copies.agg(F.sum("copies")).first()[0] == len(rows)
     assert sorted(r["copies"] for r in copies.collect()) == [1, 2, 4]
+
+
+def test_parse_timestamps_only_touches_text(spark):
+    df = spark.createDataFrame(
+        [(" 2024-01-02 03:04:05", "bad", 40.7, "x")],
+        "pickup_datetime string, dropoff_time string, pickup_latitude double, note string",
+    )
+    out = C.parse_timestamps(df).first()
+    assert out["pickup_datetime"] == dt.datetime(2024, 1, 2, 3, 4, 5)
+    assert out["dropoff_time"] is None and out["pickup_latitude"] == 40.7 and out["note"] == "x"
+
+
+def test_coerce_and_cast(spark):
+    df = spark.createDataFrame([("1.5", "x", 2)], "a string, b string, fare_amount int")
+    out = C.coerce_numeric(df, ["a", "b"]).first()
+    assert (out["a"], out["b"]) == (1.5, None)
+    cast = C.cast_features(spark.createDataFrame([(1, 2)], "a int, fare_amount int"))
+    assert dict(cast.dtypes) == {"a": "double", "fare_amount": "int"}

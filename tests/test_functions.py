@@ -102,3 +102,21 @@ def test_hash_bucket_matches_md5(spark):
         want = int(hashlib.md5(f"42:{k}".encode()).hexdigest()[:8], 16) % 100
         assert b == want
         assert s == ("train" if want < 80 else "test")
+
+
+def test_one_hot_fixed_and_observed_levels(spark):
+    from tripflow.operators import features as FT
+    from tripflow.schema import ONE_HOT_LEVELS
+
+    df = spark.createDataFrame(
+        [("Morning", "Short", "Budget", "Quick", "Solo"), ("Night", None, "Luxury", "Long", "Couple")],
+        "time_period string, distance_category string, fare_category string, duration_category string, "
+        "group_size_category string",
+    )
+    fixed = FT.one_hot(df, ONE_HOT_LEVELS)
+    row = fixed.first()
+    assert row["time_period_Morning"] and not row["time_period_Night"] and not row["fare_category_Luxury"]
+    second = fixed.collect()[1]
+    assert not second["distance_category_Short"] and not second["distance_category_Medium"]
+    observed = FT.observed_levels(df, ["time_period", "fare_category"])
+    assert observed == {"time_period": ["Night"], "fare_category": ["Luxury"]}

@@ -134,3 +134,15 @@ def test_glob_rejects_reordered_header(spark, scratch):
     assert readers.scan_csv_glob(spark, a, st).count() == 1
     with pytest.raises(Exception):
         readers.scan_csv_glob(spark, f"{scratch}/*", st).collect()
+
+
+def test_synthetic_trips_are_repeatable(spark):
+    from tripflow.sources.synthetic import generate_trips
+
+    a = generate_trips(spark, n=500, seed=42)
+    b = generate_trips(spark, n=500, seed=42).repartition(5)
+    assert a.columns == S.TRIP_COLUMNS
+    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+    stats = a.agg(F.min("fare_amount"), F.max("fare_amount"), F.min("passenger_count"), F.max("passenger_count")).first()
+    assert 5.0 <= stats[0] and stats[1] < 50.0 and stats[2] >= 1 and stats[3] <= 5
+    assert a.filter(F.col(S.DROPOFF) != F.expr(f"{S.PICKUP} + INTERVAL 15 MINUTES")).count() == 0

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow import schema as S
 from tripflow.functions.missing import is_missing, nans_to_nulls
@@ -62,6 +63,33 @@ class TripCleaningRules:
 DEFAULT_RULES = TripCleaningRules()
 
 
+def parse_timestamps(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Parses text columns that hold times into wall-clock timestamps.
+
+    By default the columns are the text columns whose name contains
+    `datetime`, `pickup` or `dropoff`. Only text is parsed, so numeric
+    coordinates named `pickup_*` keep their values; an unparsable value
+    becomes NULL (and the critical-value rule then drops the row).
+    """
+    if columns is None:
+        columns = [
+            f.name for f in df.schema.fields
+            if isinstance(f.dataType, T.StringType)
+            and any(k in f.name.lower() for k in ("datetime", "pickup", "dropoff"))
+        ]
+    return df.withColumns({c: F.trim(F.col(c)).try_cast("timestamp_ntz") for c in columns}) if columns else df
+
+
+def coerce_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Converts columns to double; values that are not numbers become NULL."""
+    return df.withColumns({c: F.col(c).try_cast("double") for c in columns if c in df.columns})
+
+
+def cast_features(df: DataFrame, label: str = S.MODEL_LABEL) -> DataFrame:
+    """Casts every column except the label to double, in one projection."""
+    return df.withColumns({c: F.col(c).cast("double") for c in df.columns if c != label})
+
+
 def drop_duplicates(df: DataFrame) -> DataFrame:
     """One row per set of rows equal in every column (NULL equals NULL).
 

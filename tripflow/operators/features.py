@@ -87,12 +87,24 @@ def add_measure_features(df: DataFrame) -> DataFrame:
     )
 
 
-def one_hot(df: DataFrame, levels: dict[str, list[str]] = S.ONE_HOT_LEVELS) -> DataFrame:
-    """Boolean `<category>_<level>` indicators over fixed levels.
+def observed_levels(df: DataFrame, categories: list[str], drop_first: bool = True) -> dict[str, list[str]]:
+    """The levels present in each category column, sorted, without the
+    alphabetically first one when `drop_first`. One aggregate of distinct
+    sets; category columns hold a handful of labels, so the sets are small."""
+    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in categories]).first()
+    return {c: list(row[c])[1 if drop_first else 0:] for c in categories}
 
-    A NULL category gives false everywhere; fixed levels keep the schema
-    independent of the data.
+
+def one_hot(df: DataFrame, levels: dict[str, list[str]] | None = None) -> DataFrame:
+    """Boolean `<category>_<level>` indicators.
+
+    With fixed `levels` (the default set keeps the schema independent of the
+    data); `levels=None` encodes the levels observed in the data instead,
+    without each category's alphabetically first level. A NULL category
+    gives false everywhere.
     """
+    if levels is None:
+        levels = observed_levels(df, list(S.ONE_HOT_LEVELS))
     return df.withColumns(
         {
             f"{cat}_{level}": F.coalesce(F.col(cat) == F.lit(level), F.lit(False))
@@ -112,7 +124,7 @@ def processed_trips(cleaned: DataFrame) -> DataFrame:
     out = add_time_features(cleaned)
     out = add_category_features(out)
     out = add_measure_features(out)
-    out = one_hot(out)
+    out = one_hot(out, S.ONE_HOT_LEVELS)
     return out.select(
         *cleaned.columns, *TIME_FEATURES, *CATEGORY_FEATURES, *MEASURE_FEATURES, *one_hot_columns()
     )

@@ -199,7 +199,7 @@ FROM tipped
 def one_hot_trip_categories(spark: SparkSession, table_dir: str) -> DataFrame:
     """Boolean indicators of the five trip categories over fixed levels."""
     df = FT.add_category_features(FT.add_time_features(cleaned_trips(spark, table_dir)))
-    return FT.one_hot(df).select(S.TRIP_ID, *FT.one_hot_columns())
+    return FT.one_hot(df, S.ONE_HOT_LEVELS).select(S.TRIP_ID, *FT.one_hot_columns())
 
 
 def quarterly_summary(spark: SparkSession, table_dir: str) -> DataFrame:
