@@ -241,10 +241,19 @@ class CsvLoad:
 
 def load_trip_csv_job(rows: DataFrame, quarantine_path: str) -> CsvLoad:
     """Types raw CSV trip lines strictly, writes bad lines (original text and
-    first failing field) to the quarantine and counts both sides."""
+    first failing field) to the quarantine and counts both sides; the counts
+    are observed during the quarantine write, so the lines are typed once for
+    both."""
     typed = type_trip_csv_rows(rows)
-    bad = _observed_write(typed.quarantine, lambda d: write_parquet(d, quarantine_path), "quarantine")
-    total = rows.count()
+    obs = Observation("csv_lines")
+    observed = typed.staged.observe(
+        obs, F.count(F.lit(1)).alias("lines"), F.count_if(F.col("failed_field").isNotNull()).alias("bad")
+    )
+    quarantine = observed.filter(F.col("failed_field").isNotNull()).select(
+        "source_file", "line_number", "raw_line", "failed_field"
+    )
+    write_parquet(quarantine, quarantine_path)
+    total, bad = int(obs.get["lines"]), int(obs.get["bad"])
     log.info("good lines: %d, quarantined lines: %d", total - bad, bad)
     return CsvLoad(typed.good, quarantine_path, total - bad, bad)
 

@@ -53,32 +53,37 @@ def scan_first_available(
     raise FileNotFoundError(f"none of {candidates} could be read") from last_error
 
 
-# White space stripped from CSV fields: ASCII white space, Unicode space
-# separators (no-break space included) and the C1 next-line character.
-_STRIP = r"^[\s\p{Z}\x{1C}-\x{1F}\x{85}]+|[\s\p{Z}\x{1C}-\x{1F}\x{85}]+$"
+# White space stripped from both ends of CSV fields: ASCII white space, the
+# separators U+001C-U+001F, next line U+0085, no-break space U+00A0 and the
+# Unicode space characters U+1680, U+2000-U+200A, U+2028, U+2029, U+202F,
+# U+205F and U+3000.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _INT_TEXT = r"^[0-9]+$"
 _DOUBLE_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _strip(c: Column) -> Column:
-    s = F.regexp_replace(c, _STRIP, "")
+    s = F.btrim(c, F.lit(WHITE_SPACE))
     return F.when(s != "", s)
 
 
-def _typed(field: str, text: Column) -> tuple[Column, Column]:
-    """(typed value, parse ok) of one stripped field."""
+def _typed(field: str, text: Column) -> Column:
+    """The typed value of one stripped field; NULL when it does not parse."""
     if field in S.CSV_INT_FIELDS:
-        val = F.when(text.rlike(_INT_TEXT), text.try_cast("int"))
-    elif field in S.CSV_TIMESTAMP_FIELDS:
-        val = F.when(text.rlike(_TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
-    else:
-        val = F.when(text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
-    return val, text.isNull() | val.isNotNull()
+        return F.when(text.rlike(_INT_TEXT), text.try_cast("int"))
+    if field in S.CSV_TIMESTAMP_FIELDS:
+        return F.when(text.rlike(_TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
 
 
 @dataclass
 class TypedCsv:
+    staged: DataFrame  # every line: typed fields, failed_field (NULL when good), raw_line
     good: DataFrame  # source_file, line_number and the 12 typed fields
     quarantine: DataFrame  # source_file, line_number, raw_line, failed_field
 
@@ -92,30 +97,38 @@ def type_trip_csv_rows(rows: DataFrame) -> TypedCsv:
     A line is good when every non-NULL field parses; other lines go to the
     quarantine with their original text and the first failing field.
     Raises when a required column is missing.
+
+    Stripping, typing and the failure test are separate projections, so each
+    field is stripped and parsed once per line.
     """
     required = ["source_file", "line_number", *S.CSV_TRIP_FIELDS]
     missing = [c for c in required if c not in rows.columns]
     if missing:
         raise ValueError(f"trip CSV input lacks required columns: {missing}")
-    typed, oks = {}, {}
-    for f in S.CSV_TRIP_FIELDS:
-        typed[f], oks[f] = _typed(f, _strip(F.col(f)))
-    first_bad = F.lit(None).cast("string")
-    for f in reversed(S.CSV_TRIP_FIELDS):
-        first_bad = F.when(~oks[f], F.lit(f)).otherwise(first_bad)
-    raw = F.to_csv(F.struct(*[F.col(f) for f in S.CSV_TRIP_FIELDS]))
-    staged = rows.select(
+    text = {f: f"_t{i}" for i, f in enumerate(S.CSV_TRIP_FIELDS)}
+    stripped = rows.select(
         "source_file",
         F.col("line_number").cast("int").alias("line_number"),
-        *[typed[f].alias(f) for f in S.CSV_TRIP_FIELDS],
-        first_bad.alias("failed_field"),
-        raw.alias("raw_line"),
+        F.to_csv(F.struct(*[F.col(f) for f in S.CSV_TRIP_FIELDS])).alias("raw_line"),
+        *[_strip(F.col(f)).alias(text[f]) for f in S.CSV_TRIP_FIELDS],
+    )
+    typed = stripped.select(
+        "source_file", "line_number", "raw_line",
+        *[_typed(f, F.col(text[f])).alias(f) for f in S.CSV_TRIP_FIELDS],
+        *[F.col(text[f]).isNull().alias(f"{text[f]}_empty") for f in S.CSV_TRIP_FIELDS],
+    )
+    first_bad = F.lit(None).cast("string")
+    for f in reversed(S.CSV_TRIP_FIELDS):
+        ok = F.col(f"{text[f]}_empty") | F.col(f).isNotNull()
+        first_bad = F.when(~ok, F.lit(f)).otherwise(first_bad)
+    staged = typed.select(
+        "source_file", "line_number", *S.CSV_TRIP_FIELDS, first_bad.alias("failed_field"), "raw_line"
     )
     good = staged.filter(F.col("failed_field").isNull()).select("source_file", "line_number", *S.CSV_TRIP_FIELDS)
     bad = staged.filter(F.col("failed_field").isNotNull()).select(
         "source_file", "line_number", "raw_line", "failed_field"
     )
-    return TypedCsv(good, bad)
+    return TypedCsv(staged, good, bad)
 
 
 def read_trip_csv_text(spark: SparkSession, path: str) -> DataFrame:
