@@ -44,6 +44,7 @@ CASES = [
     (trip_profiles, "numeric_summary"),
     (trip_profiles, "correlation_matrix"),
     (trip_profiles, "iqr_outliers"),
+    (trip_profiles, "histogram_counts"),
     (trip_profiles, "box_stats"),
     (trip_profiles, "quality_score"),
     (trip_profiles, "source_file_quality"),

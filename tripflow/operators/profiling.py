@@ -409,11 +409,21 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 50) -> DataFrame:
 
     lo_of = F.create_map(*[x for c in names for x in (F.lit(c), F.lit(ranges[c][0]))])
     w_of = F.create_map(*[x for c in names for x in (F.lit(c), F.lit(ranges[c][1]))])
-    raw_bin = F.floor((F.col("value") - F.element_at(lo_of, F.col("column_name"))) / F.element_at(w_of, F.col("column_name")))
+    lo_c = F.element_at(lo_of, F.col("column_name"))
+    w_c = F.element_at(w_of, F.col("column_name"))
+    v = F.col("value")
+    guess = F.floor((v - lo_c) / w_c)
+
+    def edge(b):
+        return lo_c + b.cast("double") * w_c
+
+    # the quotient can land one bin off an edge in floating point; the
+    # computed edges lo + b * w decide
+    fixed = F.when(v < edge(guess), guess - 1).when(v >= edge(guess + 1), guess + 1).otherwise(guess)
     counts = (
         _melt(df, {c: _double(F.col(c)) for c in names})
-        .filter(F.col("value").isNotNull())
-        .select("column_name", F.least(F.greatest(raw_bin, F.lit(0)), F.lit(bins - 1)).cast("int").alias("bin"))
+        .filter(v.isNotNull())
+        .select("column_name", F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)).cast("int").alias("bin"))
         .groupBy("column_name", "bin")
         .count()
     )

@@ -144,6 +144,33 @@ def histogram_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return P.histogram(cleaned_trips(spark, table_dir), HISTOGRAM_COLUMNS, bins=50)
 
 
+HISTOGRAM_COUNTS_SQL = CLEAN_TRIPS_CTE + ",\n" + ",\n".join(
+    f"""r{i} AS (
+  SELECT '{c}' AS column_name,
+    CASE WHEN min({c}) = max({c}) THEN min({c}) - 0.5 ELSE min({c}) END AS lo,
+    CASE WHEN min({c}) = max({c}) THEN max({c}) + 0.5 ELSE max({c}) END AS hi
+  FROM clean_trips HAVING count({c}) > 0),
+v{i} AS (
+  SELECT '{c}' AS column_name, {c} AS v, lo, (hi - lo) / 50 AS w, floor(({c} - lo) / ((hi - lo) / 50)) AS g
+  FROM clean_trips, r{i} WHERE {c} IS NOT NULL)"""
+    for i, c in enumerate(HISTOGRAM_COLUMNS)
+) + """,
+ranges AS (""" + " UNION ALL ".join(f"SELECT * FROM r{i}" for i in range(len(HISTOGRAM_COLUMNS))) + """),
+vals AS (""" + " UNION ALL ".join(f"SELECT * FROM v{i}" for i in range(len(HISTOGRAM_COLUMNS))) + """),
+binned AS (
+  SELECT column_name, CAST(least(greatest(
+    CASE WHEN v < lo + g * w THEN g - 1 WHEN v >= lo + (g + 1) * w THEN g + 1 ELSE g END, 0), 49) AS INT) AS bin
+  FROM vals),
+counted AS (SELECT column_name, bin, count(*) AS n FROM binned GROUP BY ALL),
+grid AS (
+  SELECT column_name, CAST(b AS INT) AS bin, lo + b * ((hi - lo) / 50) AS bin_start,
+    lo + (b + 1) * ((hi - lo) / 50) AS bin_end
+  FROM ranges, range(50) t(b))
+SELECT g.column_name, g.bin, g.bin_start, g.bin_end, coalesce(c.n, 0) AS count
+FROM grid g LEFT JOIN counted c ON g.column_name = c.column_name AND g.bin = c.bin
+"""
+
+
 def box_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of passengers, distance and fare."""
     return P.box_stats(cleaned_trips(spark, table_dir), BOX_COLUMNS, whis=1.5)
