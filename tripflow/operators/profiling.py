@@ -1,7 +1,8 @@
 """Profiling and data-quality reports.
 
 Each report is built as few aggregations as possible: one wide aggregate holds
-every column's statistics, and `inline` reshapes it into one row per column.
+every column's statistics, and its single row is reshaped into one row per
+column.
 Exact quantiles come from `operators.quantiles`, exact distinct counts from a
 long (column, value) form grouped twice, so no single buffer grows with the
 data.
@@ -9,11 +10,12 @@ data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.functions.missing import is_missing, nan_to_null, nans_to_nulls
+from tripflow.functions.missing import nans_to_nulls
+from tripflow.functions.sqltext import double_literal, double_or_null, quote, string_literal
 from tripflow.operators.cleaning import count_copies
 from tripflow.operators.quantiles import exact_quantiles
 
@@ -29,15 +31,20 @@ def select_numeric(df: DataFrame) -> DataFrame:
     return df.select(*numeric_columns(df))
 
 
-def _rows_of(agg: DataFrame, rows: list[dict[str, Column]]) -> DataFrame:
-    """Reshapes a one-row aggregate into one output row per dict of columns.
+def _rows_of(agg: DataFrame, rows: list[dict[str, str]]) -> DataFrame:
+    """Reshapes a one-row aggregate into one output row per dict of SQL
+    expressions over the aggregate's columns.
 
     The aggregate is a single row whatever the data size, so it is projected
-    into one struct per output row, collected, and laid out as a small table.
-    (A generator over hundreds of struct fields would exceed the limits of
-    generated code.)
+    into one struct per output row (one `selectExpr` call), collected, and laid
+    out as a small table. (A generator over hundreds of struct fields would
+    exceed the limits of generated code.)
     """
-    projected = agg.select(*[F.struct(*[c.alias(k) for k, c in r.items()]).alias(f"r{i}") for i, r in enumerate(rows)])
+    structs = [
+        "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in r.items()) + f") AS r{i}"
+        for i, r in enumerate(rows)
+    ]
+    projected = agg.selectExpr(*structs)
     first = projected.schema.fields[0].dataType
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in first.fields])
     one = projected.first()
@@ -45,27 +52,40 @@ def _rows_of(agg: DataFrame, rows: list[dict[str, Column]]) -> DataFrame:
     return agg.sparkSession.createDataFrame(data, schema)
 
 
-def _melt(df: DataFrame, values: dict[str, Column], keep: list[Column] = (), chunk: int = 16) -> DataFrame:
-    """Long form (kept columns..., column_name, value) of several value
+_q = quote
+_s = string_literal
+_dbl_sql = double_or_null
+_lit_sql = double_literal
+
+
+def _missing_sql(df: DataFrame, name: str) -> str:
+    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+        return f"({_q(name)} IS NULL OR isnan({_q(name)}))"
+    return f"({_q(name)} IS NULL)"
+
+
+def _pct_sql(part: str, whole: str) -> str:
+    """part / whole * 100, rounded half to even to 2 places; NULL for whole 0."""
+    return f"bround(try_divide({part} * 100.0, {whole}), 2)"
+
+
+def _melt(df: DataFrame, values: dict[str, str], keep: list[str] = (), chunk: int = 16) -> DataFrame:
+    """Long form (kept expressions..., column_name, value) of several SQL value
     expressions of one type. Columns are unpivoted in chunks joined by
     `union`, which keeps each generated operator small however wide the table."""
     parts = []
     items = list(values.items())
     for start in range(0, len(items), chunk):
-        pairs = F.array(
-            *[F.struct(F.lit(name).alias("column_name"), v.alias("value")) for name, v in items[start:start + chunk]]
+        pairs = ", ".join(
+            f"named_struct('column_name', {_s(name)}, 'value', {v})" for name, v in items[start:start + chunk]
         )
-        parts.append(df.select(*keep, F.inline(pairs)))
+        parts.append(df.selectExpr(*keep, f"inline(array({pairs}))"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _double(c: Column) -> Column:
-    return nan_to_null(c.cast("double"))
-
-
 def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
     """Row and column count of each named table."""
     parts = [
@@ -94,19 +114,16 @@ def volume_check(df: DataFrame, min_rows: int) -> DataFrame:
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: type, filled and missing counts, missing percentage (NaN is missing)."""
-    agg = df.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(df.columns)],
+    agg = df.selectExpr(
+        "count(1) AS _n", *[f"count_if({_missing_sql(df, c)}) AS m{i}" for i, c in enumerate(df.columns)]
     )
     rows = [
         {
-            "column_name": F.lit(f.name),
-            "data_type": F.lit(f.dataType.simpleString()),
-            "non_null_count": F.col("_n") - F.col(f"m{i}"),
-            "null_count": F.col(f"m{i}"),
-            "null_percentage": F.coalesce(
-                F.bround(F.try_divide(F.col(f"m{i}") * 100.0, F.col("_n")), 2), F.lit(0.0)
-            ),
+            "column_name": _s(f.name),
+            "data_type": _s(f.dataType.simpleString()),
+            "non_null_count": f"_n - m{i}",
+            "null_count": f"m{i}",
+            "null_percentage": f"coalesce({_pct_sql(f'm{i}', '_n')}, 0.0D)",
         }
         for i, f in enumerate(df.schema.fields)
     ]
@@ -115,7 +132,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def null_nan_counts(df: DataFrame) -> DataFrame:
     """One wide row: each column's count of NULL or (floating columns only) NaN."""
-    return df.agg(*[F.count_if(is_missing(df, c)).alias(c) for c in df.columns])
+    return df.selectExpr(*[f"count_if({_missing_sql(df, c)}) AS {_q(c)}" for c in df.columns])
 
 
 def describe_basic(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -123,47 +140,35 @@ def describe_basic(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     columns = columns or numeric_columns(df)
     aggs = []
     for i, c in enumerate(columns):
-        v = _double(F.col(c))
-        aggs += [
-            F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-        ]
+        v = _dbl_sql(c)
+        aggs += [f"count({v}) AS n{i}", f"avg({v}) AS a{i}", f"stddev_samp({v}) AS s{i}",
+                 f"min({v}) AS lo{i}", f"max({v}) AS hi{i}"]
     rows = [
-        {
-            "column_name": F.lit(c),
-            "count": F.col(f"n{i}"),
-            "mean": F.col(f"a{i}"),
-            "stddev": F.col(f"s{i}"),
-            "min": F.col(f"lo{i}"),
-            "max": F.col(f"hi{i}"),
-        }
+        {"column_name": _s(c), "count": f"n{i}", "mean": f"a{i}", "stddev": f"s{i}", "min": f"lo{i}", "max": f"hi{i}"}
         for i, c in enumerate(columns)
     ]
-    return _rows_of(df.agg(*aggs), rows)
+    return _rows_of(df.selectExpr(*aggs), rows)
 
 
 def describe_quartiles(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """`describe_basic` plus exact, interpolated quartiles."""
     columns = columns or numeric_columns(df)
     basic = describe_basic(df, columns)
-    counts = {r["column_name"]: r["count"] for r in basic.select("column_name", "count").collect()}
-    q = exact_quantiles(df, columns, [0.25, 0.5, 0.75], counts=counts)
+    q = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
     lookup = _literal_lookup(q, ["q1", "median", "q3"])
-    return basic.select(
+    return basic.selectExpr(
         "column_name", "count", "mean", "stddev", "min",
-        *[lookup[name].alias(name) for name in ("q1", "median", "q3")],
+        *[f"{lookup[name]} AS {name}" for name in ("q1", "median", "q3")],
         "max",
     )
 
 
-def _literal_lookup(values: dict[str, list[float | None]], names: list[str]) -> dict[str, Column]:
-    """Per statistic, a Column picking the driver-computed value by column_name."""
+def _literal_lookup(values: dict[str, list[float | None]], names: list[str]) -> dict[str, str]:
+    """Per statistic, a SQL expression picking the driver-computed value by column_name."""
     out = {}
     for j, name in enumerate(names):
-        expr = F.lit(None).cast("double")
-        for c, vals in values.items():
-            expr = F.when(F.col("column_name") == c, F.lit(vals[j]).cast("double")).otherwise(expr)
-        out[name] = expr
+        cases = " ".join(f"WHEN {_s(c)} THEN {_lit_sql(vals[j])}" for c, vals in values.items())
+        out[name] = f"CAST(CASE column_name {cases} END AS DOUBLE)"
     return out
 
 
@@ -191,13 +196,11 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     once by column: the work spreads over the distinct values instead of
     merging all of them in one buffer. Floating -0.0 is read as 0.0.
     """
-    def text(c: str) -> Column:
-        dt = df.schema[c].dataType
-        v = F.col(c)
-        if isinstance(dt, (T.DoubleType, T.FloatType)):
-            v = nan_to_null(v)
-            v = F.when(v == 0, F.lit(0.0)).otherwise(v)
-        return v.cast("string")
+    def text(c: str) -> str:
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            v = _dbl_sql(c)
+            return f"CAST(CASE WHEN {v} = 0 THEN 0.0D ELSE {v} END AS STRING)"
+        return f"CAST({_q(c)} AS STRING)"
 
     long = _melt(df, {c: text(c) for c in columns}).filter(F.col("value").isNotNull())
     counted = long.distinct().groupBy("column_name").agg(
@@ -213,17 +216,11 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     """Mean, exact median, sample std, min, max (rounded half to even to 2
     places) and exact distinct count of each column."""
     basic = describe_basic(df, columns)
-    counts = {r["column_name"]: r["count"] for r in basic.select("column_name", "count").collect()}
-    med = _literal_lookup(exact_quantiles(df, columns, [0.5], counts=counts), ["median"])["median"]
+    med = _literal_lookup(exact_quantiles(df, columns, [0.5]), ["median"])["median"]
     uniq = distinct_counts(df, columns)
-    return basic.join(uniq, "column_name").select(
-        "column_name",
-        F.bround("mean", 2).alias("mean"),
-        F.bround(med, 2).alias("median"),
-        F.bround("stddev", 2).alias("std"),
-        F.bround("min", 2).alias("min"),
-        F.bround("max", 2).alias("max"),
-        "unique_values",
+    return basic.join(uniq, "column_name").selectExpr(
+        "column_name", "bround(mean, 2) AS mean", f"bround({med}, 2) AS median", "bround(stddev, 2) AS std",
+        "bround(min, 2) AS min", "bround(max, 2) AS max", "unique_values",
     )
 
 
@@ -238,44 +235,38 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     constant column or fewer than two complete pairs gives NULL, never a
     division error.
     """
-    vals = {c: _double(F.col(c)) for c in columns}
-    counts = df.agg(F.count(F.lit(1)).alias("_n"), *[F.count(vals[c]).alias(c) for c in columns]).first()
-    complete = {c: counts[c] == counts["_n"] for c in columns}
-    aggs = [F.covar_pop(vals[c], vals[c]).alias(f"v{i}") for i, c in enumerate(columns) if complete[c]]
+    vals = {c: _dbl_sql(c) for c in columns}
+    counts = df.selectExpr("count(1) AS _n", *[f"count({vals[c]}) AS c{i}" for i, c in enumerate(columns)]).first()
+    complete = {c: counts[f"c{i}"] == counts["_n"] for i, c in enumerate(columns)}
+    aggs = [f"covar_pop({vals[c]}, {vals[c]}) AS v{i}" for i, c in enumerate(columns)]
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             if j <= i:
                 continue
-            aggs.append(F.covar_pop(vals[a], vals[b]).alias(f"c{i}_{j}"))
+            aggs.append(f"covar_pop({vals[a]}, {vals[b]}) AS c{i}_{j}")
             if not (complete[a] and complete[b]):
                 # variances over the rows where both values are present
-                aggs.append(F.covar_pop(vals[a], F.when(vals[b].isNotNull(), vals[a])).alias(f"va{i}_{j}"))
-                aggs.append(F.covar_pop(vals[b], F.when(vals[a].isNotNull(), vals[b])).alias(f"vb{i}_{j}"))
+                aggs.append(f"covar_pop({vals[a]}, CASE WHEN {vals[b]} IS NOT NULL THEN {vals[a]} END) AS va{i}_{j}")
+                aggs.append(f"covar_pop({vals[b]}, CASE WHEN {vals[a]} IS NOT NULL THEN {vals[b]} END) AS vb{i}_{j}")
 
-    def corr(i: int, j: int) -> Column:
+    def corr(i: int, j: int) -> str:
         if i == j:
-            var = F.col(f"v{i}") if complete[columns[i]] else F.covar_pop(F.lit(0.0), F.lit(0.0))
-            if not complete[columns[i]]:
-                return F.col(f"d{i}")
-            return F.when(var > 0, F.lit(1.0))
+            return f"CASE WHEN v{i} > 0 THEN 1.0D END"
         lo, hi = min(i, j), max(i, j)
         if complete[columns[lo]] and complete[columns[hi]]:
-            va, vb = F.col(f"v{lo}"), F.col(f"v{hi}")
+            va, vb = f"v{lo}", f"v{hi}"
         else:
-            va, vb = F.col(f"va{lo}_{hi}"), F.col(f"vb{lo}_{hi}")
-        r = F.when((va > 0) & (vb > 0), F.col(f"c{lo}_{hi}") / F.sqrt(va * vb))
-        # clamp rounding overshoot into [-1, 1]; greatest/least would turn NULL into a bound
-        return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+            va, vb = f"va{lo}_{hi}", f"vb{lo}_{hi}"
+        r = f"c{lo}_{hi} / sqrt({va} * {vb})"
+        # clamp rounding overshoot into [-1, 1]
+        return f"CASE WHEN {va} > 0 AND {vb} > 0 THEN least(greatest({r}, -1.0D), 1.0D) END"
 
-    for i, c in enumerate(columns):
-        if not complete[c]:
-            aggs.append(F.when(F.covar_pop(vals[c], vals[c]) > 0, F.lit(1.0)).alias(f"d{i}"))
     rows = [
-        {"column_1": F.lit(a), "column_2": F.lit(b), "correlation": corr(i, j)}
+        {"column_1": _s(a), "column_2": _s(b), "correlation": corr(i, j)}
         for i, a in enumerate(columns)
         for j, b in enumerate(columns)
     ]
-    return _rows_of(df.agg(*aggs), rows)
+    return _rows_of(df.selectExpr(*aggs), rows)
 
 
 def top_correlations(matrix: DataFrame, columns: list[str], k: int = 5) -> DataFrame:
@@ -297,11 +288,10 @@ def top_correlations(matrix: DataFrame, columns: list[str], k: int = 5) -> DataF
 def _quantile_stats(df: DataFrame, columns: list[str], probs: list[float]):
     aggs = []
     for i, c in enumerate(columns):
-        v = _double(F.col(c))
-        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
-    counts = {c: row[f"n{i}"] for i, c in enumerate(columns)}
-    q = exact_quantiles(df, columns, probs, counts=counts)
+        v = _dbl_sql(c)
+        aggs += [f"count({v}) AS n{i}", f"min({v}) AS lo{i}", f"max({v}) AS hi{i}"]
+    row = df.selectExpr(*aggs).first()
+    q = exact_quantiles(df, columns, probs)
     return row, q
 
 
@@ -318,28 +308,28 @@ def iqr_outliers(df: DataFrame, columns: list[str], k: float = 1.5) -> DataFrame
             fences[c] = (q1, q3, iqr, q1 - k * iqr, q3 + k * iqr)
     aggs = []
     for i, c in enumerate(columns):
-        v = _double(F.col(c))
+        v = _dbl_sql(c)
         lo_f, hi_f = fences[c][3], fences[c][4]
-        out = F.count_if((v < F.lit(lo_f)) | (v > F.lit(hi_f))) if lo_f is not None else F.lit(0).cast("bigint")
-        aggs += [F.count(v).alias(f"n{i}"), out.alias(f"o{i}")]
+        out = f"count_if({v} < {_lit_sql(lo_f)} OR {v} > {_lit_sql(hi_f)})" if lo_f is not None else "CAST(0 AS BIGINT)"
+        aggs += [f"count({v}) AS n{i}", f"{out} AS o{i}"]
     rows = []
     for i, c in enumerate(columns):
         q1, q3, iqr, lo_f, hi_f = fences[c]
         rows.append(
             {
-                "column_name": F.lit(c),
-                "min": F.lit(row[f"lo{i}"]).cast("double"),
-                "max": F.lit(row[f"hi{i}"]).cast("double"),
-                "q1": F.lit(q1).cast("double"),
-                "q3": F.lit(q3).cast("double"),
-                "iqr": F.lit(iqr).cast("double"),
-                "lower_fence": F.lit(lo_f).cast("double"),
-                "upper_fence": F.lit(hi_f).cast("double"),
-                "outlier_count": F.col(f"o{i}").cast("bigint"),
-                "outlier_percentage": F.bround(F.try_divide(F.col(f"o{i}") * 100.0, F.col(f"n{i}")), 2),
+                "column_name": _s(c),
+                "min": _lit_sql(row[f"lo{i}"]),
+                "max": _lit_sql(row[f"hi{i}"]),
+                "q1": _lit_sql(q1),
+                "q3": _lit_sql(q3),
+                "iqr": _lit_sql(iqr),
+                "lower_fence": _lit_sql(lo_f),
+                "upper_fence": _lit_sql(hi_f),
+                "outlier_count": f"CAST(o{i} AS BIGINT)",
+                "outlier_percentage": _pct_sql(f"o{i}", f"n{i}"),
             }
         )
-    return _rows_of(df.agg(*aggs), rows)
+    return _rows_of(df.selectExpr(*aggs), rows)
 
 
 def box_stats(df: DataFrame, columns: list[str], whis: float = 1.5) -> DataFrame:
@@ -348,38 +338,38 @@ def box_stats(df: DataFrame, columns: list[str], whis: float = 1.5) -> DataFrame
     _, q = _quantile_stats(df, columns, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(columns):
-        v = _double(F.col(c))
+        v = _dbl_sql(c)
         q1, _, q3 = q[c]
         if q1 is None:
-            aggs += [F.lit(None).cast("double").alias(f"lw{i}"), F.lit(None).cast("double").alias(f"uw{i}")]
+            aggs += [f"CAST(NULL AS DOUBLE) AS lw{i}", f"CAST(NULL AS DOUBLE) AS uw{i}"]
             continue
         lo_f, hi_f = q1 - whis * (q3 - q1), q3 + whis * (q3 - q1)
         aggs += [
-            F.min(F.when(v >= F.lit(lo_f), v)).alias(f"lw{i}"),
-            F.max(F.when(v <= F.lit(hi_f), v)).alias(f"uw{i}"),
+            f"min(CASE WHEN {v} >= {_lit_sql(lo_f)} THEN {v} END) AS lw{i}",
+            f"max(CASE WHEN {v} <= {_lit_sql(hi_f)} THEN {v} END) AS uw{i}",
         ]
-    whiskers = df.agg(*aggs).first()
+    whiskers = df.selectExpr(*aggs).first()
     aggs = []
     for i, c in enumerate(columns):
-        v = _double(F.col(c))
+        v = _dbl_sql(c)
         lw, uw = whiskers[f"lw{i}"], whiskers[f"uw{i}"]
-        low = F.count_if(v < F.lit(lw)) if lw is not None else F.lit(0).cast("bigint")
-        high = F.count_if(v > F.lit(uw)) if uw is not None else F.lit(0).cast("bigint")
-        aggs += [low.alias(f"l{i}"), high.alias(f"h{i}")]
+        low = f"count_if({v} < {_lit_sql(lw)})" if lw is not None else "CAST(0 AS BIGINT)"
+        high = f"count_if({v} > {_lit_sql(uw)})" if uw is not None else "CAST(0 AS BIGINT)"
+        aggs += [f"{low} AS l{i}", f"{high} AS h{i}"]
     rows = [
         {
-            "column_name": F.lit(c),
-            "q1": F.lit(q[c][0]).cast("double"),
-            "median": F.lit(q[c][1]).cast("double"),
-            "q3": F.lit(q[c][2]).cast("double"),
-            "lower_whisker": F.lit(whiskers[f"lw{i}"]).cast("double"),
-            "upper_whisker": F.lit(whiskers[f"uw{i}"]).cast("double"),
-            "low_outliers": F.col(f"l{i}").cast("bigint"),
-            "high_outliers": F.col(f"h{i}").cast("bigint"),
+            "column_name": _s(c),
+            "q1": _lit_sql(q[c][0]),
+            "median": _lit_sql(q[c][1]),
+            "q3": _lit_sql(q[c][2]),
+            "lower_whisker": _lit_sql(whiskers[f"lw{i}"]),
+            "upper_whisker": _lit_sql(whiskers[f"uw{i}"]),
+            "low_outliers": f"CAST(l{i} AS BIGINT)",
+            "high_outliers": f"CAST(h{i} AS BIGINT)",
         }
         for i, c in enumerate(columns)
     ]
-    return _rows_of(df.agg(*aggs), rows)
+    return _rows_of(df.selectExpr(*aggs), rows)
 
 
 def histogram(df: DataFrame, columns: list[str], bins: int = 50) -> DataFrame:
@@ -388,11 +378,10 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 50) -> DataFrame:
     The last bin also holds the maximum; a constant column is widened by 0.5
     on each side; NULLs are not counted; a column without values has no rows.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        v = _double(F.col(c))
-        aggs += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
+    row = df.selectExpr(
+        *[f"min({_dbl_sql(c)}) AS lo{i}" for i, c in enumerate(columns)],
+        *[f"max({_dbl_sql(c)}) AS hi{i}" for i, c in enumerate(columns)],
+    ).first()
     ranges = {}
     for i, c in enumerate(columns):
         lo, hi = row[f"lo{i}"], row[f"hi{i}"]
@@ -421,7 +410,7 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 50) -> DataFrame:
     # computed edges lo + b * w decide
     fixed = F.when(v < edge(guess), guess - 1).when(v >= edge(guess + 1), guess + 1).otherwise(guess)
     counts = (
-        _melt(df, {c: _double(F.col(c)) for c in names})
+        _melt(df, {c: _dbl_sql(c) for c in names})
         .filter(v.isNotNull())
         .select("column_name", F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)).cast("int").alias("bin"))
         .groupBy("column_name", "bin")
@@ -444,35 +433,16 @@ def data_dictionary(df: DataFrame, order_by: str | None = None, examples: int =
     limit on each map task before the shuffle, so at most `examples` rows per
     column and task move.
     """
-    counts = df.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(df.columns)],
-    )
-    stats = _rows_of(
-        counts,
-        [
-            {
-                "column_name": F.lit(f.name),
-                "data_type": F.lit(f.dataType.simpleString()),
-                "non_null_count": F.col("_n") - F.col(f"m{i}"),
-                "null_count": F.col(f"m{i}"),
-                "null_percentage": F.coalesce(
-                    F.bround(F.try_divide(F.col(f"m{i}") * 100.0, F.col("_n")), 2), F.lit(0.0)
-                ),
-            }
-            for i, f in enumerate(df.schema.fields)
-        ],
-    )
+    stats = null_profile(df)
     uniq = distinct_counts(df, df.columns)
 
-    def text(c: str) -> Column:
-        v = F.col(c)
+    def text(c: str) -> str:
         if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            v = nan_to_null(v)
-        return v.cast("string")
+            return f"CAST({_dbl_sql(c)} AS STRING)"
+        return f"CAST({_q(c)} AS STRING)"
 
-    key = F.col(order_by) if order_by else F.lit(0)
-    long = _melt(df, {c: text(c) for c in df.columns}, keep=[key.alias("_key")]).filter(F.col("value").isNotNull())
+    key = _q(order_by) if order_by else "0"
+    long = _melt(df, {c: text(c) for c in df.columns}, keep=[f"{key} AS _key"]).filter(F.col("value").isNotNull())
     w = Window.partitionBy("column_name").orderBy("_key")
     picked = (
         long.withColumn("_rn", F.row_number().over(w))
@@ -495,14 +465,12 @@ def data_dictionary(df: DataFrame, order_by: str | None = None, examples: int =
 def quality_score(df: DataFrame) -> DataFrame:
     """Share of filled cells: (1 - missing / all cells) * 100, NaN counted as missing."""
     ncols = len(df.columns)
-    missing = sum((F.count_if(is_missing(df, c)) for c in df.columns), F.lit(0))
-    agg = df.agg((F.count(F.lit(1)) * ncols).alias("total_cells"), missing.cast("bigint").alias("missing_cells"))
-    return agg.select(
-        F.col("total_cells").cast("bigint").alias("total_cells"),
+    missing = " + ".join(f"count_if({_missing_sql(df, c)})" for c in df.columns) or "0"
+    agg = df.selectExpr(f"count(1) * {ncols} AS total_cells", f"CAST({missing} AS BIGINT) AS missing_cells")
+    return agg.selectExpr(
+        "CAST(total_cells AS BIGINT) AS total_cells",
         "missing_cells",
-        F.bround((F.lit(1.0) - F.try_divide(F.col("missing_cells"), F.col("total_cells"))) * 100.0, 2).alias(
-            "data_quality_score"
-        ),
+        "bround((1.0D - try_divide(missing_cells, total_cells)) * 100.0, 2) AS data_quality_score",
     )
 
 
@@ -515,7 +483,7 @@ def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     clean = nans_to_nulls(df)
     est = (
-        _melt(clean, {c: F.col(c).cast("string") for c in df.columns})
+        _melt(clean, {c: f"CAST({_q(c)} AS STRING)" for c in df.columns})
         .groupBy("column_name")
         .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
     )
@@ -529,20 +497,13 @@ def approx_quartiles(df: DataFrame, columns: list[str], accuracy: int = 10_000)
     """Sketch-based quartiles and 99th percentile; rank error at most n / accuracy."""
     aggs = []
     for i, c in enumerate(columns):
-        v = _double(F.col(c))
-        aggs += [F.count(v).alias(f"n{i}"), F.percentile_approx(v, [0.25, 0.5, 0.75, 0.99], accuracy).alias(f"p{i}")]
+        v = _dbl_sql(c)
+        aggs += [f"count({v}) AS n{i}", f"percentile_approx({v}, array(0.25D, 0.5D, 0.75D, 0.99D), {accuracy}) AS p{i}"]
     rows = [
-        {
-            "column_name": F.lit(c),
-            "n": F.col(f"n{i}"),
-            "q1": F.col(f"p{i}")[0],
-            "median": F.col(f"p{i}")[1],
-            "q3": F.col(f"p{i}")[2],
-            "p99": F.col(f"p{i}")[3],
-        }
+        {"column_name": _s(c), "n": f"n{i}", "q1": f"p{i}[0]", "median": f"p{i}[1]", "q3": f"p{i}[2]", "p99": f"p{i}[3]"}
         for i, c in enumerate(columns)
     ]
-    return _rows_of(df.agg(*aggs), rows)
+    return _rows_of(df.selectExpr(*aggs), rows)
 
 
 def source_file_quality(

@@ -30,9 +30,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions.sqltext import double_literal, double_or_null, quote
+
 DEFAULT_BUCKETS = 4096
 DEFAULT_MAX_BRACKET = 20_000
 MAX_ROUNDS = 12
@@ -62,20 +64,20 @@ def _bracket_entries(values: DataFrame, names: list[str], groups, payload) -> Da
     """One (g, ...) row per value and open bracket g that holds it."""
     entries = []
     for (col, lo, hi), g in groups.items():
-        v = F.col(names[col])
-        entries.append(F.when((v >= F.lit(lo)) & (v <= F.lit(hi)), payload(g, v, lo, hi)))
-    arr = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return values.select(F.explode(arr).alias("e")).select("e.*")
+        v = quote(names[col])
+        inside = f"{v} >= {double_literal(lo)} AND {v} <= {double_literal(hi)}"
+        entries.append(f"CASE WHEN {inside} THEN {payload(g, v, lo, hi)} END")
+    arr = f"filter(array({', '.join(entries)}), e -> e IS NOT NULL)"
+    return values.selectExpr(f"explode({arr}) AS e").select("e.*")
 
 
 def _histogram_round(values: DataFrame, names: list[str], targets: list[_Target], buckets: int) -> None:
     groups = _groups(targets)
 
-    def payload(g, v, lo, hi) -> Column:
-        width = (hi - lo) / buckets
-        b = F.floor((v - F.lit(lo)) / F.lit(width))
-        b = F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1)).cast("int")
-        return F.struct(F.lit(g).alias("g"), b.alias("b"), v.alias("v"))
+    def payload(g, v, lo, hi) -> str:
+        width = double_literal((hi - lo) / buckets)
+        b = f"CAST(least(greatest(floor(({v} - {double_literal(lo)}) / {width}), 0), {buckets - 1}) AS INT)"
+        return f"named_struct('g', {g}, 'b', {b}, 'v', {v})"
 
     hist = (
         _bracket_entries(values, names, groups, payload)
@@ -97,14 +99,16 @@ def _histogram_round(values: DataFrame, names: list[str], targets: list[_Target]
             seen += r["n"]
 
 
+def _value_payload(g, v, lo, hi) -> str:
+    return f"named_struct('g', {g}, 'v', {v})"
+
+
 def _collect_round(values: DataFrame, names: list[str], targets: list[_Target]) -> None:
     """Reads each rank off the (bounded) distinct values of its bracket."""
     groups = _groups(targets)
-
-    def payload(g, v, lo, hi) -> Column:
-        return F.struct(F.lit(g).alias("g"), v.alias("v"))
-
-    counted = _bracket_entries(values, names, groups, payload).groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    counted = _bracket_entries(values, names, groups, _value_payload).groupBy("g", "v").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     by_group: dict[int, list] = {}
     for r in counted.collect():
         by_group.setdefault(r["g"], []).append((r["v"], r["n"]))
@@ -124,10 +128,9 @@ def _window_round(values: DataFrame, names: list[str], targets: list[_Target]) -
     repeated many times): a running count per bracket, computed on executors."""
     groups = _groups(targets)
 
-    def payload(g, v, lo, hi) -> Column:
-        return F.struct(F.lit(g).alias("g"), v.alias("v"))
-
-    counted = _bracket_entries(values, names, groups, payload).groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    counted = _bracket_entries(values, names, groups, _value_payload).groupBy("g", "v").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     w = Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = counted.withColumn("upto", F.sum("n").over(w))
     for t in targets:
@@ -156,25 +159,20 @@ def exact_quantiles(
     that already hold the non-NULL counts; the first pass recounts anyway.)
     """
     names = [f"q{i}" for i in range(len(columns))]
-    values = df.select(
-        *[
-            F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(n)
-            for c, n in zip(columns, names)
-        ]
-    )
+    values = df.selectExpr(*[f"{double_or_null(c)} AS {n}" for c, n in zip(columns, names)])
     inf = float("inf")
+    pos_inf, neg_inf = double_literal(inf), double_literal(-inf)
     aggs = []
     for n in names:
-        v = F.col(n)
-        finite = F.when((v != F.lit(inf)) & (v != F.lit(-inf)), v)
+        finite = f"CASE WHEN {n} <> {pos_inf} AND {n} <> {neg_inf} THEN {n} END"
         aggs += [
-            F.count(v).alias(f"{n}_n"),
-            F.count_if(v == F.lit(-inf)).alias(f"{n}_neg"),
-            F.count_if(v == F.lit(inf)).alias(f"{n}_pos"),
-            F.min(finite).alias(f"{n}_lo"),
-            F.max(finite).alias(f"{n}_hi"),
+            f"count({n}) AS {n}_n",
+            f"count_if({n} = {neg_inf}) AS {n}_neg",
+            f"count_if({n} = {pos_inf}) AS {n}_pos",
+            f"min({finite}) AS {n}_lo",
+            f"max({finite}) AS {n}_hi",
         ]
-    stats = values.agg(*aggs).first()
+    stats = values.selectExpr(*aggs).first()
 
     plan: dict[str, list[tuple[int, int, float] | None]] = {}
     targets: dict[tuple[int, int], _Target] = {}
