@@ -123,3 +123,18 @@ def test_coerce_and_cast(spark):
     assert (out["a"], out["b"]) == (1.5, None)
     cast = C.cast_features(spark.createDataFrame([(1, 2)], "a int, fare_amount int"))
     assert dict(cast.dtypes) == {"a": "double", "fare_amount": "int"}
+
+
+def test_audit_by_key_adds_up_to_the_audit(spark):
+    rows = [_trip(1, vendor=1)] * 3 + [_trip(2, vendor=2, fare=None), _trip(3, vendor=None, fare=600.0),
+                                       _trip(4, vendor=1, passengers=8), _trip(5, vendor=2), _trip(6, vendor=None)]
+    trips = _trips(spark, rows)
+    by_vendor = {r["VendorID"]: r.asDict() for r in C.cleaning_audit_by(trips, "VendorID").collect()}
+    assert set(by_vendor) == {1, 2, None}
+    assert by_vendor[1]["rows"] == 4 and by_vendor[1]["duplicate_rows"] == 2
+    assert by_vendor[1]["removed_passenger_range"] == 1 and by_vendor[1]["clean_rows"] == 1
+    assert by_vendor[2]["removed_missing_critical"] == 1 and by_vendor[None]["removed_fare_range"] == 1
+    audit = {r["rule"]: r["rows_removed"] for r in C.cleaning_audit(trips).collect()}
+    assert sum(v["rows"] for v in by_vendor.values()) == len(rows)
+    assert sum(v["clean_rows"] for v in by_vendor.values()) == C.clean_trips(trips).count()
+    assert sum(v["removed_fare_range"] for v in by_vendor.values()) == audit["fare_range"]

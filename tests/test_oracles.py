@@ -48,6 +48,8 @@ CASES = [
     (trip_profiles, "box_stats"),
     (trip_profiles, "quality_score"),
     (trip_profiles, "source_file_quality"),
+    (trip_profiles, "vendor_quality"),
+    (trip_reports, "tip_rate_by_hour"),
     (model_table, "volume_check"),
     (model_table, "null_nan_counts"),
     (model_table, "describe_basic"),

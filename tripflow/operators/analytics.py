@@ -282,3 +282,18 @@ def sample_rows(df: DataFrame, n: int = 5000, seed: int = 42, columns: list[str]
     tie = [F.col(c).asc_nulls_first() for c in df.columns]
     picked = df.withColumn("_key", key).orderBy(F.col("_key"), *tie).limit(n).drop("_key")
     return picked.select(*(columns or df.columns))
+
+
+def tip_rate_by_hour(df: DataFrame, pickup: str = S.PICKUP) -> DataFrame:
+    """Trips, mean tip percentage (trips with a positive fare) and generous
+    share per weekday and hour; needs `tip_percentage` and `is_generous_tipper`."""
+    ts = F.col(pickup)
+    return (
+        df.groupBy(TM.weekday(ts).alias("day_of_week"), F.hour(ts).alias("hour"))
+        .agg(
+            _trips().alias("trips"),
+            F.avg(F.when(F.col(S.FARE) > 0, F.col("tip_percentage"))).alias("avg_tip_percentage"),
+            F.avg(F.col("is_generous_tipper").cast("double")).alias("generous_share"),
+        )
+        .orderBy("day_of_week", "hour")
+    )

@@ -188,11 +188,11 @@ def clean_model_rows(rows: DataFrame, label: str = S.MODEL_LABEL) -> DataFrame:
     return filter_positive_fare(drop_missing_any(nans_to_nulls(rows)), label)
 
 
-def cleaning_audit(trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Rows entering, removed by and left after each cleaning rule, in order.
+def _tag_first_failure(trips: DataFrame, rules: TripCleaningRules, keep: list[str] = ()):
+    """Each set of equal rows with its copy count, the kept raw columns and
+    the order number of the first rule that removes it (0 when it survives).
 
-    Every deduplicated row is tagged with the first rule that removes it, so
-    all rules are counted by a single aggregation after the repeat count.
+    Returns the tagged table, the rule names in order and the count of rules.
     """
     stages = clean_trip_stages(trips, rules)
     copies = count_copies(nans_to_nulls(trips))
@@ -200,9 +200,9 @@ def cleaning_audit(trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES) -
     for c in rules.critical:
         if c in trips.columns:
             critical_missing = critical_missing | F.col(c).isNull()
-    imputed = impute_with(copies.withColumn("_critical", critical_missing), stages.medians)
+    raw_keys = [F.col(k).alias(f"_key_{k}") for k in keep]
+    imputed = impute_with(copies.select("*", critical_missing.alias("_critical"), *raw_keys), stages.medians)
     imputed = with_trip_duration(imputed)
-
     first_failure = F.when(F.col("_critical"), F.lit(2))
     order = 3
     for rule in [r for r in rules.ranges if r.column in trips.columns] + [rules.duration]:
@@ -211,8 +211,21 @@ def cleaning_audit(trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES) -
     names = ["duplicates", "missing_critical"] + [
         r.name for r in rules.ranges if r.column in trips.columns
     ] + [rules.duration.name]
+    tagged = imputed.select(
+        *[F.col(f"_key_{k}").alias(k) for k in keep],
+        F.col("copies"),
+        first_failure.otherwise(F.lit(0)).alias("fail"),
+    )
+    return tagged, names, order
+
+
+def cleaning_audit(trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Rows entering, removed by and left after each cleaning rule, in order.
 
-    tagged = imputed.select(F.col("copies"), first_failure.otherwise(F.lit(0)).alias("fail"))
+    Every deduplicated row is tagged with the first rule that removes it, so
+    all rules are counted by a single aggregation after the repeat count.
+    """
+    tagged, names, order = _tag_first_failure(trips, rules)
     agg = tagged.agg(
         F.sum("copies").alias("total"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -245,3 +258,28 @@ def cleaning_audit(trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES) -
         .drop("_total")
         .withColumn("step_order", F.col("step_order").cast("int"))
     )
+
+
+def cleaning_audit_by(trips: DataFrame, key: str, rules: TripCleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The cleaning audit per value of a raw column (a NULL value is its own
+    group): rows, repeats, rows removed by each later rule, rows kept and the
+    share kept. Rows are grouped by their raw value, before any gap filling.
+
+    One grouped aggregation after the repeat count; a key holding a third of
+    all rows is summed inside each task first.
+    """
+    tagged, names, order = _tag_first_failure(trips, rules, keep=[key])
+    agg = tagged.groupBy(key).agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("_sets"),
+        *[F.count_if(F.col("fail") == i).alias(f"removed_{names[i - 1]}") for i in range(2, order)],
+        F.count_if(F.col("fail") == 0).alias("clean_rows"),
+    )
+    return agg.select(
+        key,
+        F.col("rows").cast("bigint").alias("rows"),
+        (F.col("rows") - F.col("_sets")).cast("bigint").alias("duplicate_rows"),
+        *[F.col(f"removed_{n}").cast("bigint").alias(f"removed_{n}") for n in names[1:]],
+        F.col("clean_rows").cast("bigint").alias("clean_rows"),
+        F.bround(F.col("clean_rows") * 100.0 / F.col("rows"), 2).alias("retained_percentage"),
+    ).orderBy(F.col(key).asc_nulls_first())

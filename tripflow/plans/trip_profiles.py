@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import schema as S
+from tripflow.operators import cleaning as C
 from tripflow.operators import profiling as P
 from tripflow.plans.trip_reports import CLEAN_TRIPS_CTE, cleaned_trips, trip_records
 from tripflow.sources.readers import read_table
@@ -243,3 +244,35 @@ SELECT source_file, CAST(sum(copies) AS BIGINT) AS rows, CAST(sum(copies) - coun
            THEN copies ELSE 0 END) AS BIGINT) AS late_rows
 FROM sets GROUP BY source_file
 """
+
+
+def vendor_quality(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per meter vendor: rows, repeats, rows each cleaning rule removes, rows
+    kept and the share kept, to see which vendor sends the dirtiest records."""
+    return C.cleaning_audit_by(trip_records(spark, table_dir), "VendorID")
+
+
+VENDOR_QUALITY_SQL = CLEAN_TRIPS_CTE + """,
+sets AS (
+  SELECT *, count(*) AS copies FROM raw GROUP BY ALL),
+tagged AS (
+  SELECT s.VendorID AS vendor, s.copies,
+    CASE WHEN s.fare_amount IS NULL OR s.tpep_pickup_datetime IS NULL OR s.tpep_dropoff_datetime IS NULL THEN 2
+         WHEN NOT coalesce(s.fare_amount, m.m_fare_amount) BETWEEN 0 AND 500 THEN 3
+         WHEN NOT coalesce(CAST(s.passenger_count AS DOUBLE), m.m_passenger_count) BETWEEN 1 AND 6 THEN 4
+         WHEN NOT coalesce(s.trip_distance, m.m_trip_distance) BETWEEN 0 AND 100 THEN 5
+         WHEN NOT date_diff('microsecond', s.tpep_pickup_datetime, s.tpep_dropoff_datetime) / 60000000.0 > 0
+           OR date_diff('microsecond', s.tpep_pickup_datetime, s.tpep_dropoff_datetime) / 60000000.0 > 300 THEN 6
+         ELSE 0 END AS fail
+  FROM sets s, med m)
+SELECT CAST(vendor AS INT) AS VendorID, CAST(sum(copies) AS BIGINT) AS rows,
+  CAST(sum(copies) - count(*) AS BIGINT) AS duplicate_rows,
+  count(*) FILTER (WHERE fail = 2) AS removed_missing_critical,
+  count(*) FILTER (WHERE fail = 3) AS removed_fare_range,
+  count(*) FILTER (WHERE fail = 4) AS removed_passenger_range,
+  count(*) FILTER (WHERE fail = 5) AS removed_distance_range,
+  count(*) FILTER (WHERE fail = 6) AS removed_duration_range,
+  count(*) FILTER (WHERE fail = 0) AS clean_rows,
+  round_even(count(*) FILTER (WHERE fail = 0) * 100.0 / sum(copies), 2) AS retained_percentage
+FROM tagged GROUP BY vendor ORDER BY vendor NULLS FIRST
+"""

@@ -407,3 +407,23 @@ def sample_distance_fare(spark: SparkSession, table_dir: str) -> DataFrame:
     """A seeded sample of up to 5,000 cleaned trips with distance and fare."""
     return A.sample_rows(cleaned_trips(spark, table_dir), n=5000, seed=S.SEED,
                          columns=[S.TRIP_ID, S.DISTANCE, S.FARE])
+
+
+def tip_rate_by_hour(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Tipping by weekday and pickup hour of the cleaned trips: trips, mean tip
+    percentage over trips with a fare above 0, and the share of generous
+    tippers (tip above 20% of the fare)."""
+    return A.tip_rate_by_hour(FT.add_measure_features(cleaned_trips(spark, table_dir)))
+
+
+TIP_RATE_BY_HOUR_SQL = CLEAN_TRIPS_CTE + """,
+tipped AS (
+  SELECT *, CASE WHEN fare_amount = 0 THEN (CASE WHEN tip_amount > 0 THEN 'Infinity'::DOUBLE
+                                                  WHEN tip_amount < 0 THEN '-Infinity'::DOUBLE ELSE 0.0 END)
+                 ELSE tip_amount / fare_amount * 100 END AS tip_percentage
+  FROM clean_trips)
+SELECT CAST(isodow(tpep_pickup_datetime) - 1 AS INT) AS day_of_week, CAST(hour(tpep_pickup_datetime) AS INT) AS hour,
+  count(*) AS trips, avg(tip_percentage) FILTER (WHERE fare_amount > 0) AS avg_tip_percentage,
+  avg(CASE WHEN tip_percentage > 20 THEN 1.0 ELSE 0.0 END) AS generous_share
+FROM tipped GROUP BY 1, 2 ORDER BY 1, 2
+"""
