@@ -87,3 +87,19 @@ def test_grouping_sets_match_separate_reports(spark):
     by_day = {r["day_of_week"]: (r["trip_count"], r["avg_fare"]) for r in A.weekday_stats(df).collect()}
     assert all(long[("day_of_week", k)] == v for k, v in by_day.items())
     assert sum(v[0] for (g, _), v in long.items() if g == "hour") == len(rows)
+
+
+def test_sample_equals_full_ordering(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.range(5000).selectExpr("id AS trip_id", "id % 17 * 0.5 AS trip_distance", "id % 5 * 1.5 AS fare_amount")
+    for n in (1, 37, 400):
+        brute = (
+            df.withColumn("_key", F.xxhash64(F.lit(42), *[F.col(c) for c in df.columns]))
+            .orderBy("_key", *df.columns)
+            .limit(n)
+            .drop("_key")
+        )
+        assert sorted(tuple(r) for r in A.sample_rows(df, n=n, seed=42).collect()) == sorted(
+            tuple(r) for r in brute.collect()
+        )

@@ -275,12 +275,29 @@ def sample_rows(df: DataFrame, n: int = 5000, seed: int = 42, columns: list[str]
     """Exactly min(n, rows) rows without replacement, the same for the same
     input and seed whatever the partitioning.
 
-    Each row gets a pseudo-random key from a hash of the seed and the whole
-    row; the n smallest keys win, found with a bounded per-task top-n.
+    Each row gets a pseudo-random 64-bit key from a hash of the seed and the
+    whole row, and the n smallest keys win. Rather than have every task send
+    its own n best rows to the driver, a key threshold expected to pass about
+    3n rows is chosen from the row count, the rows under it are counted (the
+    threshold is raised until at least n pass), and only those candidates are
+    ordered. The result equals ordering the whole table.
     """
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    keyed = df.withColumn("_key", F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]))
     tie = [F.col(c).asc_nulls_first() for c in df.columns]
-    picked = df.withColumn("_key", key).orderBy(F.col("_key"), *tie).limit(n).drop("_key")
+    total = df.count()
+    candidates = keyed
+    if total > n:
+        frac = min(1.0, 3.0 * n / total)
+        while True:
+            threshold = -(2**63) + int(frac * 2**64)
+            if frac >= 1.0 or threshold >= 2**63:
+                candidates = keyed
+                break
+            candidates = keyed.filter(F.col("_key") < F.lit(threshold))
+            if candidates.count() >= n:
+                break
+            frac = min(1.0, frac * 4)
+    picked = candidates.orderBy(F.col("_key"), *tie).limit(n).drop("_key")
     return picked.select(*(columns or df.columns))
 
 
