@@ -138,3 +138,16 @@ def test_audit_by_key_adds_up_to_the_audit(spark):
     assert sum(v["rows"] for v in by_vendor.values()) == len(rows)
     assert sum(v["clean_rows"] for v in by_vendor.values()) == C.clean_trips(trips).count()
     assert sum(v["removed_fare_range"] for v in by_vendor.values()) == audit["fare_range"]
+
+
+def test_materialization_choices_agree(spark):
+    rows = [_trip(i, passengers=None if i % 3 == 0 else 1 + i % 4, distance=0.5 * i) for i in range(1, 40)]
+    trips = _trips(spark, rows)
+    results = [
+        sorted(tuple(r) for r in C.clean_trips(trips, materialize=m).collect()) for m in ("cache", "checkpoint", "none")
+    ]
+    assert results[0] == results[1] == results[2]
+    import pytest
+
+    with pytest.raises(ValueError):
+        C.clean_trips(trips, materialize="local")

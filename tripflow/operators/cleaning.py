@@ -151,21 +151,37 @@ class CleaningStages:
     cleaned: DataFrame
 
 
+def materialized(df: DataFrame, how: str) -> DataFrame:
+    """Keeps a table that several passes read.
+
+    "cache" persists it in memory and on local disk (lost blocks are
+    recomputed from lineage; Spark's cache manager shares it between runs over
+    the same plan); "checkpoint" writes it to the reliable checkpoint folder
+    of the session and cuts the lineage, so a lost executor costs a re-read
+    instead of a recomputation; "none" leaves the plan as it is.
+    """
+    if how == "cache":
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if how == "checkpoint":
+        return df.checkpoint(eager=True)
+    if how == "none":
+        return df
+    raise ValueError(f"unknown materialization {how!r}")
+
+
 def clean_trip_stages(
     trips: DataFrame,
     rules: TripCleaningRules = DEFAULT_RULES,
-    persist: bool = True,
+    materialize: str = "cache",
 ) -> CleaningStages:
     """Runs the trip cleaning and keeps its intermediate tables.
 
     The table left after the critical drop is read several times (median
-    narrowing, then the final filters), so it is persisted once; Spark's cache
-    manager shares it between runs over the same input plan.
+    narrowing, then the final filters), so it is materialized once (see
+    `materialized`).
     """
     deduplicated = drop_duplicates(nans_to_nulls(trips))
-    complete = drop_missing_critical(deduplicated, rules.critical)
-    if persist:
-        complete = complete.persist(StorageLevel.MEMORY_AND_DISK)
+    complete = materialized(drop_missing_critical(deduplicated, rules.critical), materialize)
     impute_cols = [c for c in rules.impute if c in complete.columns]
     medians = exact_medians(complete, impute_cols)
     out = impute_with(complete, medians)
@@ -176,10 +192,12 @@ def clean_trip_stages(
     return CleaningStages(deduplicated, complete, medians, out)
 
 
-def clean_trips(trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES) -> DataFrame:
+def clean_trips(
+    trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES, materialize: str = "cache"
+) -> DataFrame:
     """Raw trip records to the cleaned trip table: all input columns, the ten
     imputed ones as double, then `trip_duration_minutes`."""
-    return clean_trip_stages(trips, rules).cleaned
+    return clean_trip_stages(trips, rules, materialize).cleaned
 
 
 def clean_model_rows(rows: DataFrame, label: str = S.MODEL_LABEL) -> DataFrame:

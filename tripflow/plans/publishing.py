@@ -159,7 +159,9 @@ def publish_trip_bundle_job(raw: DataFrame, root: str, run_date: _dt.date, run_t
         )
     }
     rows: dict[str, int] = {}
-    processed_plan = FT.processed_trips(C.clean_trips(raw))
+    # a long multi-pass job: the cleaning input is checkpointed to reliable
+    # storage so that a lost executor never forces the deduplication again
+    processed_plan = FT.processed_trips(C.clean_trips(raw, materialize="checkpoint"))
     rows["processed"] = _observed_write(processed_plan, lambda d: write_parquet(d, paths["processed"]), "processed")
     processed = spark.read.parquet(paths["processed"]).persist(StorageLevel.MEMORY_AND_DISK)
 
