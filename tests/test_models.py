@@ -115,3 +115,35 @@ def test_select_chunks_fallback(spark):
     assert sorted(r["row_id"] for r in plans.select_chunks(df).collect()) == [3, 4]
     no_block = df.filter(~F.col("chunk_file").rlike("_1[01][0-9]\\.csv$"))
     assert sorted(r["row_id"] for r in plans.select_chunks(no_block).collect()) == [0, 1]
+
+
+def test_demand_forecast_laws(spark):
+    import datetime as dt
+
+    from tripflow.plans.forecast import forecast_demand
+
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for h in range(24 * 30):
+        t = start + dt.timedelta(hours=h)
+        for k in range(1 + (h % 24 in (8, 18)) * 3):
+            rows.append((t + dt.timedelta(minutes=k), 40.7001, -73.9001, 10.0))
+    trips = spark.createDataFrame(
+        rows, f"{S.PICKUP} timestamp_ntz, {S.PICKUP_LAT} double, {S.PICKUP_LON} double, {S.FARE} double"
+    )
+    out = forecast_demand(trips).collect()
+    assert out and all(r["forecast_trips"] >= 0 for r in out)
+    first_test = min(r["pickup_hour"] for r in out)
+    assert first_test > start + dt.timedelta(days=20)
+    busy = [r for r in out if r["pickup_hour"].hour in (8, 18)]
+    quiet = [r for r in out if r["pickup_hour"].hour not in (8, 18)]
+    assert sum(r["forecast_trips"] for r in busy) / len(busy) > sum(r["forecast_trips"] for r in quiet) / len(quiet)
+
+
+def test_command_line_lists_queries(capsys):
+    from tripflow.__main__ import main, named_queries
+
+    names = named_queries()
+    assert {"quarterly_summary", "clean_trips", "train_forest", "stream_trip_ingest"} <= set(names)
+    assert main(["list"]) == 0
+    assert "quarterly_summary:" in capsys.readouterr().out

@@ -314,3 +314,16 @@ def tip_rate_by_hour(df: DataFrame, pickup: str = S.PICKUP) -> DataFrame:
         )
         .orderBy("day_of_week", "hour")
     )
+
+
+def order_report(df: DataFrame, keys: list[str], descending: list[str] = ()) -> DataFrame:
+    """Sorts a report by its keys ascending (NULL first), except the keys
+    named in `descending`, which sort largest first."""
+    order = [F.desc(k) if k in descending else F.asc_nulls_first(k) for k in keys]
+    return df.orderBy(*order)
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first n rows in `order_by` order (a bounded per-task top-n), or any
+    n rows when no order is given."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

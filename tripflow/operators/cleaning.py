@@ -137,6 +137,39 @@ def impute_with(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:
     )
 
 
+def impute_median(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Fills gaps in each numeric column with its exact median (NaN counts as
+    a gap); the filled columns become double."""
+    from tripflow.operators.profiling import numeric_columns
+
+    columns = columns or numeric_columns(df)
+    return impute_with(df, exact_medians(df, columns))
+
+
+def filter_fare_range(df: DataFrame, lo: float = S.FARE_RANGE[0], hi: float = S.FARE_RANGE[1]) -> DataFrame:
+    """Keeps lo <= fare_amount <= hi."""
+    return df.filter(RangeRule("fare_range", S.FARE, lo, hi).keeps())
+
+
+def filter_passenger_range(
+    df: DataFrame, lo: float = S.PASSENGER_RANGE[0], hi: float = S.PASSENGER_RANGE[1]
+) -> DataFrame:
+    """Keeps lo <= passenger_count <= hi."""
+    return df.filter(RangeRule("passenger_range", S.PASSENGERS, lo, hi).keeps())
+
+
+def filter_distance_range(
+    df: DataFrame, lo: float = S.DISTANCE_RANGE[0], hi: float = S.DISTANCE_RANGE[1]
+) -> DataFrame:
+    """Keeps lo <= trip_distance <= hi."""
+    return df.filter(RangeRule("distance_range", S.DISTANCE, lo, hi).keeps())
+
+
+def filter_duration_range(df: DataFrame, hi: float = S.MAX_DURATION_MINUTES) -> DataFrame:
+    """Keeps 0 < trip_duration_minutes <= hi (the lower bound is open)."""
+    return df.filter(RangeRule("duration_range", S.DURATION, 0.0, hi, lo_open=True).keeps())
+
+
 def with_trip_duration(df: DataFrame, pickup=S.PICKUP, dropoff=S.DROPOFF) -> DataFrame:
     return df.withColumn(S.DURATION, trip_duration_minutes(F.col(pickup), F.col(dropoff)))
 
