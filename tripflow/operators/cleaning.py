@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow import schema as S
-from tripflow.functions.missing import is_missing, nans_to_nulls
-from tripflow.functions.time import trip_duration_minutes
+from tripflow.functions.missing import missing_sql, nans_to_nulls
+from tripflow.functions.sqltext import double_literal, quote
 from tripflow.operators.quantiles import exact_medians
 
 
@@ -32,14 +32,17 @@ class RangeRule:
     hi: float | None = None
     lo_open: bool = False
 
-    def keeps(self) -> Column:
-        c = F.col(self.column)
-        cond = c.isNotNull()
+    def keeps_sql(self) -> str:
+        c = quote(self.column)
+        parts = [f"{c} IS NOT NULL"]
         if self.lo is not None:
-            cond = cond & ((c > self.lo) if self.lo_open else (c >= self.lo))
+            parts.append(f"{c} {'>' if self.lo_open else '>='} {double_literal(self.lo)}")
         if self.hi is not None:
-            cond = cond & (c <= self.hi)
-        return cond
+            parts.append(f"{c} <= {double_literal(self.hi)}")
+        return "(" + " AND ".join(parts) + ")"
+
+    def keeps(self) -> Column:
+        return F.expr(self.keeps_sql())
 
 
 @dataclass(frozen=True)
@@ -106,11 +109,8 @@ def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
 
 def drop_missing_critical(df: DataFrame, columns=S.CRITICAL_COLUMNS) -> DataFrame:
     """Drops rows missing any critical value (NULL, or NaN in a floating column)."""
-    cond = F.lit(False)
-    for c in columns:
-        if c in df.columns:
-            cond = cond | is_missing(df, c)
-    return df.filter(~cond)
+    tests = [missing_sql(df, c) for c in columns if c in df.columns]
+    return df.filter(f"NOT ({' OR '.join(tests)})") if tests else df
 
 
 def drop_missing_any(df: DataFrame) -> DataFrame:
@@ -129,12 +129,13 @@ def impute_with(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:
     The fill values are literals, so the fill stays inside one projection and
     needs no join.
     """
-    return df.withColumns(
-        {
-            c: F.coalesce(F.col(c).cast("double"), F.lit(m).cast("double"))
-            for c, m in medians.items()
-        }
-    )
+    exprs = [
+        f"coalesce(CAST({quote(c)} AS DOUBLE), {double_literal(medians[c])}) AS {quote(c)}"
+        if c in medians
+        else quote(c)
+        for c in df.columns
+    ]
+    return df.selectExpr(*exprs)
 
 
 def impute_median(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -171,7 +172,9 @@ def filter_duration_range(df: DataFrame, hi: float = S.MAX_DURATION_MINUTES) ->
 
 
 def with_trip_duration(df: DataFrame, pickup=S.PICKUP, dropoff=S.DROPOFF) -> DataFrame:
-    return df.withColumn(S.DURATION, trip_duration_minutes(F.col(pickup), F.col(dropoff)))
+    """Adds trip_duration_minutes: elapsed seconds / 60, fraction kept."""
+    minutes = f"timestampdiff(MICROSECOND, {quote(pickup)}, {quote(dropoff)}) / 60000000.0D"
+    return df.selectExpr("*", f"{minutes} AS {quote(S.DURATION)}")
 
 
 @dataclass
@@ -218,10 +221,10 @@ def clean_trip_stages(
     impute_cols = [c for c in rules.impute if c in complete.columns]
     medians = exact_medians(complete, impute_cols)
     out = impute_with(complete, medians)
-    for rule in rules.ranges:
-        if rule.column in out.columns:
-            out = out.filter(rule.keeps())
-    out = with_trip_duration(out).filter(rules.duration.keeps())
+    present = [r.keeps_sql() for r in rules.ranges if r.column in out.columns]
+    if present:
+        out = out.filter(" AND ".join(present))
+    out = with_trip_duration(out).filter(rules.duration.keeps_sql())
     return CleaningStages(deduplicated, complete, medians, out)
 
 
@@ -247,12 +250,10 @@ def _tag_first_failure(trips: DataFrame, rules: TripCleaningRules, keep: list[st
     """
     stages = clean_trip_stages(trips, rules)
     copies = count_copies(nans_to_nulls(trips))
-    critical_missing = F.lit(False)
-    for c in rules.critical:
-        if c in trips.columns:
-            critical_missing = critical_missing | F.col(c).isNull()
-    raw_keys = [F.col(k).alias(f"_key_{k}") for k in keep]
-    imputed = impute_with(copies.select("*", critical_missing.alias("_critical"), *raw_keys), stages.medians)
+    tests = [f"{quote(c)} IS NULL" for c in rules.critical if c in trips.columns]
+    critical = " OR ".join(tests) if tests else "false"
+    raw_keys = [f"{quote(k)} AS {quote('_key_' + k)}" for k in keep]
+    imputed = impute_with(copies.selectExpr("*", f"({critical}) AS _critical", *raw_keys), stages.medians)
     imputed = with_trip_duration(imputed)
     first_failure = F.when(F.col("_critical"), F.lit(2))
     order = 3
