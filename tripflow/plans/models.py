@@ -31,6 +31,8 @@ from tripflow.sources.writers import write_parquet, write_single_csv
 log = logging.getLogger("tripflow")
 FEATURES = list(S.MODEL_FEATURES)
 LABEL = S.MODEL_LABEL
+# Coefficient tables up to this many groups are broadcast to the scoring join.
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def split_model_rows(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -269,8 +271,12 @@ def quarterly_fare_refit_job(trips: DataFrame, model_root: str) -> DataFrame:
     pred = F.col("intercept")
     for c in FEATURES:
         pred = pred + F.col(f"coef_{c}") * F.col(c).cast("double")
+    coefficients = fits.select("year_quarter", "intercept", *coef_cols.values())
+    # one row per quarter: broadcast only while that stays small
+    if fits.count() <= MAX_BROADCAST_GROUPS:
+        coefficients = F.broadcast(coefficients)
     resid = (
-        trips.join(F.broadcast(fits.select("year_quarter", "intercept", *coef_cols.values())), "year_quarter")
+        trips.join(coefficients, "year_quarter")
         .select("year_quarter", (pred - F.col(LABEL)).alias("r"))
         .groupBy("year_quarter")
         .agg(F.sqrt(F.avg(F.col("r") * F.col("r"))).alias("rmse"))
