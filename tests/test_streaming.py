@@ -73,3 +73,32 @@ def test_quarterly_revenue_counts_late_files(spark, scratch):
     out = spark.read.parquet(target).orderBy("year_quarter").collect()
     assert [tuple(r) for r in out] == [("2024_Q1", 3, 19.0, 1)]
     assert spark.read.parquet(target).filter(F.col("trips") < 0).count() == 0
+
+
+def test_named_stream_queries_read_folder_or_file_tables(spark, scratch):
+    rows = [_row(1, T1, 10.0), _row(2, T1, 5.0), _row(3, T2, None), _row(3, T2, None)]
+    folder_layout = f"{scratch}/folder"
+    spark.createDataFrame(rows, S.TRIP_RECORDS_SCHEMA).repartition(3).write.parquet(
+        f"{folder_layout}/trip_records.parquet"
+    )
+    file_layout = f"{scratch}/file"
+    spark.createDataFrame(rows, S.TRIP_RECORDS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/single")
+    import glob
+    import os
+    import shutil
+
+    os.makedirs(file_layout)
+    shutil.copy(glob.glob(f"{scratch}/single/part-*.parquet")[0], f"{file_layout}/trip_records.parquet")
+    for table_dir in (folder_layout, file_layout):
+        out = {r["window_start"]: r["trips"] for r in streams.stream_hourly_trip_counts(spark, table_dir).collect()}
+        assert out == {dt.datetime(2024, 3, 1, 8): 2, dt.datetime(2024, 3, 1, 9): 2}
+
+
+def test_ingest_leaves_session_state_store_setting_alone(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    landing = f"{scratch}/landing"
+    _land(spark, landing, "b1", [_row(1, T1, 10.0)])
+    stream = streams.read_trip_stream(spark, f"{landing}/*")
+    streams.start_trip_ingest(stream, f"{scratch}/t", f"{scratch}/c").awaitTermination()
+    assert spark.conf.get(key, None) == before

@@ -14,8 +14,8 @@ and never counts a file twice:
 
 The running reports use complete output mode and replace their target table
 in `foreachBatch`; a replayed batch rewrites the same result, so restarts
-are idempotent. For very large deduplication state, configure the RocksDB
-state store (`spark.sql.streaming.stateStore.providerClass`).
+are idempotent. The ingest keeps its deduplication state in the RocksDB state
+store, which spills to local disk and checkpoints its changes.
 """
 
 from __future__ import annotations
@@ -62,15 +62,40 @@ def deduplicated_trips(stream: DataFrame) -> DataFrame:
     return clean.filter(F.col(S.PICKUP).isNotNull() & F.col(S.FARE).isNotNull()).dropDuplicates()
 
 
-def start_trip_ingest(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Appends each distinct trip row once to the Parquet table at `target`."""
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def start_trip_ingest(
+    stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, state_store: str | None = ROCKSDB_STATE_STORE
+) -> StreamingQuery:
+    """Appends each distinct trip row once to the Parquet table at `target`.
+
+    The deduplication state holds one entry per distinct row, so it grows with
+    the data; it is kept in the RocksDB state store (on local disk, with
+    checkpointed changes) unless another provider is given. The provider is
+    set only while the query starts: a query copies the session settings when
+    it is created, and a restart reuses the provider recorded in its
+    checkpoint.
+    """
+    spark = stream.sparkSession
     writer = (
         deduplicated_trips(stream).writeStream.format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    if state_store is None:
+        return _run(writer, available_now)
+    previous = spark.conf.get(_STATE_STORE_KEY, None)
+    spark.conf.set(_STATE_STORE_KEY, state_store)
+    try:
+        return _run(writer, available_now)
+    finally:
+        if previous is None:
+            spark.conf.unset(_STATE_STORE_KEY)
+        else:
+            spark.conf.set(_STATE_STORE_KEY, previous)
 
 
 def hourly_trip_counts(stream: DataFrame) -> DataFrame:
@@ -127,14 +152,31 @@ def start_quarterly_revenue(stream: DataFrame, target: str, checkpoint: str, ava
     return _run(writer, available_now)
 
 
-def _stream_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_trip_stream(spark, table_dir, "trip_records.parquet")
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, asked of the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def _stream_table(spark: SparkSession, table_dir: str, name: str = "trip_records.parquet") -> DataFrame:
+    """The table as a file stream: a table written as a folder of part files
+    streams from that folder; a single file streams from its parent folder,
+    filtered to its name."""
+    path = f"{table_dir.rstrip('/')}/{name}"
+    if _is_folder(spark, path):
+        return read_trip_stream(spark, path)
+    return read_trip_stream(spark, table_dir, name)
 
 
-def _run_to_end(spark: SparkSession, job: str, table_dir: str, start, schema: T.StructType) -> DataFrame:
+def _run_to_end(spark: SparkSession, job: str, table_dir: str, start, schema) -> DataFrame:
     run = new_run_dir(spark, job)
     query = start(_stream_table(spark, table_dir), f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
+    if not _is_folder(spark, f"{run}/table"):
+        # no micro-batch ran: nothing had arrived
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{run}/table")
 
 
