@@ -189,23 +189,42 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     )
 
 
+def _typed_long_forms(df: DataFrame, columns: list[str], keep: list[str] = ()) -> list[DataFrame]:
+    """Long forms (kept..., column_name, value) of the columns, one per data
+    type, so values keep their own type: grouping compares them natively
+    instead of formatting every value as text. Floating NaN is read as NULL
+    and -0.0 as 0.0."""
+    by_type: dict[str, list[str]] = {}
+    for c in columns:
+        by_type.setdefault(df.schema[c].dataType.simpleString(), []).append(c)
+    forms = []
+    for cols in by_type.values():
+        exprs = {}
+        for c in cols:
+            if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+                v = _dbl_sql(c)
+                exprs[c] = f"CASE WHEN {v} = 0 THEN 0.0D ELSE {v} END"
+            else:
+                exprs[c] = _q(c)
+        forms.append(_melt(df, exprs, keep).filter(F.col("value").isNotNull()))
+    return forms
+
+
 def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Exact distinct non-NULL count per column, as (column_name, unique_values).
 
-    Values go to a long (column, value-as-text) form, grouped once by pair and
+    Values go to typed long (column, value) forms, grouped once by pair and
     once by column: the work spreads over the distinct values instead of
-    merging all of them in one buffer. Floating -0.0 is read as 0.0.
+    merging all of them in one buffer, and a hot value collapses in each
+    task's partial aggregate before the shuffle.
     """
-    def text(c: str) -> str:
-        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            v = _dbl_sql(c)
-            return f"CAST(CASE WHEN {v} = 0 THEN 0.0D ELSE {v} END AS STRING)"
-        return f"CAST({_q(c)} AS STRING)"
-
-    long = _melt(df, {c: text(c) for c in columns}).filter(F.col("value").isNotNull())
-    counted = long.distinct().groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("unique_values")
-    )
+    parts = [
+        long.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("unique_values"))
+        for long in _typed_long_forms(df, columns)
+    ]
+    counted = parts[0]
+    for p in parts[1:]:
+        counted = counted.unionByName(p)
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(counted, "column_name", "left").select(
         "column_name", F.coalesce("unique_values", F.lit(0)).cast("bigint").alias("unique_values")
@@ -436,18 +455,19 @@ def data_dictionary(df: DataFrame, order_by: str | None = None, examples: int =
     stats = null_profile(df)
     uniq = distinct_counts(df, df.columns)
 
-    def text(c: str) -> str:
-        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            return f"CAST({_dbl_sql(c)} AS STRING)"
-        return f"CAST({_q(c)} AS STRING)"
-
     key = _q(order_by) if order_by else "0"
-    long = _melt(df, {c: text(c) for c in df.columns}, keep=[f"{key} AS _key"]).filter(F.col("value").isNotNull())
     w = Window.partitionBy("column_name").orderBy("_key")
-    picked = (
+    firsts = [
         long.withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") <= examples)
-        .groupBy("column_name")
+        .select("column_name", "_rn", F.col("value").cast("string").alias("value"))
+        for long in _typed_long_forms(df, df.columns, keep=[f"{key} AS _key"])
+    ]
+    chosen = firsts[0]
+    for p in firsts[1:]:
+        chosen = chosen.unionByName(p)
+    picked = (
+        chosen.groupBy("column_name")
         .agg(F.array_sort(F.collect_list(F.struct("_rn", "value"))).alias("_ex"))
         .select("column_name", F.transform("_ex", lambda s: s["value"]).alias("example_values"))
     )
