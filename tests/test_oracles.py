@@ -9,7 +9,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, duck_with_tables, spark_rows
+from row_compare import assert_same_rows, duck_rows, duck_with_tables, spark_rows
 from tripflow.plans import model_table, models, trip_profiles, trip_reports
 from tripflow.streaming import trips as streams
 
