@@ -147,3 +147,13 @@ def test_command_line_lists_queries(capsys):
     assert {"quarterly_summary", "clean_trips", "train_forest", "stream_trip_ingest"} <= set(names)
     assert main(["list"]) == 0
     assert "quarterly_summary:" in capsys.readouterr().out
+
+
+def test_training_jobs_report_empty_input(spark, scratch):
+    empty = _model_rows(spark, n=10).limit(0)
+    forest = plans.train_forest_job(empty, trees=2, depth=2)
+    m = forest.metrics.first()
+    assert (m["train_rows"], m["test_rows"], m["rmse"]) == (0, 0, None)
+    assert [r["importance"] for r in forest.importances.collect()] == [None] * len(FEATURES)
+    linear = plans.train_linear_job(empty, f"{scratch}/model").metrics.first()
+    assert (linear["used_rows"], linear["train_rows"], linear["rmse"]) == (0, 0, None)

@@ -367,7 +367,7 @@ def box_stats(df: DataFrame, columns: list[str], whis: float = 1.5) -> DataFrame
             f"min(CASE WHEN {v} >= {_lit_sql(lo_f)} THEN {v} END) AS lw{i}",
             f"max(CASE WHEN {v} <= {_lit_sql(hi_f)} THEN {v} END) AS uw{i}",
         ]
-    whiskers = df.selectExpr(*aggs).first()
+    whiskers = df.selectExpr("count(1) AS _n", *aggs).first()
     aggs = []
     for i, c in enumerate(columns):
         v = _dbl_sql(c)
@@ -388,7 +388,7 @@ def box_stats(df: DataFrame, columns: list[str], whis: float = 1.5) -> DataFrame
         }
         for i, c in enumerate(columns)
     ]
-    return _rows_of(df.selectExpr(*aggs), rows)
+    return _rows_of(df.selectExpr("count(1) AS _n", *aggs), rows)
 
 
 def histogram(df: DataFrame, columns: list[str], bins: int = 50) -> DataFrame:

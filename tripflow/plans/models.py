@@ -88,6 +88,8 @@ def prediction_errors(spark: SparkSession, table_dir: str) -> DataFrame:
 def forest_feature_importance(spark: SparkSession, table_dir: str) -> DataFrame:
     """Importances of the 20-tree, depth-10 forest on the hashed training rows."""
     train = _hashed(spark, table_dir).filter(F.col("split") == "train")
+    if train.isEmpty():
+        return spark.createDataFrame([(f, None) for f in FEATURES], "feature string, importance double")
     model = M.fit_forest_pipeline(train, FEATURES, LABEL, trees=20, depth=10, seed=S.SEED)
     return M.feature_importance(model, FEATURES, spark, descending=True)
 
@@ -117,10 +119,16 @@ def train_forest_job(
     before, after = rows.count(), clean.count()
     log.info("rows before cleaning: %d, after: %d", before, after)
     train, test = M.random_split(clean, (0.8, 0.2), seed)
+    train_rows = train.count()
+    if train_rows == 0:
+        # nothing to learn from: the report keeps its shape with NULL metrics
+        out = _empty_metrics(spark, train_rows, test.count(), ["rmse", "mae", "r2"])
+        errors = spark.createDataFrame([], f"{LABEL} double, prediction double, error double")
+        imps = spark.createDataFrame([(f, None) for f in FEATURES], "feature string, importance double")
+        return ForestRun(audit, before, after, out, errors, imps)
     model = M.fit_forest_pipeline(train, FEATURES, LABEL, trees=trees, depth=depth, seed=seed)
     scored = model.transform(test)
     metrics = M.regression_metrics(scored, LABEL)
-    train_rows = train.count()
     out = metrics.select(
         F.lit(train_rows).cast("bigint").alias("train_rows"),
         F.col("rows").alias("test_rows"), "rmse", "mae", "r2",
@@ -130,6 +138,14 @@ def train_forest_job(
     return ForestRun(audit, before, after, out, errors, imps)
 
 
+def _empty_metrics(spark: SparkSession, train_rows: int, test_rows: int, names: list[str]) -> DataFrame:
+    """The one-row metrics report of a run that had no training rows."""
+    return spark.createDataFrame(
+        [(train_rows, test_rows, *[None] * len(names))],
+        "train_rows bigint, test_rows bigint, " + ", ".join(f"{n} double" for n in names),
+    )
+
+
 def train_forest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Full forest run (20 trees, depth 10): split sizes and test RMSE, MAE, R^2."""
     return train_forest_job(model_rows(spark, table_dir)).metrics
@@ -167,6 +183,9 @@ def train_linear_job(rows: DataFrame, model_path: str, seed: int = S.SEED) -> Li
     used = C.drop_missing_critical(nans_to_nulls(rows), FEATURES + [LABEL]).persist(StorageLevel.MEMORY_AND_DISK)
     n = used.count()
     train, test = M.random_split(used, (0.8, 0.2), seed)
+    if train.isEmpty():
+        empty = _empty_metrics(used.sparkSession, 0, test.count(), ["rmse"])
+        return LinearRun(n, empty.select(F.lit(n).cast("bigint").alias("used_rows"), "*"), model_path)
     model = M.fit_linear(train, FEATURES, LABEL)
     M.save_model(model, model_path)
     scored = model.transform(M.assemble_features(test, FEATURES))
@@ -214,10 +233,13 @@ def aggregate_and_fit_job(rows: DataFrame, out_dir: str, seed: int = S.SEED) ->
         "rush_hour_stats": write_single_csv(A.rush_hour_stats(clean), f"{out_dir}/rush_hour_stats"),
     }
     train, test = M.random_split(clean, (0.8, 0.2), seed)
-    model = M.fit_linear(train, FEATURES, LABEL)
-    scored = model.transform(M.assemble_features(test, FEATURES))
-    metrics = M.regression_metrics(scored, LABEL)
     train_rows = train.count()
+    if train_rows == 0:
+        metrics = _empty_metrics(rows.sparkSession, 0, test.count(), ["rmse"]).withColumnRenamed("test_rows", "rows")
+    else:
+        model = M.fit_linear(train, FEATURES, LABEL)
+        scored = model.transform(M.assemble_features(test, FEATURES))
+        metrics = M.regression_metrics(scored, LABEL)
     result = metrics.select(
         F.lit(total).cast("bigint").alias("total_rows"),
         F.lit(total >= S.MIN_MODEL_ROWS).alias("meets_minimum"),
@@ -244,11 +266,14 @@ def duration_model(spark: SparkSession, table_dir: str) -> DataFrame:
     rows = rows.select(*FEATURES, S.DURATION, "split").persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
+    train_rows = train.count()
+    if train_rows == 0:
+        return _empty_metrics(spark, 0, test.count(), ["rmse", "mae", "r2"])
     model = M.fit_linear(train, FEATURES, S.DURATION)
     scored = model.transform(M.assemble_features(test, FEATURES))
     metrics = M.regression_metrics(scored, S.DURATION)
     return metrics.select(
-        F.lit(train.count()).cast("bigint").alias("train_rows"),
+        F.lit(train_rows).cast("bigint").alias("train_rows"),
         F.col("rows").alias("test_rows"), "rmse", "mae", "r2",
     )
 

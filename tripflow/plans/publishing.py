@@ -74,7 +74,7 @@ def write_processed_by_quarter_job(trips_with_quarter: DataFrame, path: str) ->
     observed = trips_with_quarter.observe(obs, F.collect_set("year_quarter").alias("quarters"))
     write_parquet(observed, path, partition_by=["year_quarter"], replace_partitions_only=True)
     quarters = list(obs.get["quarters"])
-    stored = trips_with_quarter.sparkSession.read.parquet(path)
+    stored = trips_with_quarter.sparkSession.read.schema(trips_with_quarter.schema).parquet(path)
     return (
         stored.filter(F.col("year_quarter").isin(quarters))
         .groupBy(F.col("year_quarter").cast("string").alias("year_quarter"))
