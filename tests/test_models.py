@@ -157,3 +157,22 @@ def test_training_jobs_report_empty_input(spark, scratch):
     assert [r["importance"] for r in forest.importances.collect()] == [None] * len(FEATURES)
     linear = plans.train_linear_job(empty, f"{scratch}/model").metrics.first()
     assert (linear["used_rows"], linear["train_rows"], linear["rmse"]) == (0, 0, None)
+
+
+def test_aggregate_and_fit_writes_three_single_csv_reports(spark, scratch):
+    import os
+
+    df = _model_rows(spark, n=300)
+    for _ in range(2):  # a rerun replaces the reports
+        run = plans.aggregate_and_fit_job(df, scratch)
+    assert set(run.outputs) == {"hourly_stats", "weekday_stats", "rush_hour_stats"}
+    for name, path in run.outputs.items():
+        files = [f for f in os.listdir(path) if f.endswith(".csv")]
+        assert len(files) == 1
+        with open(os.path.join(path, files[0])) as fh:
+            header = fh.readline().strip()
+        assert header.startswith({"hourly_stats": "hour", "weekday_stats": "day_of_week", "rush_hour_stats": "is_rush_hour"}[name])
+    weekdays = spark.read.option("header", True).csv(run.outputs["weekday_stats"]).count()
+    assert weekdays == df.select("day_of_week").distinct().count()
+    r = run.result.first()
+    assert r["total_rows"] == 300 and r["train_rows"] + r["test_rows"] == r["clean_rows"] and not r["meets_minimum"]

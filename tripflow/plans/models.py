@@ -229,7 +229,7 @@ def aggregate_and_fit_job(rows: DataFrame, out_dir: str, seed: int = S.SEED) ->
     clean_rows = clean.count()
     outputs = {
         "hourly_stats": write_single_csv(A.hourly_stats(clean), f"{out_dir}/hourly_stats"),
-        "daily_stats": write_single_csv(A.weekday_stats(clean), f"{out_dir}/daily_stats"),
+        "weekday_stats": write_single_csv(A.weekday_stats(clean), f"{out_dir}/weekday_stats"),
         "rush_hour_stats": write_single_csv(A.rush_hour_stats(clean), f"{out_dir}/rush_hour_stats"),
     }
     train, test = M.random_split(clean, (0.8, 0.2), seed)
