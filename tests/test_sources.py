@@ -146,3 +146,28 @@ def test_synthetic_trips_are_repeatable(spark):
     stats = a.agg(F.min("fare_amount"), F.max("fare_amount"), F.min("passenger_count"), F.max("passenger_count")).first()
     assert 5.0 <= stats[0] and stats[1] < 50.0 and stats[2] >= 1 and stats[3] <= 5
     assert a.filter(F.col(S.DROPOFF) != F.expr(f"{S.PICKUP} + INTERVAL 15 MINUTES")).count() == 0
+
+
+def test_read_model_chunks_reads_only_the_range(spark, scratch):
+    from tripflow.plans import models
+
+    schema = models.S.FARE_MODEL_SCHEMA
+    for n in (0, 7, 100, 119, 120):
+        spark.createDataFrame(
+            [(n, f"c_{n}", 1.0, 1.0, 1, 1, 0, 0, float(n))], schema
+        ).drop("row_id", "chunk_file").coalesce(1).write.option("header", True).csv(f"{scratch}/w{n}")
+        part = [f for f in os.listdir(f"{scratch}/w{n}") if f.endswith(".csv")][0]
+        os.makedirs(f"{scratch}/chunks", exist_ok=True)
+        os.rename(f"{scratch}/w{n}/{part}", f"{scratch}/chunks/taxi_ml_data_chunk_{n}.csv")
+    path, df = readers.read_model_chunks(spark, f"{scratch}/chunks", 100, 119)
+    assert sorted(r["fare_amount"] for r in df.collect()) == [100.0, 119.0]
+    path, df = readers.read_model_chunks(spark, f"{scratch}/chunks", 200, 219)
+    assert path.endswith("taxi_ml_data_chunk_0.csv") and df.count() == 1
+
+
+def test_chunk_selection_prefilter_reaches_the_scan(spark, data_root):
+    from tripflow.plans import models
+
+    rows = spark.read.parquet(str(data_root / "sf0.001" / "fare_model_rows.parquet"))
+    plan = models.select_chunks(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "StringEndsWith" in plan or "EndsWith" in plan

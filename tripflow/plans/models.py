@@ -151,10 +151,29 @@ def train_forest(spark: SparkSession, table_dir: str) -> DataFrame:
     return train_forest_job(model_rows(spark, table_dir)).metrics
 
 
+def _suffix_prefilter(first: int, last: int, limit: int = 1000):
+    """A name-ending test that every chunk numbered first..last passes, as an
+    OR of `endswith` tests the Parquet reader can use to skip data; None for
+    very wide ranges. It is a superset (names ending in 0100.csv or 1100.csv
+    pass too); the exact number test follows it."""
+    if last - first + 1 > limit:
+        return None
+    test = None
+    for n in range(first, last + 1):
+        t = F.col("chunk_file").endswith(f"{n}.csv")
+        test = t if test is None else (test | t)
+    return test
+
+
 def select_chunks(rows: DataFrame, first: int = 100, last: int = 119, fallback: int = 0) -> DataFrame:
-    """Rows of chunk files numbered first..last, else of the fallback chunk."""
+    """Rows of chunk files numbered first..last, else of the fallback chunk.
+
+    The chunk number is the digits after the last underscore; a coarser
+    name-ending test runs first so the scan can skip other chunks."""
     number = F.regexp_extract(F.col("chunk_file"), r"_(\d+)\.csv$", 1).try_cast("int")
-    chosen = rows.filter(number.between(first, last))
+    pre = _suffix_prefilter(first, last)
+    chosen = rows.filter(pre) if pre is not None else rows
+    chosen = chosen.filter(number.between(first, last))
     if chosen.isEmpty():
         chosen = rows.filter(number == fallback)
     return chosen

@@ -53,6 +53,25 @@ def scan_first_available(
     raise FileNotFoundError(f"none of {candidates} could be read") from last_error
 
 
+def read_model_chunks(
+    spark: SparkSession,
+    folder: str,
+    first: int,
+    last: int,
+    fallback: int | None = 0,
+    name: str = "taxi_ml_data_chunk_{}.csv",
+    schema: T.StructType | None = None,
+) -> tuple[str, DataFrame]:
+    """Reads only the model chunk files numbered first..last (one glob of
+    their exact names), or the fallback chunk when none holds a row."""
+    numbers = ",".join(str(n) for n in range(first, last + 1))
+    wanted = f"{folder.rstrip('/')}/" + name.format("{" + numbers + "}")
+    candidates = [wanted]
+    if fallback is not None:
+        candidates.append(f"{folder.rstrip('/')}/" + name.format(fallback))
+    return scan_first_available(spark, candidates, schema, require_rows=True)
+
+
 # White space stripped from both ends of CSV fields: ASCII white space, the
 # separators U+001C-U+001F, next line U+0085, no-break space U+00A0 and the
 # Unicode space characters U+1680, U+2000-U+200A, U+2028, U+2029, U+202F,
