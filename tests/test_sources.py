@@ -171,3 +171,17 @@ def test_chunk_selection_prefilter_reaches_the_scan(spark, data_root):
     rows = spark.read.parquet(str(data_root / "sf0.001" / "fare_model_rows.parquet"))
     plan = models.select_chunks(rows)._jdf.queryExecution().executedPlan().toString()
     assert "StringEndsWith" in plan or "EndsWith" in plan
+
+
+def test_prepare_trips_publishes_bundle_and_profiles(spark, data_root, scratch):
+    import datetime as dt
+
+    raw = spark.read.parquet(str(data_root / "sf0.001" / "trip_records.parquet"))
+    run = publishing.prepare_trips_job(raw, scratch, dt.date(2025, 3, 31))
+    listing = {r["dataset"]: r for r in run.bundle.listing.collect()}
+    assert listing["processed"]["path"] == "2025/03/31/processed"
+    assert listing["data_dictionary"]["rows"] == 54 and listing["processing_summary"]["rows"] == 1
+    assert listing["processed"]["rows"] == listing["model_chunks"]["rows"] == listing["numeric_features"]["rows"]
+    for name in ("null_profile", "describe", "duplicates", "cleaning_audit"):
+        assert spark.read.option("header", True).csv(f"{scratch}/2025/03/31/profiles/{name}").count() >= 1
+    assert run.bundle.manifest.count() >= 6

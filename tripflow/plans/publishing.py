@@ -214,12 +214,18 @@ class Preparation:
 def prepare_trips_job(raw: DataFrame, root: str, run_date: _dt.date) -> Preparation:
     """The whole batch preparation: profile the raw trips, clean them, derive
     every feature, summarise by quarter and publish the processed table and
-    its exports. Returns the profiles and the publishing record."""
+    its exports. The profiles are written under `<prefix>/profiles/`.
+    Returns the profiles and the publishing record."""
     profile = P.null_profile(raw)
     describe = P.describe_quartiles(raw, list(S.IMPUTED_COLUMNS))
     duplicates = P.duplicate_count(raw)
     audit = C.cleaning_audit(raw)
     bundle = publish_trip_bundle_job(raw, root, run_date)
+    # the raw-table profiles are small reports: one CSV file each beside the bundle
+    for name, report in (
+        ("null_profile", profile), ("describe", describe), ("duplicates", duplicates), ("cleaning_audit", audit)
+    ):
+        write_csv(report.coalesce(1), f"{bundle.prefix}/profiles/{name}")
     summary = bundle.listing.sparkSession.read.option("header", True).option("inferSchema", True).csv(
         f"{bundle.prefix}/processing_summary"
     )
