@@ -497,16 +497,18 @@ def quality_score(df: DataFrame) -> DataFrame:
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of each column's distinct non-NULL values (NaN is NULL).
 
-    Values go to a long (column, value-as-text) form with one sketch per
-    column group: a single sketch buffer keeps the generated code small
-    however many columns the table has, and partial sketches merge per column.
+    Values go to typed long (column, value) forms with one sketch per column
+    group: a single sketch buffer keeps the generated code small however many
+    columns the table has, values are hashed in their own type (no text
+    formatting), and partial sketches merge per column.
     """
-    clean = nans_to_nulls(df)
-    est = (
-        _melt(clean, {c: f"CAST({_q(c)} AS STRING)" for c in df.columns})
-        .groupBy("column_name")
-        .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
-    )
+    parts = [
+        long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
+        for long in _typed_long_forms(df, df.columns)
+    ]
+    est = parts[0]
+    for p in parts[1:]:
+        est = est.unionByName(p)
     names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
     return names.join(est, "column_name", "left").select(
         "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")
