@@ -21,6 +21,7 @@ CASES = [
     (trip_reports, "trip_time_features"),
     (trip_reports, "trip_category_features"),
     (trip_reports, "trip_measure_features"),
+    (trip_reports, "one_hot_trip_categories"),
     (trip_reports, "quarterly_summary"),
     (trip_reports, "monthly_revenue"),
     (trip_reports, "trips_by_hour"),
@@ -43,6 +44,7 @@ CASES = [
     (trip_profiles, "duplicate_count"),
     (trip_profiles, "numeric_summary"),
     (trip_profiles, "correlation_matrix"),
+    (trip_profiles, "top_correlations"),
     (trip_profiles, "iqr_outliers"),
     (trip_profiles, "histogram_counts"),
     (trip_profiles, "box_stats"),

@@ -123,6 +123,19 @@ def top_correlations(spark: SparkSession, table_dir: str) -> DataFrame:
     return P.top_correlations(matrix, S.MEASURE_COLUMNS, k=5)
 
 
+TOP_CORRELATIONS_SQL = CORRELATION_MATRIX_SQL.replace(CLEAN_TRIPS_CTE, CLEAN_TRIPS_CTE + ", pairs AS (", 1) + """),
+ordered AS (
+  SELECT column_1, column_2, correlation,
+    list_position(""" + "[" + ", ".join(f"'{c}'" for c in S.MEASURE_COLUMNS) + """], column_1) AS i1,
+    list_position(""" + "[" + ", ".join(f"'{c}'" for c in S.MEASURE_COLUMNS) + """], column_2) AS i2
+  FROM pairs)
+SELECT CAST(row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, i1, i2) AS INT) AS rank,
+  column_1, column_2, correlation
+FROM ordered WHERE i1 < i2
+ORDER BY rank LIMIT 5
+"""
+
+
 def iqr_outliers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quartiles, 1.5 x IQR fences and outlier counts of five cleaned measures."""
     return P.iqr_outliers(cleaned_trips(spark, table_dir), IQR_COLUMNS, k=1.5)

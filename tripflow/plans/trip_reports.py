@@ -202,6 +202,28 @@ def one_hot_trip_categories(spark: SparkSession, table_dir: str) -> DataFrame:
     return FT.one_hot(df, S.ONE_HOT_LEVELS).select(S.TRIP_ID, *FT.one_hot_columns())
 
 
+ONE_HOT_TRIP_CATEGORIES_SQL = CLEAN_TRIPS_CTE + """,
+cats AS (
+  SELECT trip_id,
+    CASE WHEN hour(tpep_pickup_datetime) BETWEEN 5 AND 11 THEN 'Morning'
+         WHEN hour(tpep_pickup_datetime) BETWEEN 12 AND 16 THEN 'Afternoon'
+         WHEN hour(tpep_pickup_datetime) BETWEEN 17 AND 20 THEN 'Evening' ELSE 'Night' END AS time_period,
+    CASE WHEN trip_distance <= 1 THEN 'Short' WHEN trip_distance <= 5 THEN 'Medium'
+         WHEN trip_distance <= 15 THEN 'Long' ELSE 'Very_Long' END AS distance_category,
+    CASE WHEN fare_amount <= 10 THEN 'Budget' WHEN fare_amount <= 25 THEN 'Standard'
+         WHEN fare_amount <= 50 THEN 'Premium' ELSE 'Luxury' END AS fare_category,
+    CASE WHEN trip_duration_minutes <= 10 THEN 'Quick' WHEN trip_duration_minutes <= 30 THEN 'Normal'
+         WHEN trip_duration_minutes <= 60 THEN 'Long' ELSE 'Very_Long' END AS duration_category,
+    CASE WHEN passenger_count = 1 THEN 'Solo' WHEN passenger_count = 2 THEN 'Couple'
+         WHEN passenger_count <= 4 THEN 'Small_Group' ELSE 'Large_Group' END AS group_size_category
+  FROM clean_trips)
+SELECT trip_id, """ + ", ".join(
+    f"coalesce({cat} = '{level}', false) AS {cat}_{level}"
+    for cat, levels in S.ONE_HOT_LEVELS.items()
+    for level in levels
+) + "\nFROM cats\n"
+
+
 def quarterly_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Trips, revenue and mean fare, distance, passengers and tips per quarter."""
     return A.quarterly_summary(cleaned_trips(spark, table_dir))
