@@ -305,12 +305,12 @@ def top_correlations(matrix: DataFrame, columns: list[str], k: int = 5) -> DataF
 
 
 def _quantile_stats(df: DataFrame, columns: list[str], probs: list[float]):
-    aggs = []
+    """Exact quantiles plus each column's count, min and max, from the same passes."""
+    summary: dict[str, dict] = {}
+    q = exact_quantiles(df, columns, probs, summary=summary)
+    row = {}
     for i, c in enumerate(columns):
-        v = _dbl_sql(c)
-        aggs += [f"count({v}) AS n{i}", f"min({v}) AS lo{i}", f"max({v}) AS hi{i}"]
-    row = df.selectExpr(*aggs).first()
-    q = exact_quantiles(df, columns, probs)
+        row[f"n{i}"], row[f"lo{i}"], row[f"hi{i}"] = summary[c]["n"], summary[c]["min"], summary[c]["max"]
     return row, q
 
 

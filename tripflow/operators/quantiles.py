@@ -151,12 +151,15 @@ def exact_quantiles(
     buckets: int = DEFAULT_BUCKETS,
     max_bracket: int = DEFAULT_MAX_BRACKET,
     counts: dict[str, int] | None = None,
+    summary: dict[str, dict] | None = None,
 ) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles of several columns at once.
 
     NaN counts as missing. Returns, per column, one value per probability;
-    None where the column has no values. (`counts` is accepted for callers
-    that already hold the non-NULL counts; the first pass recounts anyway.)
+    None where the column has no values. When `summary` is given it is filled
+    with each column's count, minimum and maximum from the first pass, so
+    callers need no scan of their own for them. (`counts` is accepted for
+    callers that already hold the non-NULL counts; the first pass recounts.)
     """
     names = [f"q{i}" for i in range(len(columns))]
     values = df.selectExpr(*[f"{double_or_null(c)} AS {n}" for c, n in zip(columns, names)])
@@ -173,6 +176,14 @@ def exact_quantiles(
             f"max({finite}) AS {n}_hi",
         ]
     stats = values.selectExpr(*aggs).first()
+    if summary is not None:
+        for c, n in zip(columns, names):
+            neg, pos = stats[f"{n}_neg"], stats[f"{n}_pos"]
+            summary[c] = {
+                "n": stats[f"{n}_n"],
+                "min": -inf if neg else stats[f"{n}_lo"] if stats[f"{n}_n"] else None,
+                "max": inf if pos else stats[f"{n}_hi"] if stats[f"{n}_n"] else None,
+            }
 
     plan: dict[str, list[tuple[int, int, float] | None]] = {}
     targets: dict[tuple[int, int], _Target] = {}
