@@ -176,3 +176,14 @@ def test_aggregate_and_fit_writes_three_single_csv_reports(spark, scratch):
     assert weekdays == df.select("day_of_week").distinct().count()
     r = run.result.first()
     assert r["total_rows"] == 300 and r["train_rows"] + r["test_rows"] == r["clean_rows"] and not r["meets_minimum"]
+
+
+def test_command_line_runs_and_writes_a_query(spark, data_root, scratch, capsys):
+    from tripflow.__main__ import main
+
+    table_dir = str(data_root / "sf0.001")
+    assert main(["run", "trips_by_hour", table_dir, "--show", "3"]) == 0
+    assert "hour" in capsys.readouterr().out
+    assert main(["run", "quarterly_summary", table_dir, "--out", f"{scratch}/q"]) == 0
+    assert spark.read.parquet(f"{scratch}/q").count() > 0
+    assert main(["run", "no_such_query", table_dir]) == 2
