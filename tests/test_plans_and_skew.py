@@ -97,3 +97,41 @@ def test_hot_rows_survive_cleaning_once(spark):
     hot = cleaned.filter(F.col(S.TRIP_ID) == 10**9).count()
     assert hot == 1
     assert A.trips_by_hour(cleaned).agg(F.sum("trips")).first()[0] == cleaned.count()
+
+
+WINDOWED = [
+    (trip_reports, "top_routes"),
+    (trip_reports, "peak_hours"),
+    (trip_profiles, "top_correlations"),
+    (trip_profiles, "data_dictionary"),
+    (trip_reports, "busiest_day"),
+]
+
+
+def _nodes(jplan):
+    """The physical plan's operators, depth first (adaptive plans unwrapped)."""
+    if jplan.nodeName() == "AdaptiveSparkPlan":
+        yield from _nodes(jplan.inputPlan())
+        return
+    yield jplan
+    children = jplan.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
+
+
+BOUNDED = ("TakeOrderedAndProject", "GlobalLimit", "CollectLimit", "HashAggregate", "LocalTableScan", "Scan ExistingRDD")
+SOURCES = ("Scan parquet", "InMemoryTableScan", "FileScan")
+
+
+@pytest.mark.parametrize("module,name", WINDOWED, ids=[w[1] for w in WINDOWED])
+def test_unpartitioned_windows_only_over_bounded_inputs(spark, data_root, module, name):
+    df = getattr(module, name)(spark, str(data_root / "sf0.001"))
+    unpartitioned = 0
+    for node in _nodes(df._jdf.queryExecution().executedPlan()):
+        if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+            unpartitioned += 1
+            below = [n.nodeName() for n in list(_nodes(node))[1:]]
+            first_source = next((j for j, x in enumerate(below) if any(x.startswith(s) for s in SOURCES)), len(below))
+            assert any(x.startswith(b) for x in below[:first_source] for b in BOUNDED), below
+    if name in ("top_routes", "peak_hours"):
+        assert unpartitioned == 1
