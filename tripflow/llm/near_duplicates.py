@@ -1,16 +1,20 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-The five-word shingles of a text, weighted by how often they occur, arrive as
+The five-word shingles of a text, weighted by how often they occur (on a
+logarithmic scale), arrive as
 Poisson processes at the registers of a signature; each register keeps its
 first arrival, and a text is done once no later arrival can be first anywhere.
 Registers of two texts agree with the probability Jaccard similarity of their
 shingles. Texts that agree on all registers of a band meet, and the Jaccard
 similarity of their shingle sets decides whether they are linked.
 
-Groups that meet can hold any share of the corpus, so they are never paired
-off in full. Each member is compared with the two ends of its group in a random
-order. Groups whose members are not yet all connected are compared again in
-another order, until `PATIENCE` orders in a row bring no new link.
+Documents that meet in groups of up to `SMALL` are all compared with each other.
+Larger groups can hold any share of the corpus, so they are never paired off in
+full. In each round documents are put in a random order, and each is
+compared with the first and the last of all that it meets. Groups whose members
+are then not all connected go on to the next round, until `PATIENCE` rounds in
+a row have brought no new link. So every round compares each document at most
+twice, however large its groups are.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ SIMILAR = 0.8
 #: At a similarity of 0.8 all 20 bands miss a pair once in 30,000 times.
 BANDS, ROWS = 20, 4
 PATIENCE = 2
+SMALL = 16
 
 _MIX1, _MIX2, _STEP = (np.uint64(c) for c in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
 #: A random number for each byte; white space counts as nothing.
@@ -84,7 +89,9 @@ def signatures(texts: list[str], registers: int = BANDS * ROWS) -> np.ndarray:
     order = np.lexsort((item, of))
     of, item = of[order], item[order]
     new = np.concatenate([[True], (of[1:] != of[:-1]) | (item[1:] != item[:-1])])
-    rate = np.diff(np.append(np.flatnonzero(new), len(of))).astype(np.float64)
+    # Repeats count less and less, so that one phrase said over and over does not
+    # make two texts alike that the verification would tell apart.
+    rate = 1 + np.log(np.diff(np.append(np.flatnonzero(new), len(of))))
     of, item = of[new], item[new]
     first = np.full(len(texts) * registers, np.inf)
     sign = result.reshape(-1)
@@ -137,7 +144,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     that this name has itself, so that long chains halve.
     """
     links = stage(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    names = stage(links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "names")
+    names = stage(links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("component")), "names")
     while True:
         near = (
             links.join(names, links["b"] == names["node"])
@@ -159,11 +166,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """The class of every document: doc_id, class_id, links.
+    """The class of every document: doc_id, class_id.
 
     A class holds the documents connected by links of at least 0.8 similarity,
-    and is named by its smallest doc_id. `links` counts the different texts
-    found similar to the document's own. Equal texts are one class, null and
+    and is named by its smallest doc_id. Equal texts are one class, null and
     empty texts included. Rows without a doc_id are not compared and have a
     null class_id. Rows that repeat a doc_id are one document.
     """
@@ -180,8 +186,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         .select(F.explode("bands").alias("band"), F.col("first").alias("doc"))
         .distinct()
     )
-    groups = met.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    met = stage(met.join(groups, "band").select("band", "doc"), "bands")
+    sizes = met.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    met = stage(met.join(sizes, "band").select("band", "doc", "size"), "bands")
     needed = met.select(F.col("doc").alias("needed")).distinct()
     sets = stage(
         texts.join(needed, texts["doc_id"] == needed["needed"])
@@ -189,75 +195,76 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         .mapInPandas(_shingle_sets, "doc_id long, shingles array<long>"),
         "shingles",
     )
-    links = _links(met, sets)
-    # A doc_id that repeats with other texts connects the classes of both.
-    same = members.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    classes = connected_components(links.select("a", "b").union(same))
-    degree = links.select("a", "b").union(links.select("b", "a")).groupBy("a").agg(F.count("*").alias("links"))
+    parts = _connected(met, sets)
     lead = members.groupBy("doc_id").agg(F.min("first").alias("first"))
-    found = (
-        lead.join(classes, lead["doc_id"] == classes["node"], "left")
-        .join(degree, lead["first"] == degree["a"], "left")
-        .select(
-            lead["doc_id"].alias("member"),
-            F.coalesce("component", lead["doc_id"]).alias("class_id"),
-            F.coalesce("links", F.lit(0)).alias("links"),
-        )
+    # A doc_id that repeats with other texts connects the classes of both.
+    same = members.join(lead.withColumnRenamed("first", "lead"), "doc_id").where("first != lead").select(F.col("lead").alias("a"), F.col("first").alias("b"))
+    if not same.isEmpty():
+        parts = connected_components(same.union(parts.select("node", "component")))
+    found = lead.join(parts, lead["first"] == parts["node"], "left").select(
+        F.col("doc_id").alias("member"), F.coalesce("component", "first").alias("class_id")
     )
-    return docs.select("doc_id").join(found, docs["doc_id"] == found["member"], "left").select("doc_id", "class_id", "links")
-
-
-def _links(met: DataFrame, sets: DataFrame) -> DataFrame:
-    """Verified links (a, b), a < b, among the documents that meet in a band."""
-    spark = met.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    tried = links
-    idle, order = 0, 0
-    open_groups = met.withColumn("part", F.col("doc"))
-    while idle < PATIENCE:
-        order += 1
+    return docs.select("doc_id").join(found, docs["doc_id"] == found["member"], "left").select("doc_id", "class_id")
+
+
+def _connected(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, component) of the documents that meet in a band."""
+    names = met.select(F.col("doc").alias("node"), F.col("doc").alias("component")).distinct()
+    small = met.where(F.col("size") <= SMALL).select("band", "doc")
+    pairs = small.withColumnRenamed("doc", "a").join(small.withColumnRenamed("doc", "b"), "band").where("a < b")
+    links = stage(_similar(pairs.select("a", "b").distinct(), sets), "links")
+    names = stage(_renamed(names, links), "parts")
+    met = met.where(F.col("size") > SMALL).select("band", "doc")
+    groups = _unconnected(met, names)
+    idle, order = 0, np.zeros(1, np.uint64)
+    while idle < PATIENCE and not groups.isEmpty():
+        order += _STEP
         # XOR with a constant puts the ids in another order, and twice undoes it.
-        key = F.lit(int(_mix(np.array([order], np.uint64))[0] >> np.uint64(1)))
+        key = F.lit(int(_mix(order)[0] >> np.uint64(1)))
         place = F.struct(F.col("doc").bitwiseXOR(key).alias("doc"), "part")
-        ends = open_groups.groupBy("band").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-        end = F.col("end.doc").bitwiseXOR(key)
+        ends = groups.groupBy("band").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+        other = lambda end: F.when(F.col(f"{end}.part") != F.col("part"), F.col(end))
         pairs = (
-            open_groups.join(ends, "band")
+            groups.join(ends, "band")
+            .groupBy("doc", "part")
+            .agg(F.min(other("low")).alias("low"), F.max(other("high")).alias("high"))
             .select("doc", "part", F.explode(F.array("low", "high")).alias("end"))
-            .where(F.col("part") != F.col("end.part"))
-            .select(F.least("doc", end).alias("a"), F.greatest("doc", end).alias("b"))
+            .where("end is not null")
+            .select(F.col("doc").alias("a"), F.col("end.doc").bitwiseXOR(key).alias("b"), F.col("part").alias("part_a"), F.col("end.part").alias("part_b"))
             .distinct()
-            .join(tried, ["a", "b"], "left_anti")
         )
-        compared = stage(_verified(pairs, sets), "pairs")
-        tried = tried.union(compared.select("a", "b"))
-        new = compared.where("similar").select("a", "b")
-        if new.isEmpty():
+        links = stage(_similar(pairs, sets).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct(), "links")
+        if links.isEmpty():
             idle += 1
             continue
         idle = 0
-        links = links.union(new)
-        names = connected_components(links)
-        named = met.join(names, met["doc"] == names["node"], "left").select(
-            "band", "doc", F.coalesce("component", "doc").alias("part")
-        )
-        split = named.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        open_groups = stage(named.join(split, "band").select("band", "doc", "part"), "open-groups")
-    return links
+        names = stage(_renamed(names, links), "parts")
+        groups = _unconnected(met, names)
+    return names
+
 
+def _renamed(names: DataFrame, links: DataFrame) -> DataFrame:
+    """`names` after the links (a, b) between components have joined them."""
+    joined = connected_components(links).select(F.col("node").alias("old"), F.col("component").alias("new"))
+    return names.join(joined, names["component"] == joined["old"], "left").select(
+        "node", F.coalesce("new", "component").alias("component")
+    )
+
+
+def _unconnected(met: DataFrame, names: DataFrame) -> DataFrame:
+    """band, doc and part of the groups whose members are not all connected."""
+    named = met.join(names, met["doc"] == names["node"]).select("band", "doc", F.col("component").alias("part"))
+    split = named.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return stage(named.join(split.select("band"), "band"), "open-groups")
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs with `similar`: whether their shingle sets reach the threshold."""
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets reach the threshold."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
     either = F.size("left") + F.size("right") - shared
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .groupBy("a", "b")
-        .agg(F.max(shared >= SIMILAR * either).alias("similar"))
-    )
+    return pairs.join(left, "a").join(right, "b").where(shared >= SIMILAR * either).drop("left", "right")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
