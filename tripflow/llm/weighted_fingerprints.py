@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 32
+SAMPLES = 24
 #: Samples taken from one row at a time. More of them make the generated code
 #: too long for the JVM to compile.
 BLOCK = 8
@@ -59,11 +59,11 @@ def sample_terms(terms: DataFrame, keys: list[str], samples: int = SAMPLES) -> D
 def fingerprint(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
     """The keys of `texts` and `signature`, one row for each distinct key.
 
-    Rows of equal keys count as one text. A null or empty text, or one of white
-    space alone, has the single term "". Input that is already partitioned by
+    Rows of equal keys count as one text. White space at either end of a text
+    adds an empty word, and a null or empty text is one empty word. Input that is already partitioned by
     some of the keys is not shuffled again.
     """
-    words = F.explode(F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), WORD_BREAK, " ")), " "))
+    words = F.explode(F.split(F.coalesce(text, F.lit("")), WORD_BREAK))
     terms = texts.select(*keys, words.alias("word")).select(*keys, F.xxhash64("word").alias("term"))
     return sample_terms(terms.groupBy(*keys, "term").agg(F.count("*").alias("weight")), keys, samples)
 
