@@ -28,7 +28,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, table_dir: str) -> D
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    return line_templates.drop_recurring_lines(docs)
+    kept = line_templates.drop_recurring_lines(docs)
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return kept.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(length))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -40,8 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFra
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    encoded = bpe.encode_documents(docs)
-    return encoded.select("doc_id", "token_ids", *[c for c in bpe.token_digests(encoded).columns if c != "doc_id"])
+    return bpe.token_digests(bpe.encode_documents(docs), "token_ids")
 
 
 STAGES = [

@@ -189,9 +189,10 @@ def encoded_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     return token_digests(encode_documents(read_table(spark, table_dir, "documents")))
 
 
-def token_digests(encoded: DataFrame) -> DataFrame:
+def token_digests(encoded: DataFrame, *kept: str) -> DataFrame:
     return encoded.select(
         "doc_id",
+        *kept,
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
