@@ -144,7 +144,7 @@ def test_materialization_choices_agree(spark):
     rows = [_trip(i, passengers=None if i % 3 == 0 else 1 + i % 4, distance=0.5 * i) for i in range(1, 40)]
     trips = _trips(spark, rows)
     results = [
-        sorted(tuple(r) for r in C.clean_trips(trips, materialize=m).collect()) for m in ("cache", "checkpoint", "none")
+        sorted(tuple(r) for r in C.clean_trips(trips, materialize=m).collect()) for m in ("stage", "checkpoint", "none")
     ]
     assert results[0] == results[1] == results[2]
     import pytest

@@ -134,7 +134,7 @@ def test_demand_forecast_laws(spark):
     out = forecast_demand(trips).collect()
     assert out and all(r["forecast_trips"] >= 0 for r in out)
     first_test = min(r["pickup_hour"] for r in out)
-    assert first_test > start + dt.timedelta(days=20)
+    assert first_test == start + dt.timedelta(days=30) and len(out) == 24
     busy = [r for r in out if r["pickup_hour"].hour in (8, 18)]
     quiet = [r for r in out if r["pickup_hour"].hour not in (8, 18)]
     assert sum(r["forecast_trips"] for r in busy) / len(busy) > sum(r["forecast_trips"] for r in quiet) / len(quiet)

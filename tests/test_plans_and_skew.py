@@ -49,7 +49,8 @@ def test_report_plans_are_native_and_pre_aggregated(spark, data_root, module, na
 
 
 def test_cleaning_pushes_filters_to_the_scan(spark, data_root):
-    plan = _plan(trip_reports.clean_trips(spark, str(data_root / "sf0.001")))
+    trips = trip_reports.trip_records(spark, str(data_root / "sf0.001"))
+    plan = _plan(C.clean_trips(trips, materialize="none"))
     assert "PushedFilters: [IsNotNull(tpep_pickup_datetime), IsNotNull(tpep_dropoff_datetime)" in plan
 
 

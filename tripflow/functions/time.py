@@ -10,7 +10,8 @@ from tripflow.schema import RUSH_HOURS
 
 def trip_duration_minutes(pickup: Column, dropoff: Column) -> Column:
     """Elapsed minutes from pickup to dropoff, fraction kept (negative when reversed)."""
-    return F.timestamp_diff("MICROSECOND", pickup, dropoff) / F.lit(60_000_000.0)
+    # Subtracting wall-clock times leaves the session's time zone out of it.
+    return (dropoff - pickup).cast("interval second").cast("decimal(20, 6)").cast("double") / F.lit(60.0)
 
 
 def weekday(ts: Column) -> Column:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +18,9 @@ from pyspark.sql import types as T
 from tripflow import schema as S
 from tripflow.functions.missing import missing_sql, nans_to_nulls
 from tripflow.functions.sqltext import double_literal, quote
+from tripflow.functions.time import trip_duration_minutes
 from tripflow.operators.quantiles import exact_medians
+from tripflow.sources.storage import stage
 
 
 @dataclass(frozen=True)
@@ -70,9 +71,10 @@ def parse_timestamps(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """Parses text columns that hold times into wall-clock timestamps.
 
     By default the columns are the text columns whose name contains
-    `datetime`, `pickup` or `dropoff`. Only text is parsed, so numeric
-    coordinates named `pickup_*` keep their values; an unparsable value
-    becomes NULL (and the critical-value rule then drops the row).
+    `datetime`, `pickup` or `dropoff`. Those that the name doesn't call a time
+    or date, such as `pickup_zone`, stay as they are unless some value is one.
+    An unparsable value of a parsed column becomes NULL (and the critical-value
+    rule then drops the row).
     """
     if columns is None:
         columns = [
@@ -80,7 +82,15 @@ def parse_timestamps(df: DataFrame, columns: list[str] | None = None) -> DataFra
             if isinstance(f.dataType, T.StringType)
             and any(k in f.name.lower() for k in ("datetime", "pickup", "dropoff"))
         ]
-    return df.withColumns({c: F.trim(F.col(c)).try_cast("timestamp_ntz") for c in columns}) if columns else df
+        unsure = [c for c in columns if not any(k in c.lower() for k in ("time", "date"))]
+        if unsure:
+            parsed = df.agg(*[F.count(_as_time(c)).alias(str(i)) for i, c in enumerate(unsure)]).first()
+            columns = [c for c in columns if c not in unsure or parsed[str(unsure.index(c))]]
+    return df.withColumns({c: _as_time(c) for c in columns}) if columns else df
+
+
+def _as_time(column: str) -> Column:
+    return F.trim(F.col(quote(column))).try_cast("timestamp_ntz")
 
 
 def coerce_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -173,8 +183,7 @@ def filter_duration_range(df: DataFrame, hi: float = S.MAX_DURATION_MINUTES) ->
 
 def with_trip_duration(df: DataFrame, pickup=S.PICKUP, dropoff=S.DROPOFF) -> DataFrame:
     """Adds trip_duration_minutes: elapsed seconds / 60, fraction kept."""
-    minutes = f"timestampdiff(MICROSECOND, {quote(pickup)}, {quote(dropoff)}) / 60000000.0D"
-    return df.selectExpr("*", f"{minutes} AS {quote(S.DURATION)}")
+    return df.select("*", trip_duration_minutes(F.col(quote(pickup)), F.col(quote(dropoff))).alias(S.DURATION))
 
 
 @dataclass
@@ -190,14 +199,12 @@ class CleaningStages:
 def materialized(df: DataFrame, how: str) -> DataFrame:
     """Keeps a table that several passes read.
 
-    "cache" persists it in memory and on local disk (lost blocks are
-    recomputed from lineage; Spark's cache manager shares it between runs over
-    the same plan); "checkpoint" writes it to the reliable checkpoint folder
-    of the session and cuts the lineage, so a lost executor costs a re-read
-    instead of a recomputation; "none" leaves the plan as it is.
+    "stage" writes it as Parquet under the shared folder, so that later passes
+    read only their columns; "checkpoint" writes whole rows to the session's
+    checkpoint folder; "none" leaves the plan as it is.
     """
-    if how == "cache":
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if how == "stage":
+        return stage(df, "cleaning")
     if how == "checkpoint":
         return df.checkpoint(eager=True)
     if how == "none":
@@ -208,7 +215,7 @@ def materialized(df: DataFrame, how: str) -> DataFrame:
 def clean_trip_stages(
     trips: DataFrame,
     rules: TripCleaningRules = DEFAULT_RULES,
-    materialize: str = "cache",
+    materialize: str = "stage",
 ) -> CleaningStages:
     """Runs the trip cleaning and keeps its intermediate tables.
 
@@ -229,7 +236,7 @@ def clean_trip_stages(
 
 
 def clean_trips(
-    trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES, materialize: str = "cache"
+    trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES, materialize: str = "stage"
 ) -> DataFrame:
     """Raw trip records to the cleaned trip table: all input columns, the ten
     imputed ones as double, then `trip_duration_minutes`."""

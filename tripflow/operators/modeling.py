@@ -41,14 +41,20 @@ def least_squares_is_unique(df: DataFrame, features: list[str]) -> bool:
     p + 1 rows and a full-rank feature covariance (one aggregate of
     covariances, checked on the driver as a p x p matrix)."""
     p = len(features)
+    x = [F.col(c).cast("double") for c in features]
     aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.covar_pop(F.col(features[i]).cast("double"), F.col(features[j]).cast("double")).alias(f"c{i}_{j}"))
+    aggs += [_comoment(x, i, j).alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)]
     row = df.agg(*aggs).first()
     return _unique_from_cov(row["n"], [[row[f"c{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)])
 
 
+def _comoment(x: list[Column], i: int, j: int) -> Column:
+    """Covariance of two features; the variance of a constant is exactly 0,
+    where merged partial sums can leave a trace of it."""
+    value = F.covar_pop(x[i], x[j])
+    return F.when(F.min(x[i]) < F.max(x[i]), value).otherwise(0.0) if i == j else value
+
+
 def _unique_from_cov(n: int | None, cov: list[list[float | None]]) -> bool:
     p = len(cov)
     if not n or n < p + 1:
@@ -103,7 +109,7 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str = "predict
         F.avg(err * err).alias("_mse"),
         F.avg(F.abs(err)).alias("mae"),
         F.sum(err * err).alias("_sse"),
-        (F.var_pop(label) * F.count(F.lit(1))).alias("_sst"),
+        F.when(F.min(label) < F.max(label), F.var_pop(label) * F.count(F.lit(1))).alias("_sst"),
     )
     return agg.select(
         "rows",
@@ -178,7 +184,7 @@ def _group_solver(p: int):
         import numpy as np
         import pandas as pd
 
-        names = ["group_key", "trips", "unique", "intercept"] + [f"coef_{i}" for i in range(16)]
+        names = ["group_key", "trips", "unique", "intercept"] + [f"coef_{i}" for i in range(p)] + ["rmse"]
         for pdf in batches:
             out = []
             for rd in pdf.to_dict("records"):
@@ -200,18 +206,14 @@ def _group_solver(p: int):
                     means = np.array([rd[f"m{i}"] for i in range(p)], dtype=float)
                     row.update(unique=True, intercept=float(rd["my"] - means @ beta))
                     row.update({f"coef_{i}": float(beta[i]) for i in range(p)})
+                    # What the fit leaves of the label's variance.
+                    row["rmse"] = float(np.sqrt(max(0.0, rd["vy"] - 2 * b @ beta + beta @ cov @ beta)))
                 out.append(row)
             yield pd.DataFrame(out, columns=names)
 
     return solve
 
 
-_COEF_SCHEMA = (
-    "group_key string, trips bigint, unique boolean, intercept double, "
-    + ", ".join(f"coef_{i} double" for i in range(16))
-)
-
-
 def grouped_least_squares(
     df: DataFrame,
     group: str,
@@ -225,20 +227,19 @@ def grouped_least_squares(
     third of the rows is summed inside each task first); each group's small
     p x p system is then solved with NumPy inside `mapInPandas`. A group with
     fewer than p + 1 rows or dependent features gets NULL coefficients.
-    Returns group_key, trips, unique, intercept and coef_0..coef_{p-1}.
+    Returns group_key, trips, unique, intercept, coef_0..coef_{p-1} and the
+    in-sample rmse.
     """
     p = len(features)
-    if p > 16:
-        raise ValueError("at most 16 features")
     x = [F.col(c).cast("double") for c in features]
     y = F.col(label).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("my")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"), F.var_pop(y).alias("vy")]
     aggs += [F.avg(x[i]).alias(f"m{i}") for i in range(p)]
-    aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)]
+    aggs += [_comoment(x, i, j).alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)]
     aggs += [F.covar_pop(x[i], y).alias(f"cy{i}") for i in range(p)]
     stats = df.groupBy(F.col(group).cast("string").alias("group_key")).agg(*aggs)
 
-    solve = _group_solver(p)
-    return stats.mapInPandas(solve, _COEF_SCHEMA).select(
-        "group_key", "trips", "unique", "intercept", *[f"coef_{i}" for i in range(p)]
+    coefficients = "".join(f", coef_{i} double" for i in range(p))
+    return stats.mapInPandas(
+        _group_solver(p), f"group_key string, trips bigint, unique boolean, intercept double{coefficients}, rmse double"
     )

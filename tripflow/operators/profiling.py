@@ -66,7 +66,7 @@ def _missing_sql(df: DataFrame, name: str) -> str:
 
 def _pct_sql(part: str, whole: str) -> str:
     """part / whole * 100, rounded half to even to 2 places; NULL for whole 0."""
-    return f"bround(try_divide({part} * 100.0, {whole}), 2)"
+    return f"bround(try_divide({part} * 100.0D, {whole}), 2)"
 
 
 def _melt(df: DataFrame, values: dict[str, str], keep: list[str] = (), chunk: int = 16) -> DataFrame:
@@ -257,7 +257,13 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     vals = {c: _dbl_sql(c) for c in columns}
     counts = df.selectExpr("count(1) AS _n", *[f"count({vals[c]}) AS c{i}" for i, c in enumerate(columns)]).first()
     complete = {c: counts[f"c{i}"] == counts["_n"] for i, c in enumerate(columns)}
-    aggs = [f"covar_pop({vals[c]}, {vals[c]}) AS v{i}" for i, c in enumerate(columns)]
+
+    def variance(value: str) -> str:
+        """The variance, exactly 0 for a constant: merging partial sums can
+        leave a trace of variance where there is none."""
+        return f"CASE WHEN min({value}) < max({value}) THEN covar_pop({value}, {value}) ELSE 0.0D END"
+
+    aggs = [f"{variance(vals[c])} AS v{i}" for i, c in enumerate(columns)]
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             if j <= i:
@@ -265,8 +271,8 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
             aggs.append(f"covar_pop({vals[a]}, {vals[b]}) AS c{i}_{j}")
             if not (complete[a] and complete[b]):
                 # variances over the rows where both values are present
-                aggs.append(f"covar_pop({vals[a]}, CASE WHEN {vals[b]} IS NOT NULL THEN {vals[a]} END) AS va{i}_{j}")
-                aggs.append(f"covar_pop({vals[b]}, CASE WHEN {vals[a]} IS NOT NULL THEN {vals[b]} END) AS vb{i}_{j}")
+                aggs.append(variance(f"CASE WHEN {vals[b]} IS NOT NULL THEN {vals[a]} END") + f" AS va{i}_{j}")
+                aggs.append(variance(f"CASE WHEN {vals[a]} IS NOT NULL THEN {vals[b]} END") + f" AS vb{i}_{j}")
 
     def corr(i: int, j: int) -> str:
         if i == j:

@@ -1,72 +1,93 @@
-"""Trip demand forecasting per pickup grid cell and hour.
-
-The demand series is the hourly trip count per 0.01-degree pickup cell.
-Each (cell, hour) row gets lag features from range windows over the cell's
-own hours: the counts one hour, one day and one week earlier (0 when that
-hour had no trips) and the mean of the previous 24 hours. A window partition
-holds one cell's hours, not its trips, so even a taxi stand with a third of
-all pickups stays at one row per hour. A linear model is trained on the
-hours before a time cutoff (the 80th percentile of the hours) and forecasts
-the hours after it.
+"""Trip demand forecasts per pickup grid cell and hour.
+
+The series of a cell is its trip count in every hour since its first trip, with
+0 where there was none. A linear model over all cells is trained on what is
+known a day ahead: the counts one day and one week earlier, the mean of the last
+full day then known, and the calendar. So the same model forecasts every one of
+the 24 hours that follow the data.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators import analytics as A
 from tripflow.operators import modeling as M
 from tripflow.plans.trip_reports import cleaned_trips
+from tripflow.sources.storage import stage
+
+HORIZON_HOURS = 24
+FORECAST_FEATURES = ["lag_24h", "lag_168h", "mean_day_before", "hour_of_day", "day_of_week", "is_weekend"]
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def _hour_number(column: str):
+    """Hours since 1970 of a wall-clock time, whatever the session's time zone."""
+    return F.expr(f"CAST(CAST({column} - {EPOCH} AS INTERVAL HOUR) AS BIGINT)")
 
-FORECAST_FEATURES = [
-    "lag_1h", "lag_24h", "lag_168h", "mean_prev_24h", "hour_of_day", "day_of_week", "is_weekend",
-]
-
-
-def demand_features(demand: DataFrame) -> DataFrame:
-    """Lag and calendar features of each (cell, pickup_hour) count."""
-    t = F.unix_micros(F.col("pickup_hour").cast("timestamp")) / F.lit(3_600_000_000)
-    base = demand.withColumn("_h", t.cast("bigint"))
-    cell = Window.partitionBy("cell_lat", "cell_lon").orderBy("_h")
-
-    def lag(hours: int):
-        return F.coalesce(F.sum("trips").over(cell.rangeBetween(-hours, -hours)), F.lit(0)).cast("double")
-
-    return base.select(
-        "cell_lat", "cell_lon", "pickup_hour", "trips", "_h",
-        lag(1).alias("lag_1h"),
-        lag(24).alias("lag_24h"),
-        lag(168).alias("lag_168h"),
-        (F.coalesce(F.sum("trips").over(cell.rangeBetween(-24, -1)), F.lit(0)) / F.lit(24.0)).alias("mean_prev_24h"),
-        F.hour("pickup_hour").cast("double").alias("hour_of_day"),
-        F.weekday("pickup_hour").cast("double").alias("day_of_week"),
-        (F.weekday("pickup_hour") >= 5).cast("double").alias("is_weekend"),
+
+def hourly_series(demand: DataFrame, last_hour: int, history_days: int) -> DataFrame:
+    """Every hour of each cell in use, up to the horizon after `last_hour`.
+
+    Returns cell_lat, cell_lon, hour (number since 1970) and trips, which is 0
+    for hours without trips and null after `last_hour`.
+    """
+    known = demand.withColumn("hour", _hour_number("pickup_hour")).where(
+        F.col("hour").between(last_hour - 24 * history_days + 1, last_hour)
     )
+    cells = known.groupBy("cell_lat", "cell_lon").agg(F.min("hour").alias("first"))
+    grid = cells.select("cell_lat", "cell_lon", F.explode(F.sequence("first", F.lit(last_hour + HORIZON_HOURS))).alias("hour"))
+    return grid.join(known.select("cell_lat", "cell_lon", "hour", "trips"), ["cell_lat", "cell_lon", "hour"], "left").withColumn(
+        "trips", F.when(F.col("hour") <= last_hour, F.coalesce("trips", F.lit(0)))
+    )
+
+
+def demand_features(series: DataFrame) -> DataFrame:
+    """The series with what is known of each hour a day ahead."""
+    cell = Window.partitionBy("cell_lat", "cell_lon").orderBy("hour")
+    over = lambda start, end: F.coalesce(F.sum("trips").over(cell.rangeBetween(start, end)), F.lit(0)).cast("double")
+    pickup_hour = F.expr(f"{EPOCH} + make_dt_interval(0, CAST(hour AS INT), 0, 0)")
+    return series.select(
+        "*",
+        pickup_hour.alias("pickup_hour"),
+        over(-24, -24).alias("lag_24h"),
+        over(-168, -168).alias("lag_168h"),
+        (over(-47, -24) / 24).alias("mean_day_before"),
+        (F.col("hour") % 24).cast("double").alias("hour_of_day"),
+        F.weekday(pickup_hour).cast("double").alias("day_of_week"),
+        (F.weekday(pickup_hour) >= 5).cast("double").alias("is_weekend"),
+    )
+
+
+def _last_hour(demand: DataFrame) -> int | None:
+    """The last hour with trips on a day with at least a hundredth of the trips
+    of the busiest day. Single trips dated years ahead are clock errors."""
+    hours = demand.groupBy(_hour_number("pickup_hour").alias("hour")).agg(F.sum("trips").alias("trips"))
+    days = hours.groupBy(F.floor(F.col("hour") / 24).alias("day")).agg(F.sum("trips").alias("trips"), F.max("hour").alias("last"))
+    busiest = days.agg(F.max("trips")).first()[0]
+    return busiest and days.where(F.col("trips") >= busiest / 100).agg(F.max("last")).first()[0]
 
 
-def forecast_demand(trips: DataFrame, cutoff_quantile: float = 0.8) -> DataFrame:
-    """Forecast hourly trips per cell for the hours after a time cutoff.
+def forecast_demand(trips: DataFrame, history_days: int = 56) -> DataFrame:
+    """Forecasts the trips of each cell in the 24 hours after the last trips.
 
-    Returns cell_lat, cell_lon, pickup_hour, trips (actual) and
-    forecast_trips (never below 0) for every (cell, hour) after the cutoff
-    that had trips.
+    A cell is in use when it had trips within `history_days`; those days also
+    train the model. Returns cell_lat, cell_lon, pickup_hour and forecast_trips
+    (never below 0), one row for each cell and hour.
     """
-    feats = demand_features(A.hourly_cell_demand(trips)).persist(StorageLevel.MEMORY_AND_DISK)
-    cutoff = feats.agg(F.percentile_approx("_h", cutoff_quantile, 10_000).alias("c")).first()["c"]
-    if cutoff is None:
-        return feats.select("cell_lat", "cell_lon", "pickup_hour", "trips", F.lit(None).cast("double").alias("forecast_trips"))
-    train = feats.filter(F.col("_h") <= cutoff)
-    test = feats.filter(F.col("_h") > cutoff)
-    model = M.fit_linear(train, FORECAST_FEATURES, "trips")
-    scored = model.transform(M.assemble_features(test, FORECAST_FEATURES))
+    demand = stage(A.hourly_cell_demand(trips), "demand")
+    last = _last_hour(demand)
+    if last is None:
+        return demand.select("cell_lat", "cell_lon", "pickup_hour", F.lit(None).cast("double").alias("forecast_trips")).limit(0)
+    features = stage(demand_features(hourly_series(demand, last, history_days)), "demand-features")
+    model = M.fit_linear(features.where(F.col("hour") <= last), FORECAST_FEATURES, "trips")
+    scored = model.transform(M.assemble_features(features.where(F.col("hour") > last), FORECAST_FEATURES))
     return scored.select(
-        "cell_lat", "cell_lon", "pickup_hour", "trips",
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_trips"),
+        "cell_lat", "cell_lon", "pickup_hour", F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_trips")
     )
 
 
 def demand_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Hourly trip forecasts per pickup cell for the latest fifth of the hours."""
+    """Trips expected per pickup cell in each of the 24 hours after the data."""
     return forecast_demand(cleaned_trips(spark, table_dir))

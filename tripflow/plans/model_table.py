@@ -15,6 +15,8 @@ from tripflow.operators import analytics as A
 from tripflow.operators import cleaning as C
 from tripflow.operators import profiling as P
 from tripflow.sources.readers import read_table
+from tripflow.sources.storage import new_run_dir
+from tripflow.sources.writers import write_reports
 
 log = logging.getLogger("tripflow")
 
@@ -186,7 +188,10 @@ def quick_summary_job(rows: DataFrame, min_rows: int = S.MIN_SUMMARY_ROWS) -> Qu
 
 def quick_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Light summary of the raw model table: rows, mean fare and distance, volume flag."""
-    return quick_summary_job(model_rows(spark, table_dir)).summary
+    run = quick_summary_job(model_rows(spark, table_dir))
+    schema = spark.createDataFrame(run.schema, "column_name string, type string")
+    write_reports({"schema": schema, "hourly_fares": run.hourly}, new_run_dir(spark, "quick_summary") + "/reports")
+    return run.summary
 
 
 QUICK_SUMMARY_SQL = """

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark import StorageLevel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,12 @@ from tripflow.operators import modeling as M
 from tripflow.operators import profiling as P
 from tripflow.plans.model_table import CLEAN_MODEL_ROWS_CTE, cleaned_model_rows, model_rows
 from tripflow.plans.trip_reports import cleaned_trips
-from tripflow.sources.storage import new_run_dir
-from tripflow.sources.writers import write_parquet, write_single_csv
+from tripflow.sources.storage import new_run_dir, stage
+from tripflow.sources.writers import write_parquet, write_reports, write_single_csv
 
 log = logging.getLogger("tripflow")
 FEATURES = list(S.MODEL_FEATURES)
 LABEL = S.MODEL_LABEL
-# Coefficient tables up to this many groups are broadcast to the scoring join.
-MAX_BROADCAST_GROUPS = 100_000
 
 
 def split_model_rows(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -109,13 +108,13 @@ def train_forest_job(
 ) -> ForestRun:
     """Audit, clean, split 80/20 at random, fit a forest pipeline, score and explain.
 
-    The cleaned table is persisted so that the split, the fit and the scoring
+    The cleaned table is written once so that the split, the fit and the scoring
     all see the same rows.
     """
     spark = rows.sparkSession
     audit = P.null_nan_counts(rows)
     clean = C.clean_model_rows(rows).withColumns({c: F.col(c).cast("double") for c in FEATURES})
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    clean = stage(clean, "train_forest")
     before, after = rows.count(), clean.count()
     log.info("rows before cleaning: %d, after: %d", before, after)
     train, test = M.random_split(clean, (0.8, 0.2), seed)
@@ -148,32 +147,25 @@ def _empty_metrics(spark: SparkSession, train_rows: int, test_rows: int, names:
 
 def train_forest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Full forest run (20 trees, depth 10): split sizes and test RMSE, MAE, R^2."""
-    return train_forest_job(model_rows(spark, table_dir)).metrics
+    run = train_forest_job(model_rows(spark, table_dir))
+    _write_forest_reports(run, "train_forest")
+    return run.metrics
 
 
-def _suffix_prefilter(first: int, last: int, limit: int = 1000):
-    """A name-ending test that every chunk numbered first..last passes, as an
-    OR of `endswith` tests the Parquet reader can use to skip data; None for
-    very wide ranges. It is a superset (names ending in 0100.csv or 1100.csv
-    pass too); the exact number test follows it."""
-    if last - first + 1 > limit:
-        return None
-    test = None
-    for n in range(first, last + 1):
-        t = F.col("chunk_file").endswith(f"{n}.csv")
-        test = t if test is None else (test | t)
-    return test
+def _write_forest_reports(run: ForestRun, job: str) -> None:
+    reports = {"missing_values": run.audit, "test_errors": run.sample_errors, "importances": run.importances}
+    write_reports(reports, new_run_dir(run.metrics.sparkSession, job) + "/reports")
 
 
 def select_chunks(rows: DataFrame, first: int = 100, last: int = 119, fallback: int = 0) -> DataFrame:
     """Rows of chunk files numbered first..last, else of the fallback chunk.
 
-    The chunk number is the digits after the last underscore; a coarser
-    name-ending test runs first so the scan can skip other chunks."""
+    The chunk number is the digits after the last underscore. Names are first
+    told by the number's last two digits, which the scan can use to skip data."""
+    endings = sorted({str(n)[-2:] + ".csv" for n in range(first, min(last, first + 109) + 1)})
+    possible = reduce(or_, [F.col("chunk_file").endswith(e) for e in endings])
     number = F.regexp_extract(F.col("chunk_file"), r"_(\d+)\.csv$", 1).try_cast("int")
-    pre = _suffix_prefilter(first, last)
-    chosen = rows.filter(pre) if pre is not None else rows
-    chosen = chosen.filter(number.between(first, last))
+    chosen = rows.filter(possible & number.between(first, last))
     if chosen.isEmpty():
         chosen = rows.filter(number == fallback)
     return chosen
@@ -181,8 +173,9 @@ def select_chunks(rows: DataFrame, first: int = 100, last: int = 119, fallback:
 
 def train_forest_small(spark: SparkSession, table_dir: str) -> DataFrame:
     """Reduced forest (10 trees, depth 5) on model chunks 100 to 119, chunk 0 as fallback."""
-    selected = select_chunks(model_rows(spark, table_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    selected = stage(select_chunks(model_rows(spark, table_dir)), "train_forest_small")
     run = train_forest_job(selected, trees=10, depth=5, importances_descending=False)
+    _write_forest_reports(run, "train_forest_small")
     return run.metrics.select(F.lit(run.rows_before).cast("bigint").alias("input_rows"), "*")
 
 
@@ -197,9 +190,9 @@ def train_linear_job(rows: DataFrame, model_path: str, seed: int = S.SEED) -> Li
     """Fit, evaluate and save a linear fare model without the positive-fare rule.
 
     Rows missing a feature or the label cannot be fitted and are left out.
-    The saved model is reloaded and must score the test rows identically.
+    The saved model is reloaded and must have the same coefficients.
     """
-    used = C.drop_missing_critical(nans_to_nulls(rows), FEATURES + [LABEL]).persist(StorageLevel.MEMORY_AND_DISK)
+    used = stage(C.drop_missing_critical(nans_to_nulls(rows), FEATURES + [LABEL]), "train_linear")
     n = used.count()
     train, test = M.random_split(used, (0.8, 0.2), seed)
     if train.isEmpty():
@@ -208,13 +201,9 @@ def train_linear_job(rows: DataFrame, model_path: str, seed: int = S.SEED) -> Li
     model = M.fit_linear(train, FEATURES, LABEL)
     M.save_model(model, model_path)
     scored = model.transform(M.assemble_features(test, FEATURES))
-    reloaded = LinearRegressionModel.load(model_path).transform(M.assemble_features(test, FEATURES))
-    diff = (
-        scored.select(F.sum("prediction").alias("a")).first()["a"],
-        reloaded.select(F.sum("prediction").alias("a")).first()["a"],
-    )
-    if diff[0] != diff[1]:
-        raise RuntimeError("reloaded model scores differ from the fitted model")
+    reloaded = LinearRegressionModel.load(model_path)
+    if reloaded.coefficients != model.coefficients or reloaded.intercept != model.intercept:
+        raise RuntimeError("the reloaded model differs from the fitted one")
     metrics = M.regression_metrics(scored, LABEL)
     out = metrics.select(
         F.lit(n).cast("bigint").alias("used_rows"),
@@ -244,7 +233,7 @@ def aggregate_and_fit_job(rows: DataFrame, out_dir: str, seed: int = S.SEED) ->
     80/20 split and its test RMSE. A failed write fails the job."""
     total = rows.count()
     describe = P.describe_basic(rows, list(S.MODEL_EXPORT_COLUMNS))
-    clean = C.clean_model_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = stage(C.clean_model_rows(rows), "aggregate_and_fit")
     clean_rows = clean.count()
     outputs = {
         "hourly_stats": write_single_csv(A.hourly_stats(clean), f"{out_dir}/hourly_stats"),
@@ -272,7 +261,10 @@ def aggregate_and_fit_job(rows: DataFrame, out_dir: str, seed: int = S.SEED) ->
 
 def aggregate_and_fit(spark: SparkSession, table_dir: str) -> DataFrame:
     """Model-table job: volume, cleaning, three written reports, linear fit and test RMSE."""
-    return aggregate_and_fit_job(model_rows(spark, table_dir), new_run_dir(spark, "aggregate_and_fit")).result
+    folder = new_run_dir(spark, "aggregate_and_fit")
+    run = aggregate_and_fit_job(model_rows(spark, table_dir), folder)
+    write_reports({"column_description": run.describe}, folder)
+    return run.result
 
 
 def _trips_with_time(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -282,7 +274,7 @@ def _trips_with_time(spark: SparkSession, table_dir: str) -> DataFrame:
 def duration_model(spark: SparkSession, table_dir: str) -> DataFrame:
     """Linear trip-duration model on the six model features, hashed split by trip_id."""
     rows = M.with_hashed_split(_trips_with_time(spark, table_dir), S.TRIP_ID)
-    rows = rows.select(*FEATURES, S.DURATION, "split").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stage(rows.select(*FEATURES, S.DURATION, "split"), "duration_model")
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     train_rows = train.count()
@@ -307,32 +299,12 @@ def quarterly_fare_refit_job(trips: DataFrame, model_root: str) -> DataFrame:
     fits = M.grouped_least_squares(trips, "year_quarter", FEATURES, LABEL)
     coef_cols = {f"coef_{i}": f"coef_{c}" for i, c in enumerate(FEATURES)}
     fits = fits.withColumnsRenamed(coef_cols).withColumnRenamed("group_key", "year_quarter")
-    fits = fits.persist(StorageLevel.MEMORY_AND_DISK)
+    fits = stage(fits, "quarterly_fare_refit")
     write_parquet(
         fits.select("year_quarter", "intercept", *coef_cols.values()),
         model_root, partition_by=["year_quarter"], replace_partitions_only=True,
     )
-    pred = F.col("intercept")
-    for c in FEATURES:
-        pred = pred + F.col(f"coef_{c}") * F.col(c).cast("double")
-    coefficients = fits.select("year_quarter", "intercept", *coef_cols.values())
-    # one row per quarter: broadcast only while that stays small
-    if fits.count() <= MAX_BROADCAST_GROUPS:
-        coefficients = F.broadcast(coefficients)
-    resid = (
-        trips.join(coefficients, "year_quarter")
-        .select("year_quarter", (pred - F.col(LABEL)).alias("r"))
-        .groupBy("year_quarter")
-        .agg(F.sqrt(F.avg(F.col("r") * F.col("r"))).alias("rmse"))
-    )
-    return (
-        fits.join(resid, "year_quarter", "left")
-        .select(
-            "year_quarter", "trips", "intercept", *coef_cols.values(),
-            F.when(F.col("unique"), F.col("rmse")).alias("rmse"),
-        )
-        .orderBy("year_quarter")
-    )
+    return fits.select("year_quarter", "trips", "intercept", *coef_cols.values(), "rmse").orderBy("year_quarter")
 
 
 def quarterly_fare_refit(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ import datetime as _dt
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,7 @@ from tripflow.operators import profiling as P
 from tripflow.plans.trip_reports import cleaned_trips, trip_records
 from tripflow.sources.readers import read_table, type_trip_csv_rows
 from tripflow.sources.storage import new_run_dir
-from tripflow.sources.writers import file_manifest, write_csv, write_csv_chunks, write_parquet
+from tripflow.sources.writers import file_manifest, write_csv, write_csv_chunks, write_parquet, write_reports
 
 log = logging.getLogger("tripflow")
 
@@ -159,11 +158,9 @@ def publish_trip_bundle_job(raw: DataFrame, root: str, run_date: _dt.date, run_t
         )
     }
     rows: dict[str, int] = {}
-    # a long multi-pass job: the cleaning input is checkpointed to reliable
-    # storage so that a lost executor never forces the deduplication again
-    processed_plan = FT.processed_trips(C.clean_trips(raw, materialize="checkpoint"))
+    processed_plan = FT.processed_trips(C.clean_trips(raw))
     rows["processed"] = _observed_write(processed_plan, lambda d: write_parquet(d, paths["processed"]), "processed")
-    processed = spark.read.parquet(paths["processed"]).persist(StorageLevel.MEMORY_AND_DISK)
+    processed = spark.read.parquet(paths["processed"])
 
     rows["numeric_features"] = _observed_write(
         P.select_numeric(processed), lambda d: write_csv(d, paths["numeric_features"]), "numeric_features"
@@ -187,7 +184,6 @@ def publish_trip_bundle_job(raw: DataFrame, root: str, run_date: _dt.date, run_t
     rows["model_chunks"] = _observed_write(
         model_export(processed), lambda d: write_csv_chunks(d, paths["model_chunks"]), "model_chunks"
     )
-    processed.unpersist()
     listing = spark.createDataFrame(
         [(name, f"{rel}/{name}", rows[name]) for name in paths], "dataset string, path string, rows bigint"
     )
@@ -198,7 +194,9 @@ def publish_trip_bundle(spark: SparkSession, table_dir: str) -> DataFrame:
     """Processed trips and their reports published under a dated prefix; one row per dataset."""
     root = new_run_dir(spark, "bundle")
     today = _dt.datetime.now(_dt.timezone.utc).date()
-    return publish_trip_bundle_job(trip_records(spark, table_dir), root, today).listing
+    bundle = publish_trip_bundle_job(trip_records(spark, table_dir), root, today)
+    write_reports({"manifest": bundle.manifest}, root)
+    return bundle.listing
 
 
 @dataclass

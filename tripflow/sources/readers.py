@@ -107,6 +107,10 @@ class TypedCsv:
     quarantine: DataFrame  # source_file, line_number, raw_line, failed_field
 
 
+#: CSV writing strips white space around fields unless told otherwise.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def type_trip_csv_rows(rows: DataFrame) -> TypedCsv:
     """Types raw CSV trip lines strictly.
 
@@ -128,7 +132,7 @@ def type_trip_csv_rows(rows: DataFrame) -> TypedCsv:
     stripped = rows.select(
         "source_file",
         F.col("line_number").cast("int").alias("line_number"),
-        F.to_csv(F.struct(*[F.col(f) for f in S.CSV_TRIP_FIELDS])).alias("raw_line"),
+        F.to_csv(F.struct(*[F.col(f) for f in S.CSV_TRIP_FIELDS]), KEEP_SPACES).alias("raw_line"),
         *[_strip(F.col(f)).alias(text[f]) for f in S.CSV_TRIP_FIELDS],
     )
     typed = stripped.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,3 +30,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of a job under the shared root."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_root(spark)}/tripflow/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Writes rows that several passes read, and reads them back.
+
+    Later passes take only the columns they need from the files, and depend
+    neither on executors that may be gone by then nor on anything the session
+    keeps: new input files are seen by the next run.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,9 +6,12 @@ write fails the job instead of reporting success.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger("tripflow")
 NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
@@ -80,3 +83,10 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
         F.col("path").alias("full_path"),
         (F.col("length") / F.lit(1_048_576.0)).alias("size_mb"),
     )
+
+
+def write_reports(reports: dict[str, DataFrame], folder: str) -> None:
+    """Writes small reports beside a job's output, one CSV file with a header
+    each, and logs where they are."""
+    for name, report in reports.items():
+        log.info("%s: %s", name, write_single_csv(report, f"{folder}/{name}"))

@@ -160,14 +160,18 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+#: Bounds a micro-batch when a job starts with a backlog of files.
+FILES_PER_BATCH = 1000
+
+
 def _stream_table(spark: SparkSession, table_dir: str, name: str = "trip_records.parquet") -> DataFrame:
     """The table as a file stream: a table written as a folder of part files
     streams from that folder; a single file streams from its parent folder,
     filtered to its name."""
     path = f"{table_dir.rstrip('/')}/{name}"
     if _is_folder(spark, path):
-        return read_trip_stream(spark, path)
-    return read_trip_stream(spark, table_dir, name)
+        return read_trip_stream(spark, path, max_files_per_trigger=FILES_PER_BATCH)
+    return read_trip_stream(spark, table_dir, name, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _run_to_end(spark: SparkSession, job: str, table_dir: str, start, schema) -> DataFrame:
