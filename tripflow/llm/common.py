@@ -5,24 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.sources.storage import new_run_dir
+from tripflow.sources.storage import stage
+
+__all__ = ["free_name", "read_table", "stage", "text_of", "uniform_draw"]
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/{name}.parquet")
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Writes rows to the shared folder and reads them back.
-
-    Later passes read the files, so they neither repeat the work nor depend on
-    executors that may be gone by then.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, wanted: str) -> str:
     """`wanted`, with underscores added until no column of `df` has that name."""
     taken = {c.lower() for c in df.columns}
