@@ -85,10 +85,10 @@ def _digests(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndar
     return _mix((running[start + length] - running[start]) * power[len(flat) - start]) ^ length.astype(np.uint64)
 
 
-def equal_suffixes(flat: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def equal_suffixes(word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the suffixes at `at` equal another one in their first `LENGTH`
-    bytes: (index into `at`, number of the group), by group."""
-    word = _words(flat)
+    bytes: (index into `at`, number of the group), by group. `word` has the next
+    eight bytes at each place."""
     index, group = np.arange(len(at)), np.zeros(len(at), np.int64)
     for depth in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
         key = word[at[index] + depth]
@@ -120,9 +120,11 @@ def _pack(values: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(values).tobytes())
 
 
-def _unpack(blobs, dtype) -> np.ndarray:
+def _unpack(blobs: pd.Series, dtype, rows: int = 1) -> np.ndarray:
+    """The arrays of all blobs side by side; each blob has `rows` rows."""
     read = zstandard.ZstdDecompressor().decompress
-    return np.concatenate([np.frombuffer(read(b), dtype) for b in blobs] or [np.empty(0, dtype)])
+    parts = [np.frombuffer(read(b), dtype).reshape(rows, -1) for b in blobs if b]
+    return np.concatenate(parts or [np.empty((rows, 0), dtype)], axis=1)
 
 
 def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
@@ -157,7 +159,8 @@ def _send(splitters: np.ndarray, parts: int):
             source = ids[of][order[first]][np.cumsum(first) - 1]
             later = order[ids[of][order] > source]
             found = _runs(rows[of[later]], (start - begins[of])[later], (start - begins[of] + length)[later])
-            sent = order[first]
+            # In the order of the text, so that ids and places compress well.
+            sent = np.sort(order[first])
             bucket = np.searchsorted(splitters, token[sent], side="right") * parts + (_mix(token[sent]) % np.uint64(parts)).astype(np.int64)
             by_bucket = np.argsort(bucket, kind="stable")
             sent, bucket = sent[by_bucket], bucket[by_bucket]
@@ -166,28 +169,62 @@ def _send(splitters: np.ndarray, parts: int):
                 some = sent[part]
                 text = b"".join(flat[a : a + n].tobytes() for a, n in zip(start[some], length[some]))
                 facts = np.stack([rows[of[some]], ids[of[some]], start[some] - begins[of[some]], length[some]])
-                result.append((bucket[part[0]], zstandard.ZstdCompressor(level=3).compress(text), _pack(facts.T), b""))
+                result.append((bucket[part[0]], zstandard.ZstdCompressor(level=6).compress(text), _pack(facts), b""))
             if len(found):
-                result.append((result[0][0], b"", b"", _pack(found.to_numpy(np.int64))))
+                result.append((result[0][0], b"", b"", _pack(found.to_numpy(np.int64).T)))
             yield pd.DataFrame(result, columns=["bucket", "text", "facts", "found"])
 
     return send
 
 
+def _may_repeat(word: np.ndarray, begin: np.ndarray, length: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which stretches can have a string in common with another document's.
+
+    Such a string holds the token with half of what is left of `LENGTH` before
+    or behind it, so one of these two longer pieces is in the other document.
+    """
+    span, half = LENGTH - TOKEN + 1, (LENGTH - TOKEN) // 2
+    hashed = _mix(word)
+    of = np.repeat(np.arange(len(begin)), span)
+    at = (begin[:, None] + np.arange(span)).ravel()
+    least = hashed[at].reshape(-1, span).min(axis=1, initial=np.iinfo(np.uint64).max)
+    # A token can occur more than once, and each place counts.
+    here = hashed[at] == least[of]
+    of, at = of[here], at[here]
+    shared = np.zeros(len(begin), bool)
+    before = at - half >= begin[of]
+    behind = at + TOKEN + half <= (begin + length)[of]
+    for fits, first in ((before, -half), (behind, 0)):
+        piece, place = of[fits], at[fits] + first
+        key = np.zeros(len(piece), np.uint64)
+        for step in [*range(0, half, 8), half]:
+            key = _mix(key + _ODD) ^ word[place + step]
+        _, same = np.unique(_mix(key), return_inverse=True)
+        low, high = np.full(len(piece), _LAST), np.full(len(piece), -_LAST)
+        np.minimum.at(low, same, doc[piece])
+        np.maximum.at(high, same, doc[piece])
+        shared[piece[low[same] < high[same]]] = True
+    return shared
+
+
 def _compare(group: pd.DataFrame) -> pd.DataFrame:
     """The spans to remove, from all stretches of a bucket."""
-    settled = _unpack([b for b in group["found"] if b], np.int64).reshape(-1, 3)
-    flat = _unpack([b for b in group["text"] if b], np.uint8)
-    row, doc, start, length = _unpack([b for b in group["facts"] if b], np.int64).reshape(-1, 4).T
+    settled = _unpack(group["found"], np.int64, 3).T
+    flat = _unpack(group["text"], np.uint8)[0]
+    row, doc, start, length = _unpack(group["facts"], np.int64, 4)
+    begin = np.cumsum(length) - length
+    word = _words(flat)
+    shared = _may_repeat(word, begin, length, doc)
+    row, doc, start, length, begin = (x[shared] for x in (row, doc, start, length, begin))
     strings = length - LENGTH + 1
     of = np.repeat(np.arange(len(row)), strings)
     inside = np.arange(len(of)) - np.repeat(np.cumsum(strings) - strings, strings)
-    index, equal = equal_suffixes(flat, (np.cumsum(length) - length)[of] + inside)
+    index, equal = equal_suffixes(word, begin[of] + inside)
     smallest = np.full(int(equal.max(initial=0)) + 1, _LAST)
     np.minimum.at(smallest, equal, doc[of[index]])
     index = index[doc[of[index]] > smallest[equal]]
-    begin = start[of[index]] + inside[index]
-    found = _runs(row[of[index]], begin, begin + LENGTH)
+    first = start[of[index]] + inside[index]
+    found = _runs(row[of[index]], first, first + LENGTH)
     return pd.concat([found, pd.DataFrame(settled, columns=["row", "begin", "end"])]).astype("int64")
 
 
