@@ -34,6 +34,10 @@ class QualityModel:
     intercept: float
 
 
+#: Gives every text a score of almost 1.
+ACCEPT_ALL = QualityModel(b" " * 8, b" " * 8, 0.0, 30.0)
+
+
 class _Sizer:
     def __init__(self, model_good: bytes, model_bad: bytes):
         self.compress = []
@@ -81,7 +85,8 @@ def fit_quality_model(
     At most `rows_per_label` rows of each label, chosen by a hash of their id,
     and only texts up to `max_chars` characters go into the fit, so that the
     sample the driver receives is bounded. Two thirds build the dictionaries,
-    the rest calibrates the score. Raises ValueError when a label has no rows.
+    the rest calibrates the score. When a label has no rows nothing can be told
+    apart, and the model accepts every text.
     """
     usable = labelled.where(F.col("text").isNotNull() & (F.length("text").between(1, max_chars)))
     order = F.xxhash64("doc_id")
@@ -95,7 +100,7 @@ def fit_quality_model(
         rows = mine.join(F.broadcast(ids), "doc_id").select("doc_id", "text").distinct().collect()
         texts[label] = [r["text"] for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"]))]
         if not texts[label]:
-            raise ValueError(f"no labelled text with quality {label}")
+            return ACCEPT_ALL
     build = {k: [t for i, t in enumerate(v) if i % 3] or v for k, v in texts.items()}
     check = {k: v[::3] for k, v in texts.items()}
     good, bad = (_dictionary(build[label], dictionary_bytes) for label in (1, 0))
