@@ -51,6 +51,7 @@ CASES = [
     (trip_profiles, "quality_score"),
     (trip_profiles, "source_file_quality"),
     (trip_profiles, "vendor_quality"),
+    (trip_profiles, "late_arrival_lag"),
     (trip_reports, "tip_rate_by_hour"),
     (model_table, "volume_check"),
     (model_table, "null_nan_counts"),

@@ -534,11 +534,15 @@ def approx_quartiles(df: DataFrame, columns: list[str], accuracy: int = 10_000)
     return _rows_of(df.selectExpr(*aggs), rows)
 
 
+#: The month in the name of a monthly trip file.
+FILE_MONTH = r"(?:tripdata|cab_trips)_(\d{4}-\d{2})"
+
+
 def source_file_quality(
     df: DataFrame,
     source: str = "source_file",
     pickup: str = "tpep_pickup_datetime",
-    month_pattern: str = r"(?:tripdata|cab_trips)_(\d{4}-\d{2})",
+    month_pattern: str = FILE_MONTH,
 ) -> DataFrame:
     """Per arriving file: rows, repeats, missing cells, quality score and rows
     whose pickup month is earlier than the month in the file name.
@@ -573,3 +577,20 @@ def source_file_quality(
         ),
         F.col("late_rows").cast("bigint").alias("late_rows"),
     )
+
+
+def late_arrival_lag(trips: DataFrame, source: str = "source_file", pickup: str = "tpep_pickup_datetime") -> DataFrame:
+    """Rows per file month and number of months from pickup to file month.
+
+    Negative lags are pickups after the file's month. A file name without a
+    month or a missing pickup gives a NULL lag.
+    """
+    month = F.nullif(F.regexp_extract(F.coalesce(F.col(source), F.lit("")), FILE_MONTH, 1), F.lit(""))
+    since_year_0 = F.substring("file_month", 1, 4).cast("int") * 12 + F.substring("file_month", 6, 2).cast("int")
+    lag = since_year_0 - F.year(pickup) * 12 - F.month(pickup)
+    return (
+        trips.select(month.alias("file_month"), pickup)
+        .groupBy("file_month", lag.cast("int").alias("months_late"))
+        .agg(F.count("*").alias("rows"))
+        .orderBy("file_month", "months_late")
+    )

@@ -289,3 +289,18 @@ SELECT CAST(vendor AS INT) AS VendorID, CAST(sum(copies) AS BIGINT) AS rows,
   round_even(count(*) FILTER (WHERE fail = 0) * 100.0 / sum(copies), 2) AS retained_percentage
 FROM tagged GROUP BY vendor ORDER BY vendor NULLS FIRST
 """
+
+
+def late_arrival_lag(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows of each file month by how many months after their pickup they
+    arrived, to see how long a month has to stay open."""
+    return P.late_arrival_lag(trip_records(spark, table_dir))
+
+
+LATE_ARRIVAL_LAG_SQL = """
+WITH months AS (
+  SELECT nullif(regexp_extract(source_file, '(?:tripdata|cab_trips)_(\\d{4}-\\d{2})', 1), '') AS file_month,
+    date_trunc('month', tpep_pickup_datetime) AS pickup_month FROM trip_records)
+SELECT file_month, CAST(date_diff('month', pickup_month, CAST(file_month || '-01' AS TIMESTAMP)) AS INT) AS months_late,
+  count(*) AS rows FROM months GROUP BY ALL
+"""
