@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,7 +91,8 @@ def test_large_groups_are_connected(spark):
     assert classes.select("class_id").distinct().count() == 1
 
 
-def test_repeated_passages_match_brute_force(docs, texts):
+def _without_repeats(texts: dict[int, str | None]) -> dict[int, tuple[bytes, list[tuple[int, int]]]]:
+    """What is left of each text and the spans that go, by comparing all strings."""
     seen: set[bytes] = set()
     expected = {}
     for i in sorted(texts):
@@ -102,6 +104,31 @@ def test_repeated_passages_match_brute_force(docs, texts):
                 gone[k : k + 50] = b"\1" * 50
         seen.update(strings)
         expected[i] = (bytes(b for b, g in zip(data, gone) if not g), [m.span() for m in re.finditer(b"\1+", gone)])
+    return expected
+
+
+def _spans_by_batch(texts: dict[int, str]) -> dict[int, list[tuple[int, int]]]:
+    """The spans that go when the texts are sent in batches and compared in one bucket."""
+    frame = pd.DataFrame({"row": list(texts), "doc": list(texts), "text": list(texts.values())})
+    sent = pd.concat(repeated_passages._send(np.empty(0, np.uint64), 1)(iter([frame])))
+    spans = pd.concat(repeated_passages._compare(group) for _, group in sent.groupby("bucket"))
+    whole = repeated_passages._runs(*(spans[c].to_numpy() for c in ("row", "begin", "end")))
+    found: dict[int, list[tuple[int, int]]] = {i: [] for i in texts}
+    for row, begin, end in whole.itertuples(index=False):
+        found[row].append((begin, end))
+    return found
+
+
+def test_copies_inside_a_document_go_when_another_batch_has_the_passage(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BATCH_BYTES", 1)
+    rng = random.Random(8)
+    line = _words(rng, 40)
+    texts = {1: f"{_words(rng, 20)}\n{line}\n{_words(rng, 20)}", 2: "\n".join([line, _words(rng, 9)] * 4), 3: _words(rng, 50)}
+    assert _spans_by_batch(texts) == {i: spans for i, (_, spans) in _without_repeats(texts).items()}
+
+
+def test_repeated_passages_match_brute_force(docs, texts):
+    expected = _without_repeats(texts)
     found = [r for r in repeated_passages.remove_repeats(docs).collect() if r["doc_id"] is not None]
     assert len(found) == len(texts) + 1
     for r in found:

@@ -13,7 +13,8 @@ sorted, and equal ones stand next to each other:
    then those that are still equal by the next eight, up to `LENGTH`.
 
 Stretches that repeat within one batch of documents are settled there, and only
-the first is sent. So a text with any number of copies doesn't fill a bucket.
+those of the document with the smallest id are sent. So a text that any number of
+documents have doesn't fill a bucket.
 """
 
 from __future__ import annotations
@@ -152,7 +153,8 @@ def _send(splitters: np.ndarray, parts: int):
             if not len(of):
                 continue
             length = count + LENGTH - 1
-            # Of equal stretches the one in the document with the smallest id goes on.
+            # Of equal stretches those in the document with the smallest id go on, every
+            # one of them, as a document of another batch can have the passage before.
             digest = _digests(flat, start, length)
             order = np.lexsort((ids[of], digest))
             first = np.concatenate([[True], digest[order][1:] != digest[order][:-1]])
@@ -160,7 +162,7 @@ def _send(splitters: np.ndarray, parts: int):
             later = order[ids[of][order] > source]
             found = _runs(rows[of[later]], (start - begins[of])[later], (start - begins[of] + length)[later])
             # In the order of the text, so that ids and places compress well.
-            sent = np.sort(order[first])
+            sent = np.sort(order[ids[of][order] == source])
             bucket = np.searchsorted(splitters, token[sent], side="right") * parts + (_mix(token[sent]) % np.uint64(parts)).astype(np.int64)
             by_bucket = np.argsort(bucket, kind="stable")
             sent, bucket = sent[by_bucket], bucket[by_bucket]
