@@ -127,6 +127,16 @@ def test_copies_inside_a_document_go_when_another_batch_has_the_passage(monkeypa
     assert _spans_by_batch(texts) == {i: spans for i, (_, spans) in _without_repeats(texts).items()}
 
 
+def test_passages_of_few_different_words_match_brute_force(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BATCH_BYTES", 1)
+    rng = random.Random(9)
+    for _ in range(150):
+        # Strings of eight bytes recur within a few places.
+        words = [_words(rng, 1) for _ in range(4)]
+        texts = {i: " ".join(rng.choices(words, k=rng.randint(10, 40))) for i in range(12)}
+        assert _spans_by_batch(texts) == {i: spans for i, (_, spans) in _without_repeats(texts).items()}
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     expected = _without_repeats(texts)
     found = [r for r in repeated_passages.remove_repeats(docs).collect() if r["doc_id"] is not None]

@@ -185,15 +185,16 @@ def _may_repeat(word: np.ndarray, begin: np.ndarray, length: np.ndarray, doc: np
     Such a string holds the token with half of what is left of `LENGTH` before
     or behind it, so one of these two longer pieces is in the other document.
     """
-    span, half = LENGTH - TOKEN + 1, (LENGTH - TOKEN) // 2
-    hashed = _mix(word)
-    of = np.repeat(np.arange(len(begin)), span)
-    at = (begin[:, None] + np.arange(span)).ravel()
-    least = hashed[at].reshape(-1, span).min(axis=1, initial=np.iinfo(np.uint64).max)
-    # A token can occur more than once, and each place counts.
-    here = hashed[at] == least[of]
-    of, at = of[here], at[here]
+    half = (LENGTH - TOKEN) // 2
     shared = np.zeros(len(begin), bool)
+    if not len(begin):
+        return shared
+    hashed = _mix(word)
+    # The last places of a stretch have words that go on into the next one.
+    hashed[((begin + length)[:, None] - np.arange(1, TOKEN)).ravel()] = np.iinfo(np.uint64).max
+    # A token can occur more than once, anywhere in the stretch, and each place counts.
+    at = np.flatnonzero(hashed == np.repeat(np.minimum.reduceat(hashed, begin), length))
+    of = np.searchsorted(begin, at, side="right") - 1
     before = at - half >= begin[of]
     behind = at + TOKEN + half <= (begin + length)[of]
     for fits, first in ((before, -half), (behind, 0)):
