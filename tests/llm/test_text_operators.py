@@ -107,10 +107,10 @@ def _without_repeats(texts: dict[int, str | None]) -> dict[int, tuple[bytes, lis
     return expected
 
 
-def _spans_by_batch(texts: dict[int, str]) -> dict[int, list[tuple[int, int]]]:
-    """The spans that go when the texts are sent in batches and compared in one bucket."""
+def _spans_by_batch(texts: dict[int, str], parts: int = 1, frequent: tuple[int, ...] = ()) -> dict[int, list[tuple[int, int]]]:
+    """The spans that go when the texts are sent in batches and compared by bucket."""
     frame = pd.DataFrame({"row": list(texts), "doc": list(texts), "text": list(texts.values())})
-    sent = pd.concat(repeated_passages._send(np.empty(0, np.uint64), 1)(iter([frame])))
+    sent = pd.concat(repeated_passages._send(np.empty(0, np.uint64), parts, np.array(frequent, np.uint64))(iter([frame])))
     spans = pd.concat(repeated_passages._compare(group) for _, group in sent.groupby("bucket"))
     whole = repeated_passages._runs(*(spans[c].to_numpy() for c in ("row", "begin", "end")))
     found: dict[int, list[tuple[int, int]]] = {i: [] for i in texts}
@@ -137,6 +137,22 @@ def test_passages_of_few_different_words_match_brute_force(monkeypatch):
         assert _spans_by_batch(texts) == {i: spans for i, (_, spans) in _without_repeats(texts).items()}
 
 
+def test_frequent_tokens_and_settled_spans_spread_over_buckets(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BATCH_BYTES", 2000)
+    rng = random.Random(10)
+    passage = _words(rng, 14)
+    texts = {i: f"{_words(rng, 30)} {passage[i % 9 :]} {_words(rng, 30)}" for i in range(60)}
+    texts |= {i: texts[i - 1] for i in range(1, 60, 3)}
+    data = [t.encode() for t in texts.values()]
+    tokens = repeated_passages._stretches(np.frombuffer(b"".join(data), np.uint8), np.array([len(d) for d in data]))[3]
+    frequent = tuple(int(t) for t, n in Counter(tokens.tolist()).items() if n > 5)
+    expected = {i: spans for i, (_, spans) in _without_repeats(texts).items()}
+    assert frequent and _spans_by_batch(texts, 16, frequent) == expected
+    frame = pd.DataFrame({"row": list(texts), "doc": list(texts), "text": list(texts.values())})
+    sent = pd.concat(repeated_passages._send(np.empty(0, np.uint64), 16, np.array(frequent, np.uint64))(iter([frame])))
+    assert sent.loc[sent["found"].str.len() > 0, "bucket"].nunique() > 1
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     expected = _without_repeats(texts)
     found = [r for r in repeated_passages.remove_repeats(docs).collect() if r["doc_id"] is not None]

@@ -8,7 +8,8 @@ sorted, and equal ones stand next to each other:
    smallest hash, that leads it to a bucket. Neighbouring strings mostly share
    their token and travel together, as one stretch of text.
 2. Splitters taken from a sample divide the tokens into ranges. Strings of one
-   token never lie on both sides of a border, so equal strings always meet.
+   token never lie on both sides of a border, so equal strings always meet. Tokens
+   that would fill more than a range go to buckets by the text around them.
 3. A bucket sorts its suffixes by multikey quicksort: by their first eight bytes,
    then those that are still equal by the next eight, up to `LENGTH`.
 
@@ -143,7 +144,9 @@ def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.nd
         yield np.array(rows, np.int64), np.array(ids, np.int64), texts
 
 
-def _send(splitters: np.ndarray, parts: int):
+def _send(splitters: np.ndarray, parts: int, frequent: np.ndarray):
+    buckets = np.uint64((len(splitters) + 1) * parts)
+
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, ids, texts in _batches(frames):
             flat = np.frombuffer(b"".join(texts), np.uint8)
@@ -164,6 +167,14 @@ def _send(splitters: np.ndarray, parts: int):
             # In the order of the text, so that ids and places compress well.
             sent = np.sort(order[ids[of][order] == source])
             bucket = np.searchsorted(splitters, token[sent], side="right") * parts + (_mix(token[sent]) % np.uint64(parts)).astype(np.int64)
+            often = np.isin(token[sent], frequent)
+            if often.any():
+                # Their pieces spread the stretches of a frequent token over all buckets.
+                some = sent[often]
+                text = np.frombuffer(b"".join(flat[a : a + n].tobytes() for a, n in zip(start[some], length[some])), np.uint8)
+                piece, key = _pieces(_words(text), np.cumsum(length[some]) - length[some], length[some])
+                spread = np.unique(np.stack([some[piece], (key % buckets).astype(np.int64)]), axis=1)
+                sent, bucket = np.concatenate([sent[~often], spread[0]]), np.concatenate([bucket[~often], spread[1]])
             by_bucket = np.argsort(bucket, kind="stable")
             sent, bucket = sent[by_bucket], bucket[by_bucket]
             result = []
@@ -173,22 +184,24 @@ def _send(splitters: np.ndarray, parts: int):
                 facts = np.stack([rows[of[some]], ids[of[some]], start[some] - begins[of[some]], length[some]])
                 result.append((bucket[part[0]], zstandard.ZstdCompressor(level=6).compress(text), _pack(facts), b""))
             if len(found):
-                result.append((result[0][0], b"", b"", _pack(found.to_numpy(np.int64).T)))
+                # Any bucket will do, so each batch takes another one.
+                any_bucket = int(_mix(rows[:1].astype(np.uint64))[0] % buckets)
+                result.append((any_bucket, b"", b"", _pack(found.to_numpy(np.int64).T)))
             yield pd.DataFrame(result, columns=["bucket", "text", "facts", "found"])
 
     return send
 
 
-def _may_repeat(word: np.ndarray, begin: np.ndarray, length: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Which stretches can have a string in common with another document's.
+def _pieces(word: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(stretch, hash) of the longer pieces that end or begin with a token.
 
-    Such a string holds the token with half of what is left of `LENGTH` before
-    or behind it, so one of these two longer pieces is in the other document.
+    `begin` and `length` are those of stretches side by side. A string that two of
+    them have in common holds the token with half of what is left of `LENGTH` before
+    or behind it, so one of these pieces is in both.
     """
     half = (LENGTH - TOKEN) // 2
-    shared = np.zeros(len(begin), bool)
     if not len(begin):
-        return shared
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     hashed = _mix(word)
     # The last places of a stretch have words that go on into the next one.
     hashed[((begin + length)[:, None] - np.arange(1, TOKEN)).ravel()] = np.iinfo(np.uint64).max
@@ -197,16 +210,22 @@ def _may_repeat(word: np.ndarray, begin: np.ndarray, length: np.ndarray, doc: np
     of = np.searchsorted(begin, at, side="right") - 1
     before = at - half >= begin[of]
     behind = at + TOKEN + half <= (begin + length)[of]
-    for fits, first in ((before, -half), (behind, 0)):
-        piece, place = of[fits], at[fits] + first
-        key = np.zeros(len(piece), np.uint64)
-        for step in [*range(0, half, 8), half]:
-            key = _mix(key + _ODD) ^ word[place + step]
-        _, same = np.unique(_mix(key), return_inverse=True)
-        low, high = np.full(len(piece), _LAST), np.full(len(piece), -_LAST)
-        np.minimum.at(low, same, doc[piece])
-        np.maximum.at(high, same, doc[piece])
-        shared[piece[low[same] < high[same]]] = True
+    place = np.concatenate([at[before] - half, at[behind]])
+    key = np.repeat(np.array([0, 1], np.uint64), [before.sum(), behind.sum()])
+    for step in [*range(0, half, 8), half]:
+        key = _mix(key + _ODD) ^ word[place + step]
+    return np.concatenate([of[before], of[behind]]), _mix(key)
+
+
+def _may_repeat(word: np.ndarray, begin: np.ndarray, length: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which stretches can have a string in common with another document's."""
+    piece, key = _pieces(word, begin, length)
+    _, same = np.unique(key, return_inverse=True)
+    low, high = np.full(len(piece), _LAST), np.full(len(piece), -_LAST)
+    np.minimum.at(low, same, doc[piece])
+    np.maximum.at(high, same, doc[piece])
+    shared = np.zeros(len(begin), bool)
+    shared[piece[low[same] < high[same]]] = True
     return shared
 
 
@@ -244,9 +263,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = [r["text"].encode("utf-8", "replace") for r in sample]
     tokens = np.sort(_stretches(np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts], np.int64))[3]) if texts else np.empty(0, np.uint64)
     ranges = min(buckets, MAX_RANGES)
-    splitters = np.unique(tokens[np.linspace(0, len(tokens), ranges + 1)[1:-1].astype(int)]) if len(tokens) else tokens
+    borders = tokens[np.linspace(0, len(tokens), ranges + 1)[1:-1].astype(int)] if len(tokens) else tokens
+    splitters, times = np.unique(borders, return_counts=True)
     return (
-        rows.mapInPandas(_send(splitters, math.ceil(buckets / ranges)), "bucket long, text binary, facts binary, found binary")
+        rows.mapInPandas(_send(splitters, math.ceil(buckets / ranges), splitters[times > 1]), "bucket long, text binary, facts binary, found binary")
         .groupBy("bucket")
         .applyInPandas(_compare, "row long, begin long, end long")
     )
