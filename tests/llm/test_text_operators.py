@@ -91,6 +91,18 @@ def test_large_groups_are_connected(spark):
     assert classes.select("class_id").distinct().count() == 1
 
 
+def test_pairs_among_pages_of_one_template_are_found(spark):
+    rng = random.Random(12)
+    template = _words(rng, 160)
+    rows = []
+    for i in range(0, 160, 2):
+        # Pages share 0.78 of their shingles with any other, and 0.83 within a pair.
+        both = _words(rng, 6)
+        rows += [(i + k, f"{template} {both} {_words(rng, 16)}") for k in (0, 1)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def _without_repeats(texts: dict[int, str | None]) -> dict[int, tuple[bytes, list[tuple[int, int]]]]:
     """What is left of each text and the spans that go, by comparing all strings."""
     seen: set[bytes] = set()

@@ -15,6 +15,11 @@ compared with the first and the last of all that it meets. Groups whose members
 are then not all connected go on to the next round, until `PATIENCE` rounds in
 a row have brought no new link. So every round compares each document at most
 twice, however large its groups are.
+
+An exact join finds the links that the rounds have left. With the shingles of all
+sets in one order, two similar sets share one among the first fifth of each. The
+order begins with the rarest, which few documents share, so pages that have only a
+template in common don't meet.
 """
 
 from __future__ import annotations
@@ -34,6 +39,8 @@ SIMILAR = 0.8
 BANDS, ROWS = 20, 4
 PATIENCE = 2
 SMALL = 16
+#: Counters that tell rare shingles from frequent ones. Shingles can share one.
+COUNTERS = 1 << 18
 
 _MIX1, _MIX2, _STEP = (np.uint64(c) for c in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
 #: A random number for each byte; white space counts as nothing.
@@ -239,8 +246,70 @@ def _connected(met: DataFrame, sets: DataFrame) -> DataFrame:
             continue
         idle = 0
         names = stage(_renamed(names, links), "parts")
-        groups = _unconnected(met, names)
-    return names
+        groups = _unconnected(groups.select("band", "doc"), names)
+    if groups.isEmpty():
+        return names
+    links = stage(_similar(_sharing_rare_shingles(groups, sets), sets).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct(), "links")
+    return names if links.isEmpty() else stage(_renamed(names, links), "parts")
+
+
+def _first_shingles(counts: np.ndarray):
+    """Maps documents to the shingles of which any similar document has one."""
+
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            size = batch["shingles"].str.len().to_numpy(np.int64)
+            item = np.concatenate([*batch["shingles"], np.empty(0, np.int64)]).astype(np.int64)
+            of = np.repeat(np.arange(len(batch)), size)
+            order = np.lexsort((item, counts[item & (COUNTERS - 1)], of))
+            rank = np.arange(len(item)) - np.repeat(np.cumsum(size) - size, size)
+            # Shingles that a similar set shares at least, and one that is no smaller.
+            any_size, no_smaller = (np.ceil(part * size - 1e-6).astype(np.int64) for part in (SIMILAR, 2 * SIMILAR / (1 + SIMILAR)))
+            kept = np.flatnonzero(rank <= (size - any_size)[of])
+            row = of[kept]
+            yield pd.DataFrame(
+                {
+                    "shingle": item[order][kept], "doc": batch["doc"].to_numpy()[row], "part": batch["part"].to_numpy()[row],
+                    "size": size[row], "rest": size[row] - rank[kept], "early": rank[kept] <= (size - no_smaller)[row],
+                }
+            )
+
+    return first
+
+
+def _sharing_rare_shingles(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents in different parts, with part_a and part_b.
+
+    Every pair of `groups` that reaches the threshold is among them.
+    """
+    members = groups.select("doc", "part").distinct()
+    held = stage(sets.join(members, sets["doc_id"] == members["doc"]).select("doc", "part", "shingles"), "open-documents")
+    counted = held.select(F.explode("shingles").alias("shingle")).groupBy(F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("counter")).count()
+    counts = np.zeros(COUNTERS, np.int64)
+    for counter, count in counted.collect():
+        counts[counter] = count
+    firsts = stage(
+        held.mapInPandas(_first_shingles(counts), "shingle long, doc long, part long, size long, rest long, early boolean"), "first-shingles"
+    )
+    # Members of one part are connected already. So those of a shingle's largest part
+    # (side 0) meet only the others (side 1), and these meet everyone.
+    shared = (
+        firsts.groupBy("shingle", "part").agg(F.count("*").alias("members"))
+        .groupBy("shingle").agg(F.max_by("part", F.struct("members", "part")).alias("largest"), F.count("*").alias("parts"))
+        .where("parts > 1").select("shingle", "largest")
+    )
+    met = stage(firsts.join(shared, "shingle").withColumn("side", (F.col("part") != F.col("largest")).cast("int")), "shared-shingles")
+    named = lambda df, end: df.select("shingle", "side", *[F.col(c).alias(f"{c}_{end}") for c in ("doc", "part", "size", "rest")])
+    sides = F.when(F.col("side") == 0, F.array(F.lit(1))).otherwise(F.array(F.lit(0), F.lit(1)))
+    smaller = named(met.where("early").withColumn("side", F.explode(sides)), "a")
+    # No more can be shared than what follows the first shared shingle in either set.
+    enough = F.least("rest_a", "rest_b") * (1 + SIMILAR) >= SIMILAR * (F.col("size_a") + F.col("size_b")) - 1e-6
+    return (
+        smaller.join(named(met, "b"), ["shingle", "side"])
+        .where((F.col("part_a") != F.col("part_b")) & (F.struct("size_a", "doc_a") < F.struct("size_b", "doc_b")) & enough)
+        .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "part_a", "part_b")
+        .distinct()
+    )
 
 
 def _renamed(names: DataFrame, links: DataFrame) -> DataFrame:
