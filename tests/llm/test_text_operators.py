@@ -235,6 +235,17 @@ def test_recurring_templates_go_and_copies_stay(spark):
         assert found[i]["text"] == (text if i >= 40 else "\n".join(x for x in text.split("\n") if "printed" not in x))
 
 
+def test_short_lines_that_recur_go(spark):
+    rng = random.Random(13)
+    rows = []
+    for i in range(30):
+        lines = [_words(rng, 12), "", "All rights reserved.", _words(rng, 2), f"Page {i}", *[_words(rng, 12) for _ in range(8)]]
+        rows.append((i, "\n".join(lines)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = line_templates.drop_recurring_lines(docs, dropped="gone").collect()
+    assert len(found) == 30 and all(r["gone"] == [2] for r in found)
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(7)
     good = lambda: " ".join(rng.choices("the of and to in is that it was for on are with as".split(), k=40))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.common import free_name, read_table, stage, text_of
 
-#: Shorter lines recur by chance, as greetings and single words do.
+#: Shorter lines have no variable fields: all of their tokens must be fixed.
 MIN_TOKENS = 5
 LEADING_TOKENS = 3
 MIN_PLACES = 10
@@ -40,18 +40,22 @@ def _row_key(docs: DataFrame) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line long enough to have a template: key, at, line, leaf, body, place."""
+    """Every line that can have a template: key, at, line, leaf, body, place.
+
+    Blank lines part the others and have none, nor have short lines with a masked token.
+    """
     masked = docs.select(
         _row_key(docs).alias("key"), F.transform(F.split(text_of(docs), "\n", -1), _masked).alias("lines")
     )
     hashed = masked.select(
         "key", "lines",
-        F.slice(F.array_sort(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))), 1, 2).alias("lowest"),
+        F.slice(F.array_sort(F.array_distinct(F.transform(F.filter("lines", lambda x: x != ""), lambda x: F.xxhash64(x)))), 1, 2).alias("lowest"),
     )
     lines = hashed.select("key", "lowest", F.posexplode("lines").alias("at", "line"))
     tokens = F.split("line", " ")
     body = F.xxhash64("line")
-    return lines.where(F.size(tokens) >= MIN_TOKENS).select(
+    fixed = (F.col("line") != "") & ~F.array_contains(tokens, FIELD)
+    return lines.where((F.size(tokens) >= MIN_TOKENS) | fixed).select(
         "key", "at", "line",
         F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS)).alias("leaf"),
         body.alias("body"),
@@ -86,8 +90,9 @@ def recurring_lines(docs: DataFrame, min_places: int = MIN_PLACES) -> DataFrame:
         .agg(
             F.bit_xor(F.xxhash64("nth", F.when(is_fixed, F.col("token")).otherwise(FIELD))).alias("shape"),
             F.avg((is_fixed & (F.col("token") != FIELD)).cast("double")).alias("share"),
+            F.count("*").alias("tokens"),
         )
-        .where(F.col("share") >= MIN_FIXED)
+        .where(F.col("share") >= F.when(F.col("tokens") < MIN_TOKENS, 1.0).otherwise(MIN_FIXED))
         .select("body", F.xxhash64("leaf", "shape").alias("template"))
     )
     parsed = lines.join(templates, "body")
