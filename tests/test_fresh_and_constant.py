@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tripflow.operators import cleaning as C
 from tripflow.operators import modeling as M
 from tripflow.operators import profiling as P
 from tripflow.plans import publishing, trip_reports
-from tripflow.plans.forecast import HORIZON_HOURS, forecast_demand
+from tripflow.plans.forecast import FORECAST_FEATURES, HORIZON_HOURS, forecast_demand, known_ahead, training_rows
 
 
 def _trips(spark, first: int, count: int):
@@ -82,6 +84,31 @@ def test_zone_names_stay_text(spark):
     assert C.parse_timestamps(trips).first() == ("Harlem", dt.datetime(2024, 1, 2, 3, 4, 5))
 
 
+def test_forecast_learns_from_the_whole_history(spark):
+    start = dt.datetime(2024, 1, 1)
+    # One place has trips in the first week alone, 80 days before the end.
+    rows = [(start + dt.timedelta(hours=h), 40.7 + cell, -73.9, 10.0) for h in range(24 * 87) for cell in (0, 1) if cell == 0 or h < 168]
+    schema = f"{S.PICKUP} timestamp_ntz, {S.PICKUP_LAT} double, {S.PICKUP_LON} double, {S.FARE} double"
+    found = forecast_demand(spark.createDataFrame(rows, schema)).collect()
+    assert len(found) == 2 * HORIZON_HOURS and len({r["cell_lat"] for r in found}) == 2
+
+
+def test_training_rows_count_every_hour(spark):
+    rng, first, last = random.Random(3), 473_000, 473_900
+    trips = {(float(c), h): rng.randint(1, 4) for c in range(3) for h in rng.sample(range(first + 90 * c, last + 1), 60)}
+    begin = {c: min(h for d, h in trips if d == c) for c, _ in trips}
+    expected = Counter()
+    for c, start in begin.items():
+        for h in range(start, last + 1):
+            day = sum(trips.get((c, h - k), 0) for k in range(24, 48)) / 24
+            weekday = (h // 24 + 3) % 7  # 1970 began on a Thursday
+            expected[trips.get((c, h - 24), 0), trips.get((c, h - 168), 0), day, h % 24, weekday, weekday >= 5, trips.get((c, h), 0)] += 1
+    known = spark.createDataFrame([(c, 0.0, h, n) for (c, h), n in trips.items()], "cell_lat double, cell_lon double, hour long, trips long")
+    cells = spark.createDataFrame([(c, 0.0, h) for c, h in begin.items()], "cell_lat double, cell_lon double, first long")
+    found = training_rows(cells, known_ahead(known), last).select(*FORECAST_FEATURES, "trips", "hours").collect()
+    assert {tuple(r)[:-1]: r["hours"] for r in found} == expected
+
+
 def test_forecast_covers_a_hidden_day(spark):
     start = dt.datetime(2024, 1, 1)
     rows = [(start + dt.timedelta(hours=h), 40.7 + cell, -73.9, 10.0) for h in range(24 * 15) for cell in (0, 1) if cell == 0 or h % 5 == 0]

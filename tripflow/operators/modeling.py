@@ -74,13 +74,20 @@ def fit_linear(
     features: list[str] = S.MODEL_FEATURES,
     label: str = S.MODEL_LABEL,
     max_iter: int = 10,
+    weight: str | None = None,
 ) -> LinearRegressionModel:
-    """Unregularised least squares with intercept, solved from the normal equations."""
+    """Unregularised least squares with intercept, solved from the normal equations.
+
+    A row counts as often as its `weight` says, if a column is named.
+    """
     lr = LinearRegression(
         featuresCol="features", labelCol=label, solver="normal", regParam=0.0,
         elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter,
     )
-    return lr.fit(assemble_features(train, features).select("features", F.col(label).cast("double").alias(label)))
+    if weight:
+        lr = lr.setWeightCol(weight)
+    kept = ["features", F.col(label).cast("double").alias(label), *([F.col(weight).cast("double").alias(weight)] if weight else [])]
+    return lr.fit(assemble_features(train, features).select(*kept))
 
 
 def linear_terms(model: LinearRegressionModel | None, features: list[str], spark) -> DataFrame:

@@ -9,7 +9,7 @@ the 24 hours that follow the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import analytics as A
@@ -18,6 +18,7 @@ from tripflow.plans.trip_reports import cleaned_trips
 from tripflow.sources.storage import stage
 
 HORIZON_HOURS = 24
+WEEK_HOURS = 168
 FORECAST_FEATURES = ["lag_24h", "lag_168h", "mean_day_before", "hour_of_day", "day_of_week", "is_weekend"]
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -27,62 +28,84 @@ def _hour_number(column: str):
     return F.expr(f"CAST(CAST({column} - {EPOCH} AS INTERVAL HOUR) AS BIGINT)")
 
 
-def hourly_series(demand: DataFrame, last_hour: int, history_days: int) -> DataFrame:
-    """Every hour of each cell in use, up to the horizon after `last_hour`.
+def known_ahead(known: DataFrame) -> DataFrame:
+    """What the trips of each cell and hour tell about later hours.
 
-    Returns cell_lat, cell_lon, hour (number since 1970) and trips, which is 0
-    for hours without trips and null after `last_hour`.
+    `known` has cell_lat, cell_lon, hour (number since 1970) and trips. Returns the
+    hours for which any of trips, lag_24h, lag_168h and mean_day_before is not 0.
     """
-    known = demand.withColumn("hour", _hour_number("pickup_hour")).where(
-        F.col("hour").between(last_hour - 24 * history_days + 1, last_hour)
-    )
-    cells = known.groupBy("cell_lat", "cell_lon").agg(F.min("hour").alias("first"))
-    grid = cells.select("cell_lat", "cell_lon", F.explode(F.sequence("first", F.lit(last_hour + HORIZON_HOURS))).alias("hour"))
-    return grid.join(known.select("cell_lat", "cell_lon", "hour", "trips"), ["cell_lat", "cell_lon", "hour"], "left").withColumn(
-        "trips", F.when(F.col("hour") <= last_hour, F.coalesce("trips", F.lit(0)))
+    after = F.explode(F.concat(F.array(F.lit(0), F.lit(168)), F.sequence(F.lit(24), F.lit(47)))).alias("after")
+    at = lambda hours: F.sum(F.when(hours, F.col("trips")).otherwise(0))
+    return (
+        known.select("cell_lat", "cell_lon", "hour", "trips", after)
+        .groupBy("cell_lat", "cell_lon", (F.col("hour") + F.col("after")).alias("hour"))
+        .agg(
+            at(F.col("after") == 0).alias("trips"),
+            at(F.col("after") == 24).cast("double").alias("lag_24h"),
+            at(F.col("after") == 168).cast("double").alias("lag_168h"),
+            (at(F.col("after").between(24, 47)) / 24).alias("mean_day_before"),
+        )
     )
 
 
-def demand_features(series: DataFrame) -> DataFrame:
-    """The series with what is known of each hour a day ahead."""
-    cell = Window.partitionBy("cell_lat", "cell_lon").orderBy("hour")
-    over = lambda start, end: F.coalesce(F.sum("trips").over(cell.rangeBetween(start, end)), F.lit(0)).cast("double")
+def _with_calendar(hours: DataFrame) -> DataFrame:
     pickup_hour = F.expr(f"{EPOCH} + make_dt_interval(0, CAST(hour AS INT), 0, 0)")
-    return series.select(
+    return hours.select(
         "*",
         pickup_hour.alias("pickup_hour"),
-        over(-24, -24).alias("lag_24h"),
-        over(-168, -168).alias("lag_168h"),
-        (over(-47, -24) / 24).alias("mean_day_before"),
         (F.col("hour") % 24).cast("double").alias("hour_of_day"),
         F.weekday(pickup_hour).cast("double").alias("day_of_week"),
         (F.weekday(pickup_hour) >= 5).cast("double").alias("is_weekend"),
     )
 
 
-def _last_hour(demand: DataFrame) -> int | None:
-    """The last hour with trips on a day with at least a hundredth of the trips
-    of the busiest day. Single trips dated years ahead are clock errors."""
+def training_rows(cells: DataFrame, ahead: DataFrame, last_hour: int) -> DataFrame:
+    """The features and trips of all hours from each cell's `first` to `last_hour`,
+    with the number of `hours` that are alike.
+
+    Most hours have no trips near them. They are counted by hour of the week, less
+    those in `ahead`, and never listed one by one.
+    """
+    none = [F.lit(0).cast("long").alias("trips"), *[F.lit(0.0).alias(c) for c in FORECAST_FEATURES[:3]]]
+    hour = F.col("first") + F.col("slot")
+    every = cells.select("first", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))).alias("slot")).where(hour <= last_hour)
+    every = every.select(hour.alias("hour"), *none, (F.floor((F.lit(last_hour) - hour) / WEEK_HOURS) + 1).alias("hours"))
+    listed = ahead.where(F.col("hour") <= last_hour)
+    told = listed.select("hour", "trips", *FORECAST_FEATURES[:3], F.lit(1).cast("long").alias("hours"))
+    less = listed.select("hour", *none, F.lit(-1).cast("long").alias("hours"))
+    rows = _with_calendar(every.unionByName(told).unionByName(less))
+    return rows.groupBy(*FORECAST_FEATURES, "trips").agg(F.sum("hours").alias("hours")).where("hours > 0")
+
+
+def _service_hours(demand: DataFrame) -> tuple[int, int] | None:
+    """The first and the last hour with trips on days with at least a hundredth of
+    the trips of the busiest day. Single trips dated years off are clock errors."""
     hours = demand.groupBy(_hour_number("pickup_hour").alias("hour")).agg(F.sum("trips").alias("trips"))
-    days = hours.groupBy(F.floor(F.col("hour") / 24).alias("day")).agg(F.sum("trips").alias("trips"), F.max("hour").alias("last"))
+    days = hours.groupBy(F.floor(F.col("hour") / 24).alias("day")).agg(
+        F.sum("trips").alias("trips"), F.min("hour").alias("first"), F.max("hour").alias("last")
+    )
     busiest = days.agg(F.max("trips")).first()[0]
-    return busiest and days.where(F.col("trips") >= busiest / 100).agg(F.max("last")).first()[0]
+    return busiest and tuple(days.where(F.col("trips") >= busiest / 100).agg(F.min("first"), F.max("last")).first())
 
 
-def forecast_demand(trips: DataFrame, history_days: int = 56) -> DataFrame:
+def forecast_demand(trips: DataFrame) -> DataFrame:
     """Forecasts the trips of each cell in the 24 hours after the last trips.
 
-    A cell is in use when it had trips within `history_days`; those days also
-    train the model. Returns cell_lat, cell_lon, pickup_hour and forecast_trips
+    All hours since each cell's first trip train the model. Returns cell_lat, cell_lon, pickup_hour and forecast_trips
     (never below 0), one row for each cell and hour.
     """
     demand = stage(A.hourly_cell_demand(trips), "demand")
-    last = _last_hour(demand)
-    if last is None:
+    service = _service_hours(demand)
+    if service is None:
         return demand.select("cell_lat", "cell_lon", "pickup_hour", F.lit(None).cast("double").alias("forecast_trips")).limit(0)
-    features = stage(demand_features(hourly_series(demand, last, history_days)), "demand-features")
-    model = M.fit_linear(features.where(F.col("hour") <= last), FORECAST_FEATURES, "trips")
-    scored = model.transform(M.assemble_features(features.where(F.col("hour") > last), FORECAST_FEATURES))
+    first, last = service
+    known = demand.withColumn("hour", _hour_number("pickup_hour")).where(F.col("hour") <= last)
+    cells = stage(known.groupBy("cell_lat", "cell_lon").agg(F.min(F.greatest("hour", F.lit(first))).alias("first")), "demand-cells")
+    ahead = stage(known_ahead(known.where(F.col("hour") >= first)), "demand-ahead")
+    model = M.fit_linear(stage(training_rows(cells, ahead, last), "demand-features"), FORECAST_FEATURES, "trips", weight="hours")
+    hours = F.explode(F.sequence(F.lit(last + 1), F.lit(last + HORIZON_HOURS))).alias("hour")
+    wanted = cells.select("cell_lat", "cell_lon", hours).join(ahead.drop("trips"), ["cell_lat", "cell_lon", "hour"], "left")
+    scored = model.transform(M.assemble_features(_with_calendar(wanted.fillna(0.0, FORECAST_FEATURES[:3])), FORECAST_FEATURES))
     return scored.select(
         "cell_lat", "cell_lon", "pickup_hour", F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_trips")
     )
