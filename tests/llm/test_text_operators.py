@@ -272,6 +272,19 @@ def test_fingerprints_estimate_weighted_likeness(spark):
     assert np.mean([a == b for a, b in zip(sign[1], sign[2])]) == pytest.approx(true, abs=0.05)
 
 
+def test_fingerprints_tell_likenesses_apart(spark):
+    rows = []
+    for i in range(80):
+        shared = [f"s{i}-{k}" for k in range(40)]
+        rows += [(i, half, " ".join(shared + [f"{half}{i}-{k}" for k in range(20)])) for half in "ab"]
+    texts = spark.createDataFrame(rows, "pair long, half string, text string")
+    signed = fingerprints.fingerprint(texts, ["pair", "half"])
+    one, other = (signed.where(F.col("half") == h).select("pair", F.col("signature").alias(h)) for h in "ab")
+    found = [r[0] for r in one.join(other, "pair").select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+    # 40 of the 80 words in either text are in both.
+    assert len(found) == 80 and np.sqrt(np.mean((np.array(found) - 0.5) ** 2)) < 0.08
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicate_classes(none).isEmpty()

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 24
+#: The standard error of a likeness is at most 1/16.
+SAMPLES = 64
 #: Samples taken from one row at a time. More of them make the generated code
 #: too long for the JVM to compile.
 BLOCK = 8
