@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.sources.storage import stage
 
-__all__ = ["free_name", "read_table", "stage", "text_of", "uniform_draw"]
+__all__ = ["free_name", "join_skewed", "read_table", "stage", "text_of", "uniform_draw"]
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,18 @@ def uniform_draw(*columns: Column) -> Column:
     """A repeatable draw from (0, 1) for each distinct tuple of values."""
     bits = F.shiftrightunsigned(F.xxhash64(*columns), 11)
     return (bits.cast("double") + 0.5) / F.lit(float(2**53))
+
+
+def join_skewed(rows: DataFrame, facts: DataFrame, keys: list[str], size: str, shares: int = 10_000) -> DataFrame:
+    """Joins `rows` with the facts of their keys, however many rows share a key.
+
+    `facts` has one row for each key, with the number of rows that have it in
+    `size`. Fewer than `shares` keys can each have more than that part of all rows.
+    Their facts are sent to every task, so that these rows stay where they are; only
+    the others are dealt out by key.
+    """
+    total = facts.agg(F.sum(size)).first()[0] or 0
+    frequent = F.col(size) * shares > F.lit(total)
+    common = F.broadcast(facts.where(frequent))
+    others = rows.join(F.broadcast(facts.where(frequent).select(*keys)), keys, "left_anti")
+    return rows.join(common, keys).unionByName(others.join(facts.where(~frequent), keys))
