@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 
 from row_compare import assert_same_rows, duck_rows, duck_with_tables, spark_rows
-from tripflow.plans import model_table, models, trip_profiles, trip_reports
+from tripflow.plans import model_table, models, quarters, routes, trip_profiles, trip_reports
 from tripflow.streaming import trips as streams
 
 CASES = [
@@ -53,6 +53,12 @@ CASES = [
     (trip_profiles, "vendor_quality"),
     (trip_profiles, "late_arrival_lag"),
     (trip_reports, "tip_rate_by_hour"),
+    (routes, "route_fare_per_mile"),
+    (routes, "route_travel_times"),
+    (routes, "speed_outliers"),
+    (routes, "cell_flow_balance"),
+    (quarters, "restate_quarters"),
+    (quarters, "quarterly_category_drift"),
     (model_table, "volume_check"),
     (model_table, "null_nan_counts"),
     (model_table, "describe_basic"),

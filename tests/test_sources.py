@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripflow import schema as S
+from tripflow.operators.ordering import number_in_order
 from tripflow.plans import publishing
-from tripflow.sources import readers, writers
+from tripflow.sources import readers, storage, writers
 
 GOOD = ["2", "2024-05-09 23:03:45", "2024-05-10 00:05:20", "3", "17.58", "-73.8127", "40.6544",
         "-73.81", "40.83", "70.00", "11.03", "83.53"]
@@ -82,13 +83,42 @@ def test_csv_round_trip_and_chunks(spark, scratch):
     back = publishing.export_model_chunks_job(df, path, rows_per_file=10_000)
     assert back.count() == 25_001
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
-    files = [f for f in os.listdir(path) if f.endswith(".csv")]
-    assert len(files) >= 3
-    for f in files:
-        with open(os.path.join(path, f)) as fh:
+    numbers = sorted(int(f.removeprefix("chunk=")) for f in os.listdir(path) if f.startswith("chunk="))
+    assert numbers == [0, 1, 2]
+    sizes = []
+    for n in numbers:
+        (file,) = [f for f in os.listdir(f"{path}/chunk={n}") if f.endswith(".csv")]
+        with open(f"{path}/chunk={n}/{file}") as fh:
             lines = fh.read().splitlines()
-        assert lines[0].startswith("trip_distance,passenger_count")
-        assert len(lines) - 1 <= 10_000
+        assert lines[0] == "trip_distance,passenger_count,hour,day_of_week,is_weekend,is_rush_hour,fare_amount"
+        sizes.append(len(lines) - 1)
+    assert sizes == [10_000, 10_000, 5_001]
+    some = readers.read_csv_chunks(spark, path, publishing.MODEL_EXPORT_SCHEMA, 1, 2)
+    assert some.count() == 15_001 and {r["chunk"] for r in some.select("chunk").distinct().collect()} == {1, 2}
+    assert "PartitionFilters: [isnotnull(chunk" in some._jdf.queryExecution().toString()
+
+
+def test_rows_are_numbered_in_order(spark):
+    df = spark.range(5000).selectExpr("hash(id) % 50 AS a", "id AS b", "'x' AS `odd name`").repartition(6)
+    numbered = number_in_order(df, ["a", "b"]).collect()
+    expected = sorted((r["a"], r["b"]) for r in df.collect())
+    assert [(r["a"], r["b"]) for r in sorted(numbered, key=lambda r: r["row_number"])] == expected
+    assert sorted(r["row_number"] for r in numbered) == list(range(5000))
+    assert number_in_order(df.limit(0), ["a"]).isEmpty()
+
+
+def test_stored_results_follow_the_files(spark, scratch):
+    calls = []
+
+    def build(df):
+        calls.append(1)
+        return df.selectExpr("sum(id) AS total")
+
+    total = lambda: storage.stored(spark.read.parquet(f"{scratch}/in"), f"totals-{os.path.basename(scratch)}", build).first()["total"]
+    spark.range(10).write.parquet(f"{scratch}/in")
+    assert (total(), total(), len(calls)) == (45, 45, 1)
+    spark.range(5).write.mode("append").parquet(f"{scratch}/in")
+    assert (total(), len(calls)) == (55, 2)
 
 
 def test_partition_overwrite_replaces_only_present_quarters(spark, scratch):

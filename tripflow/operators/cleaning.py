@@ -223,7 +223,13 @@ def clean_trip_stages(
     narrowing, then the final filters), so it is materialized once (see
     `materialized`).
     """
-    deduplicated = drop_duplicates(nans_to_nulls(trips))
+    return clean_distinct_stages(drop_duplicates(nans_to_nulls(trips)), rules, materialize)
+
+
+def clean_distinct_stages(
+    deduplicated: DataFrame, rules: TripCleaningRules = DEFAULT_RULES, materialize: str = "stage"
+) -> CleaningStages:
+    """The trip cleaning of rows without repeats and without NaN."""
     complete = materialized(drop_missing_critical(deduplicated, rules.critical), materialize)
     impute_cols = [c for c in rules.impute if c in complete.columns]
     medians = exact_medians(complete, impute_cols)
@@ -255,12 +261,13 @@ def _tag_first_failure(trips: DataFrame, rules: TripCleaningRules, keep: list[st
 
     Returns the tagged table, the rule names in order and the count of rules.
     """
-    stages = clean_trip_stages(trips, rules)
-    copies = count_copies(nans_to_nulls(trips))
+    # The only shuffle of whole rows; the medians are taken from its result.
+    copies = stage(count_copies(nans_to_nulls(trips)), "copies")
+    medians = exact_medians(drop_missing_critical(copies, rules.critical), [c for c in rules.impute if c in trips.columns])
     tests = [f"{quote(c)} IS NULL" for c in rules.critical if c in trips.columns]
     critical = " OR ".join(tests) if tests else "false"
     raw_keys = [f"{quote(k)} AS {quote('_key_' + k)}" for k in keep]
-    imputed = impute_with(copies.selectExpr("*", f"({critical}) AS _critical", *raw_keys), stages.medians)
+    imputed = impute_with(copies.selectExpr("*", f"({critical}) AS _critical", *raw_keys), medians)
     imputed = with_trip_duration(imputed)
     first_failure = F.when(F.col("_critical"), F.lit(2))
     order = 3

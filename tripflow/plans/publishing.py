@@ -21,10 +21,18 @@ from tripflow.operators import analytics as A
 from tripflow.operators import cleaning as C
 from tripflow.operators import features as FT
 from tripflow.operators import profiling as P
+from tripflow.operators.ordering import number_in_order, number_rows
 from tripflow.plans.trip_reports import cleaned_trips, trip_records
-from tripflow.sources.readers import read_table, type_trip_csv_rows
+from tripflow.sources.readers import read_csv_chunks, read_table, type_trip_csv_rows
 from tripflow.sources.storage import new_run_dir
-from tripflow.sources.writers import file_manifest, write_csv, write_csv_chunks, write_parquet, write_reports
+from tripflow.sources.writers import (
+    file_manifest,
+    write_csv,
+    write_csv_chunks,
+    write_parquet,
+    write_reports,
+    write_single_csv,
+)
 
 log = logging.getLogger("tripflow")
 
@@ -48,11 +56,10 @@ def model_export(processed: DataFrame) -> DataFrame:
 
 
 def export_model_chunks_job(processed: DataFrame, path: str, rows_per_file: int = 10_000) -> DataFrame:
-    """Writes the model table as CSV files of at most `rows_per_file` rows,
-    each with a header, and returns the rows as read back from the files."""
-    write_csv_chunks(model_export(processed), path, rows_per_file)
-    spark = processed.sparkSession
-    return spark.read.option("header", True).option("enforceSchema", False).schema(MODEL_EXPORT_SCHEMA).csv(path)
+    """Writes the model table as numbered CSV files of `rows_per_file` rows, each
+    with a header, and returns the rows as read back from the files."""
+    write_csv_chunks(number_rows(model_export(processed)), path, rows_per_file)
+    return read_csv_chunks(processed.sparkSession, path, MODEL_EXPORT_SCHEMA).drop("chunk")
 
 
 def export_model_chunks(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -138,52 +145,46 @@ class Bundle:
     manifest: DataFrame  # file listing of the written prefix
 
 
+DATASETS = ["processed", "numeric_features", "data_dictionary", "processing_summary", "quarterly_summary", "model_chunks"]
+
+
 def publish_trip_bundle_job(raw: DataFrame, root: str, run_date: _dt.date, run_time: _dt.datetime | None = None) -> Bundle:
-    """Publishes the processed trips and their reports under root/yyyy/MM/dd/.
+    """Cleans raw trips and publishes them and their reports under root/yyyy/MM/dd/."""
+    return publish_cleaned(C.clean_trips(raw), raw, root, run_date, [S.TRIP_ID], run_time)
+
+
+def publish_cleaned(
+    cleaned: DataFrame, raw: DataFrame, root: str, run_date: _dt.date, order: list[str], run_time: _dt.datetime | None = None
+) -> Bundle:
+    """Publishes cleaned trips and their reports under root/yyyy/MM/dd/.
 
     Writes processed (Parquet), numeric_features, data_dictionary,
     processing_summary, quarterly_summary (CSV with headers) and model_chunks
-    (CSV chunks of at most 10,000 rows). Every dataset is overwritten, so a
-    rerun for the same date replaces that date's data; write errors propagate.
+    (numbered CSV chunks of 10,000 rows, in the given order). Every dataset is
+    overwritten, so a rerun for the same date replaces that date's data; write errors
+    propagate. `raw` is the table that the trips were cleaned from.
     """
     spark = raw.sparkSession
     root = root.rstrip("/")
     rel = run_date.strftime("%Y/%m/%d")
     prefix = f"{root}/{rel}"
-    paths = {
-        name: f"{prefix}/{name}"
-        for name in (
-            "processed", "numeric_features", "data_dictionary", "processing_summary",
-            "quarterly_summary", "model_chunks",
-        )
-    }
+    paths = {name: f"{prefix}/{name}" for name in DATASETS}
     rows: dict[str, int] = {}
-    processed_plan = FT.processed_trips(C.clean_trips(raw))
-    rows["processed"] = _observed_write(processed_plan, lambda d: write_parquet(d, paths["processed"]), "processed")
-    processed = spark.read.parquet(paths["processed"])
 
-    rows["numeric_features"] = _observed_write(
-        P.select_numeric(processed), lambda d: write_csv(d, paths["numeric_features"]), "numeric_features"
-    )
-    dictionary = P.data_dictionary(processed, order_by=S.TRIP_ID).withColumn(
-        "example_values", F.to_json("example_values")
-    )
-    rows["data_dictionary"] = _observed_write(
-        dictionary, lambda d: write_csv(d.coalesce(1), paths["data_dictionary"]), "data_dictionary"
-    )
-    summary = processing_summary_of(
-        raw, processed, run_time or _run_time(), processed_size_mb(spark, paths["processed"])
-    )
-    rows["processing_summary"] = _observed_write(
-        summary, lambda d: write_csv(d.coalesce(1), paths["processing_summary"]), "processing_summary"
-    )
-    rows["quarterly_summary"] = _observed_write(
-        A.quarterly_summary(processed), lambda d: write_csv(d.coalesce(1), paths["quarterly_summary"]),
-        "quarterly_summary",
-    )
-    rows["model_chunks"] = _observed_write(
-        model_export(processed), lambda d: write_csv_chunks(d, paths["model_chunks"]), "model_chunks"
-    )
+    def publish(name: str, df: DataFrame, write) -> None:
+        rows[name] = _observed_write(df, lambda d: write(d, paths[name]), name)
+
+    publish("processed", FT.processed_trips(cleaned), write_parquet)
+    processed = spark.read.parquet(paths["processed"])
+    publish("numeric_features", P.select_numeric(processed), write_csv)
+    dictionary = P.data_dictionary(processed, order_by=order[0]).withColumn("example_values", F.to_json("example_values"))
+    publish("data_dictionary", dictionary, write_single_csv)
+    summary = processing_summary_of(raw, processed, run_time or _run_time(), processed_size_mb(spark, paths["processed"]))
+    publish("processing_summary", summary, write_single_csv)
+    publish("quarterly_summary", A.quarterly_summary(processed), write_single_csv)
+    # Ordered by all columns that tell trips apart, so that a rerun writes the same chunks.
+    ordered = number_in_order(processed.select(*{c: None for c in [*order, *S.MODEL_EXPORT_COLUMNS]}), [*order, *S.MODEL_EXPORT_COLUMNS])
+    publish("model_chunks", ordered.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MODEL_EXPORT_SCHEMA.fields], "row_number"), write_csv_chunks)
     listing = spark.createDataFrame(
         [(name, f"{rel}/{name}", rows[name]) for name in paths], "dataset string, path string, rows bigint"
     )

@@ -16,6 +16,7 @@ from tripflow.operators import analytics as A
 from tripflow.operators import cleaning as C
 from tripflow.operators import features as FT
 from tripflow.sources.readers import read_table
+from tripflow.sources.storage import stored
 
 
 def trip_records(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -23,7 +24,9 @@ def trip_records(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def cleaned_trips(spark: SparkSession, table_dir: str) -> DataFrame:
-    return C.clean_trips(trip_records(spark, table_dir))
+    """The cleaned trips, which all reports share: they are cleaned once for the
+    files there are, and again when a file is new or has changed."""
+    return stored(trip_records(spark, table_dir), "cleaned_trips", C.clean_trips)
 
 
 # DuckDB statement of the trip cleaning, shared by the oracles below.

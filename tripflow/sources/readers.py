@@ -40,19 +40,40 @@ def scan_first_available(
     require_rows: bool = False,
 ) -> tuple[str, DataFrame]:
     """Reads the first candidate path that exists (and, when `require_rows`,
-    holds at least one row). Returns the path used and its table."""
+    holds at least one row). Returns the path used and its table. Anything else
+    that is wrong with a path, such as a refused access, is raised."""
     last_error: Exception | None = None
     for path in candidates:
         try:
             df = scan_csv(spark, path, schema)
-            if require_rows and df.isEmpty():
-                continue
-            return path, df
         except AnalysisException as e:
+            if not is_missing(e):
+                raise
             last_error = e
+            continue
+        if not (require_rows and df.isEmpty()):
+            return path, df
     raise FileNotFoundError(f"none of {candidates} could be read") from last_error
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is no such path, or no file in it."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_csv_chunks(
+    spark: SparkSession, folder: str, schema: T.StructType, first: int | None = None, last: int | None = None
+) -> DataFrame:
+    """Rows of the numbered chunks first..last (all by default) that
+    `write_csv_chunks` wrote, with their number in `chunk`. Files of other chunks
+    are not opened."""
+    numbered = T.StructType([*schema.fields, T.StructField("chunk", T.IntegerType())])
+    rows = spark.read.option("header", True).option("enforceSchema", False).schema(numbered).csv(folder)
+    if first is not None:
+        rows = rows.where(F.col("chunk") >= first)
+    return rows if last is None else rows.where(F.col("chunk") <= last)
+
+
 def read_model_chunks(
     spark: SparkSession,
     folder: str,

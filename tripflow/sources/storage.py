@@ -8,9 +8,15 @@ temporary folder: every executor and a restarted driver must see the files.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
+from collections.abc import Callable
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,3 +48,32 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored(source: DataFrame, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`build(source)`, computed once for the files that `source` reads.
+
+    The result is stored under a digest of the path, length and time of every one of
+    these files. As long as they stay the same, later calls read the columns that they
+    need from the stored table, in this session or another. A new or changed file gives
+    another digest and so a new table. `name` tells results of different rules apart.
+    """
+    spark = source.sparkSession
+    files = [unquote(f) for f in source.inputFiles()]
+    if not files:
+        return build(source)
+    # A listing only: the files' content is not read.
+    listed = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+    digests = [F.sum(F.xxhash64(F.lit(seed), *listed.columns).cast("decimal(38, 0)")).cast("string") for seed in range(2)]
+    entry = "/".join([shared_root(spark), "tripflow", "stored", name, "_".join(listed.agg(*digests).first())])
+    try:
+        found = spark.read.schema("path string, schema string").parquet(entry).first()
+    except AnalysisException:
+        found = None
+    if found is None:
+        built, path = build(source), new_run_dir(spark, name)
+        built.write.parquet(path)
+        found = {"path": path, "schema": built.schema.json()}
+        # Written last, so that no reader finds half a table.
+        spark.createDataFrame([(path, found["schema"])], "path string, schema string").coalesce(1).write.mode("overwrite").parquet(entry)
+    return spark.read.schema(T.StructType.fromJson(json.loads(found["schema"]))).parquet(found["path"])

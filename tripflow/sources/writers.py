@@ -34,14 +34,24 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     return write_csv(df.coalesce(1), path)
 
 
-def write_csv_chunks(df: DataFrame, path: str, rows: int = 10_000) -> str:
-    """CSV files of at most `rows` rows, each with a header. File names carry
-    the task number and a per-task chunk counter (`part-NNNNN-...-cNNN`)."""
+def write_csv_chunks(numbered: DataFrame, path: str, rows: int = 10_000, number: str = "row_number") -> str:
+    """Numbered CSV files of `rows` rows each (the last may be smaller), replacing
+    earlier output.
+
+    `numbered` holds every row's position in `number`, which is not written. Chunk n
+    is one file with a header in the folder `chunk=n`, in the order of the positions,
+    so later jobs can read any range of chunks (`read_csv_chunks`).
+    """
+    chunk = F.floor(F.col(number) / rows).cast("int").alias("chunk")
     (
-        df.write.mode("overwrite")
+        numbered.select("*", chunk)
+        .repartition("chunk")
+        .sortWithinPartitions("chunk", number)
+        .drop(number)
+        .write.mode("overwrite")
         .option("header", True)
-        .option("maxRecordsPerFile", rows)
         .option("timestampNTZFormat", NTZ_FORMAT)
+        .partitionBy("chunk")
         .csv(path)
     )
     return path
