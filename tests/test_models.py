@@ -187,3 +187,31 @@ def test_command_line_runs_and_writes_a_query(spark, data_root, scratch, capsys)
     assert main(["run", "quarterly_summary", table_dir, "--out", f"{scratch}/q"]) == 0
     assert spark.read.parquet(f"{scratch}/q").count() > 0
     assert main(["run", "no_such_query", table_dir]) == 2
+
+
+def test_models_are_compared_on_the_same_rows(spark, data_root, scratch):
+    from pyspark.ml import PipelineModel
+
+    folder = str(data_root / "sf0.01")
+    rows = M.with_hashed_split(plans.cleaned_model_rows(spark, folder), "row_id")
+    found = {r["model"]: r for r in plans.choose_fare_model_job(rows, f"{scratch}/model").collect()}
+    assert set(found) == {"linear", "forest_full", "forest_small"}
+    table = rows.toPandas()
+    train, test = table[table["split"] == "train"], table[table["split"] == "test"]
+    assert {(r["train_rows"], r["test_rows"]) for r in found.values()} == {(len(train), len(test))}
+    beta = _lstsq(train, FEATURES, S.FARE)
+    error = beta[0] + test[FEATURES].astype(float) @ beta[1:] - test[S.FARE]
+    r2 = 1 - (error**2).sum() / ((test[S.FARE] - test[S.FARE].mean()) ** 2).sum()
+    assert np.allclose([found["linear"][c] for c in ("rmse", "mae", "r2")], [np.sqrt((error**2).mean()), error.abs().mean(), r2])
+    metrics = plans.linear_fare_metrics(spark, folder).first()
+    assert np.allclose([metrics[c] for c in ("test_rows", "rmse", "mae", "r2")], [len(test), np.sqrt((error**2).mean()), error.abs().mean(), r2])
+    (chosen,) = [r for r in found.values() if r["is_chosen"]]
+    assert chosen["rmse"] == min(r["rmse"] for r in found.values()) and all(r["r2"] > 0 for r in found.values())
+    saved = PipelineModel.load(f"{scratch}/model").transform(rows.where("split = 'test'"))
+    assert math.isclose(M.regression_metrics(saved, S.FARE).first()["rmse"], chosen["rmse"], rel_tol=1e-9)
+    coefficients = {r["term"]: r["coefficient"] for r in plans.linear_fare_model(spark, folder).collect()}
+    assert np.allclose([coefficients[t] for t in ["intercept", *FEATURES]], beta, rtol=1e-6, atol=1e-8)
+    errors = {r["row_id"]: r["error"] for r in plans.prediction_errors(spark, folder).collect()}
+    assert np.allclose([errors[i] for i in test["row_id"]], error)
+    none = plans.choose_fare_model_job(rows.limit(0), f"{scratch}/none").collect()
+    assert len(none) == 3 and not any(r["is_chosen"] for r in none)

@@ -16,7 +16,7 @@ from tripflow.operators import cleaning as C
 from tripflow.operators import features as FT
 from tripflow.operators import modeling as M
 from tripflow.operators.ordering import number_in_order
-from tripflow.plans.publishing import MODEL_EXPORT_SCHEMA, Bundle, load_trip_csv_job, publish_cleaned
+from tripflow.plans.publishing import MODEL_EXPORT_SCHEMA, Bundle, load_trip_csv_job, model_export, publish_cleaned
 from tripflow.sources.readers import is_missing, read_csv_chunks, read_table, type_trip_csv_rows
 from tripflow.sources.storage import new_run_dir, stage, stored
 from tripflow.sources.synthetic import generate_trips
@@ -108,8 +108,7 @@ def train_on_csv_chunks_job(
     spark, path = trips.sparkSession, f"{folder}/model_chunks"
     timed = FT.add_time_features(trips)
     ordered = number_in_order(timed.select(*trips.columns, *[c for c in S.MODEL_FEATURES if c not in trips.columns]), trips.columns)
-    export = [F.col(f.name).cast(f.dataType).alias(f.name) for f in MODEL_EXPORT_SCHEMA.fields]
-    write_csv_chunks(ordered.select(*export, "row_number"), path, rows_per_chunk)
+    write_csv_chunks(model_export(ordered, "row_number"), path, rows_per_chunk)
     rows = read_csv_chunks(spark, path, MODEL_EXPORT_SCHEMA)
     if last is None:
         count = math.ceil(ordered.count() / rows_per_chunk)

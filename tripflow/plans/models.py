@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +95,42 @@ def forest_feature_importance(spark: SparkSession, table_dir: str) -> DataFrame:
     return M.feature_importance(model, FEATURES, spark, descending=True)
 
 
+#: The forests that compete with the linear model: trees and greatest depth.
+FORESTS = {"forest_full": (20, 10), "forest_small": (10, 5)}
+
+
+def choose_fare_model_job(rows: DataFrame, model_path: str) -> DataFrame:
+    """Fits every fare model on the rows whose `split` is train, measures them on the
+    others, and saves the one with the smallest error, replacing any earlier one.
+
+    The saved model takes the six feature columns, whichever kind won. Returns one row
+    for each model; errors are NULL when it could not be fitted or there is no test row.
+    """
+    spark = rows.sparkSession
+    rows = stage(rows.select(*[F.col(c).cast("double").alias(c) for c in [*FEATURES, LABEL]], "split"), "choose_fare_model")
+    train, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
+    train_rows, test_rows = train.count(), test.count()
+    fitted = {name: M.fit_forest_pipeline(train, FEATURES, LABEL, *size, S.SEED) if train_rows else None for name, size in FORESTS.items()}
+    linear = _fit_or_none(train, FEATURES, LABEL)
+    fitted["linear"] = linear and PipelineModel([VectorAssembler(inputCols=FEATURES, outputCol="features"), linear])
+    errors = {}
+    for name, model in fitted.items():
+        found = M.regression_metrics(model.transform(test), LABEL).first() if model else None
+        errors[name] = [found and found[c] for c in ("rmse", "mae", "r2")]
+    best = min((name for name in errors if errors[name][0] is not None), key=lambda name: (errors[name][0], name), default=None)
+    if best:
+        log.info("chosen model: %s, saved at %s", best, M.save_model(fitted[best], model_path))
+    return spark.createDataFrame(
+        [(name, train_rows, test_rows, *errors[name], name == best) for name in sorted(errors)],
+        "model string, train_rows bigint, test_rows bigint, rmse double, mae double, r2 double, is_chosen boolean",
+    )
+
+
+def choose_fare_model(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The fare models side by side on the same unseen rows, and which one is best."""
+    return choose_fare_model_job(_hashed(spark, table_dir), new_run_dir(spark, "choose_fare_model") + "/model")
+
+
 @dataclass
 class ForestRun:
     audit: DataFrame

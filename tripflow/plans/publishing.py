@@ -48,10 +48,11 @@ def _observed_write(df: DataFrame, write, name: str) -> int:
     return int(obs.get["rows"])
 
 
-def model_export(processed: DataFrame) -> DataFrame:
-    """The seven model-table columns, in export order, from processed trips."""
+def model_export(processed: DataFrame, *kept: str) -> DataFrame:
+    """The seven model-table columns, in export order, from processed trips, then
+    the columns `kept`."""
     return processed.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in MODEL_EXPORT_SCHEMA.fields]
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in MODEL_EXPORT_SCHEMA.fields], *kept
     )
 
 
@@ -182,9 +183,11 @@ def publish_cleaned(
     summary = processing_summary_of(raw, processed, run_time or _run_time(), processed_size_mb(spark, paths["processed"]))
     publish("processing_summary", summary, write_single_csv)
     publish("quarterly_summary", A.quarterly_summary(processed), write_single_csv)
-    # Ordered by all columns that tell trips apart, so that a rerun writes the same chunks.
-    ordered = number_in_order(processed.select(*{c: None for c in [*order, *S.MODEL_EXPORT_COLUMNS]}), [*order, *S.MODEL_EXPORT_COLUMNS])
-    publish("model_chunks", ordered.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MODEL_EXPORT_SCHEMA.fields], "row_number"), write_csv_chunks)
+    # Ordered by all written columns too, so that a rerun writes the same chunks.
+    columns = list(dict.fromkeys([*order, *S.MODEL_EXPORT_COLUMNS]))
+    ordered = number_in_order(processed.select(*columns), columns)
+    write_csv_chunks(model_export(ordered, "row_number"), paths["model_chunks"])
+    rows["model_chunks"] = ordered.count()
     listing = spark.createDataFrame(
         [(name, f"{rel}/{name}", rows[name]) for name in paths], "dataset string, path string, rows bigint"
     )
