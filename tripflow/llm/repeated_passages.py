@@ -35,7 +35,8 @@ LENGTH = 50
 TOKEN = 8
 #: Text that one task looks at together, before and after the shuffle.
 BATCH_BYTES = 8 << 20
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 6 << 20
+WINDOW_BYTES = 1 << 20
 SAMPLE_ROWS = 300
 MAX_RANGES = 4096
 
@@ -56,35 +57,54 @@ def _words(flat: np.ndarray) -> np.ndarray:
     return word[: len(flat)]
 
 
-def _stretches(flat: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, start in `flat`, number of strings, token) of the stretches
-    of neighbouring strings that share a token."""
-    word = _words(flat)
-    least = _mix(word)
+def _leaders(flat: np.ndarray, ends: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, start in `flat`, token) of the strings that start from `first`
+    up to `last`."""
+    least = _mix(_words(flat[first : last + LENGTH - 1]))
     span, width = LENGTH - TOKEN + 1, 1
     while width < span:  # the smallest hash of the next `width` places
         step = min(width, span - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    ends = np.cumsum(sizes)
-    begins = ends - sizes
-    of = np.repeat(np.arange(len(sizes)), np.maximum(0, sizes - LENGTH + 1))
-    if not len(of):
+    at = np.arange(first, last)
+    of = np.searchsorted(ends, at, side="right")
+    inside = at + LENGTH <= ends[of]
+    return of[inside], at[inside], least[at[inside] - first]
+
+
+def _stretches(flat: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, start in `flat`, number of strings, token) of the stretches
+    of neighbouring strings that share a token."""
+    ends, found = np.cumsum(sizes), []
+    # The text is looked at in windows, as hashing takes many times its memory.
+    for first in range(0, len(flat), WINDOW_BYTES):
+        of, at, token = _leaders(flat, ends, first, min(first + WINDOW_BYTES, len(flat)))
+        new = np.flatnonzero(np.concatenate([[True], (token[1:] != token[:-1]) | (of[1:] != of[:-1])])[: len(of)])
+        found.append((of[new], at[new], np.diff(np.append(new, len(of))), token[new]))
+    if not found:
         none = np.empty(0, np.int64)
         return none, none, none, np.empty(0, np.uint64)
-    strings = np.maximum(0, sizes - LENGTH + 1)
-    at = np.arange(len(of)) + np.repeat(begins - (np.cumsum(strings) - strings), strings)
-    chosen = least[at]
-    new = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (of[1:] != of[:-1])]))
-    return of[new], at[new], np.diff(np.append(new, len(of))), chosen[new]
+    of, at, count, token = (np.concatenate(x) for x in zip(*found))
+    # A stretch that goes on in the next window is one.
+    new = np.flatnonzero(np.concatenate([[True], (token[1:] != token[:-1]) | (of[1:] != of[:-1])])[: len(of)])
+    return of[new], at[new], np.add.reduceat(count, new) if len(new) else count, token[new]
 
 
 def _digests(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """A hash of each stretch, from one running sum over all bytes."""
-    power = np.cumprod(np.full(len(flat) + 1, _ODD, np.uint64))
-    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(flat.astype(np.uint64) + _ODD) * power[:-1])])
-    # Multiplying up to the last place makes sums from different places alike.
-    return _mix((running[start + length] - running[start]) * power[len(flat) - start]) ^ length.astype(np.uint64)
+    """A hash of each stretch, from one running sum over the bytes of a window.
+    The stretches are in order."""
+    digest = np.empty(len(start), np.uint64)
+    power = np.cumprod(np.full(WINDOW_BYTES + int(length.max(initial=0)) + 1, _ODD, np.uint64))
+    for first in range(0, len(flat), WINDOW_BYTES):
+        some = slice(*np.searchsorted(start, [first, first + WINDOW_BYTES]))
+        if some.start == some.stop:
+            continue
+        begin, end = start[some] - first, (start + length)[some] - first
+        data = flat[first : first + end.max()].astype(np.uint64)
+        running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(data + _ODD) * power[: len(data)])])
+        # Multiplying up to the same place makes sums from different places alike.
+        digest[some] = (running[end] - running[begin]) * power[WINDOW_BYTES - begin]
+    return _mix(digest) ^ length.astype(np.uint64)
 
 
 def equal_suffixes(word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
