@@ -65,14 +65,14 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def recurring_lines(docs: DataFrame, min_places: int = MIN_PLACES) -> DataFrame:
     """Lines of a recurring template: key (of the document), at (line number)."""
-    lines = stage(_lines(docs).drop("line"), "lines")
+    lines = stage(_lines(docs), "lines")
     # A line that stands alone in its text has no surroundings; all such lines
     # count as one place.
     spots = lines.select("leaf", "body", F.coalesce("place", F.lit(0)).alias("place")).distinct()
     busy = spots.groupBy("leaf").agg(F.count_distinct("place").alias("places")).where(F.col("places") >= min_places)
     busy = stage(busy.select("leaf"), "leaves")
     weight = spots.groupBy("body").agg(F.count("*").alias("weight"))
-    texts = _lines(docs).select("leaf", "body", "line").join(busy, "leaf", "left_semi").dropDuplicates(["body"])
+    texts = lines.select("leaf", "body", "line").join(busy, "leaf", "left_semi").dropDuplicates(["body"])
     tokens = stage(
         texts.join(weight, "body").select("leaf", "body", "weight", F.posexplode(F.split("line", " ")).alias("nth", "token")),
         "tokens",
