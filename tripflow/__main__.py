@@ -14,14 +14,25 @@ import argparse
 import inspect
 import sys
 
-from tripflow.plans import forecast, model_table, models, publishing, trip_profiles, trip_reports
+from tripflow.plans import (
+    csv_trips,
+    forecast,
+    model_table,
+    models,
+    publishing,
+    quarters,
+    routes,
+    trip_profiles,
+    trip_reports,
+)
 from tripflow.streaming import trips as streams
 
-MODULES = [trip_reports, trip_profiles, model_table, models, publishing, forecast, streams]
+MODULES = [trip_reports, trip_profiles, routes, quarters, csv_trips, model_table, models, publishing, forecast, streams]
 
 
 def named_queries() -> dict[str, object]:
-    """Every documented public function of the plan modules that takes (spark, table_dir)."""
+    """Every documented public function of the plan modules that takes (spark, table_dir),
+    and perhaps parameters with a default."""
     found = {}
     for module in MODULES:
         for name, fn in vars(module).items():
@@ -29,7 +40,8 @@ def named_queries() -> dict[str, object]:
                 continue
             if not (fn.__doc__ or "").strip():
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "table_dir"]:
+            given = inspect.signature(fn).parameters
+            if [n for n, p in given.items() if p.default is p.empty] == ["spark", "table_dir"]:
                 found[name] = fn
     return found
 

@@ -23,9 +23,9 @@ def trip_records(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "trip_records")
 
 
+# All reports share the cleaned trips: they are cleaned once for the files there are,
+# and again when a file is new or has changed.
 def cleaned_trips(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The cleaned trips, which all reports share: they are cleaned once for the
-    files there are, and again when a file is new or has changed."""
     return stored(trip_records(spark, table_dir), "cleaned_trips", C.clean_trips)
 
 
