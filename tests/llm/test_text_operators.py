@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tripflow.llm import bpe, compression_quality, line_templates, near_duplicates, repeated_passages, source_mix
 from tripflow.llm import weighted_fingerprints as fingerprints
@@ -183,6 +184,18 @@ def test_encoding_in_pieces_equals_one_pass(docs, texts):
             assert bytes(r["token_ids"]) == codec.encode([text])[0].tobytes() and r["decoded"] == text
 
 
+def test_tokens_and_texts_are_those_of_the_tokenizers_library(texts):
+    library = Tokenizer.from_str(bpe.read_definition())
+    codec, rng = bpe.Codec(bpe.read_definition()), random.Random(8)
+    # Made-up texts: special tokens, whole and broken, between letters, signs and white space.
+    parts = ["<|endoftext|>", "<|endof", "text|>", " ", "  ", "\n", "'s", "é", "日本", "🙂", "\u00a0", "7", "word", "\0"]
+    hostile = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(300)]
+    for text in [t or "" for t in texts.values()] + hostile:
+        (ids,) = codec.encode([text])
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+        assert codec.decode([ids]) == [library.decode(ids.tolist(), skip_special_tokens=False)]
+
+
 def test_joined_pieces_of_hostile_texts():
     codec, rng = bpe.Codec(bpe.read_definition()), random.Random(2)
     parts = ["the ", " ", "\n", "\t", "'s", "'", "a", "ab", "é", "漢", "🙂", "12", "<|endoftext|>", "!!", "　", "'re"]

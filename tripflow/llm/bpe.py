@@ -9,6 +9,7 @@ right. From there on both sides are what one pass over the whole text gives.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.common import read_table, text_of
+from tripflow.llm.token_alignment import ByteTokens
 
 PIECE_CHARS = 32_768
 #: Texts encoded in one call, in characters; bounds the memory of a task.
@@ -29,28 +31,22 @@ AGREE = 3
 
 
 class Codec:
-    """A byte-level tokenizer that can also join encoded neighbours."""
+    """A plain byte-level tokenizer that can also join encoded neighbours."""
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        # In a byte-level vocabulary every character of a token stands for a byte.
-        size = max(self.tokenizer.get_vocab().values()) + 1
-        self.width = np.zeros(size, dtype=np.int64)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.width[i] = len(token.encode()) if token in self.special else len(token)
+        added = json.loads(definition)["added_tokens"]
+        if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
+            raise ValueError("special tokens must stand for their string alone")
+        self.special = {t["content"]: t["id"] for t in added}
+        self.tokens = ByteTokens(definition, specials=True)
+        spelled = dict(enumerate(self.tokens.bytes)) | {i: s.encode() for s, i in self.special.items()}
+        self.width = np.array([len(spelled.get(i, b"")) for i in range(max(spelled) + 1)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        done = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4") for e in done]
+        return [self.tokens.encode(text).astype("<u4", copy=False) for text in texts]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+        return [self.tokens.encoding.decode(i.tolist()) for i in ids]
 
     def join(self, left: tuple[bytes, np.ndarray], right: tuple[bytes, np.ndarray], reach: int = 8) -> tuple[bytes, np.ndarray]:
         """The tokens of both texts together, as one pass would give them."""
@@ -152,7 +148,11 @@ def encode_documents(
         .withColumn("text_hash", F.sha2("text", 256))
     )
     specials = sorted(_codec(definition).special)
-    cut = F.udf(lambda text: cut_text(text, piece_chars, specials, longest_special), "array<string>")
+
+    @F.pandas_udf("array<string>")
+    def cut(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: cut_text(text, piece_chars, specials, longest_special))
+
     id_type = docs.schema["doc_id"].dataType.simpleString()
     joined = (
         long_texts.select("doc_id", "text_hash", "copies", F.posexplode(cut("text")).alias("at", "piece"))

@@ -35,27 +35,31 @@ TABLE_CHARS = 1_000_000
 
 
 class ByteTokens:
-    """A byte-level BPE vocabulary from the definition of a tokenizer."""
+    """A byte-level BPE vocabulary from the definition of a tokenizer.
 
-    def __init__(self, definition: str):
+    With `specials`, the strings of special tokens in a text become those tokens;
+    without, they are plain text.
+    """
+
+    def __init__(self, definition: str, specials: bool = False):
         import tiktoken
 
         parts = json.loads(definition)
         split = parts["pre_tokenizer"]
         if parts["normalizer"] or split["type"] != "ByteLevel" or split["add_prefix_space"]:
-            raise ValueError("the first tokenizer must be a plain byte-level one")
+            raise ValueError("the tokenizer must be a plain byte-level one")
         # Printable bytes stand for themselves, the others for characters from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         byte = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
-        special = {t["content"] for t in parts["added_tokens"]}
+        special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         ranks = {bytes(byte[c] for c in token): i for token, i in parts["model"]["vocab"].items() if token not in special}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special if specials else {})
         spelled = {i: token for token, i in ranks.items()}
         self.bytes = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
 
     def encode(self, piece: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(piece, disallowed_special=())
+        return self.encoding.encode_to_numpy(piece, allowed_special="all", disallowed_special=())
 
 
 class PieceTokens:
