@@ -8,13 +8,10 @@ Registers of two texts agree with the probability Jaccard similarity of their
 shingles. Texts that agree on all registers of a band meet, and the Jaccard
 similarity of their shingle sets decides whether they are linked.
 
-Documents that meet in groups of up to `SMALL` are all compared with each other.
-Larger groups can hold any share of the corpus, so they are never paired off in
-full. In each round documents are put in a random order, and each is
-compared with the first and the last of all that it meets. Groups whose members
-are then not all connected go on to the next round, until `PATIENCE` rounds in
-a row have brought no new link. So every round compares each document at most
-twice, however large its groups are.
+Groups can hold any share of the corpus, so they are never paired off. In each
+round documents are put in a random order, and each is compared with the first and
+the last of all that it meets. That connects most copies at once, however large
+their groups are. Rounds go on as long as a good part of the compared pairs is alike.
 
 An exact join finds the links that the rounds have left. With the shingles of all
 sets in one order, two similar sets share one among the first fifth of each. The
@@ -37,8 +34,8 @@ WORDS = 5
 SIMILAR = 0.8
 #: At a similarity of 0.8 all 20 bands miss a pair once in 30,000 times.
 BANDS, ROWS = 20, 4
-PATIENCE = 2
-SMALL = 16
+#: Part of a round's pairs that must be alike for another round.
+ALIKE = 0.1
 #: Counters that tell rare shingles from frequent ones. Shingles can share one.
 COUNTERS = 1 << 18
 
@@ -194,7 +191,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     sizes = met.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    met = stage(met.join(sizes, "band").select("band", "doc", "size"), "bands")
+    met = stage(met.join(sizes, "band", "left_semi"), "bands")
     needed = met.select(F.col("doc").alias("needed")).distinct()
     sets = stage(
         texts.join(needed, texts["doc_id"] == needed["needed"])
@@ -217,42 +214,40 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 def _connected(met: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, component) of the documents that meet in a band."""
     names = met.select(F.col("doc").alias("node"), F.col("doc").alias("component")).distinct()
-    small = met.where(F.col("size") <= SMALL).select("band", "doc")
-    pairs = small.withColumnRenamed("doc", "a").join(small.withColumnRenamed("doc", "b"), "band").where("a < b")
-    links = stage(_similar(pairs.select("a", "b").distinct(), sets), "links")
-    names = stage(_renamed(names, links), "parts")
-    met = met.where(F.col("size") > SMALL).select("band", "doc")
-    groups = _unconnected(met, names)
-    idle, order = 0, np.zeros(1, np.uint64)
-    while idle < PATIENCE and not groups.isEmpty():
+    groups = met.withColumn("part", F.col("doc"))
+    order, alike = np.zeros(1, np.uint64), 1.0
+    while alike >= ALIKE and not groups.isEmpty():
         order += _STEP
         # XOR with a constant puts the ids in another order, and twice undoes it.
         key = F.lit(int(_mix(order)[0] >> np.uint64(1)))
         place = F.struct(F.col("doc").bitwiseXOR(key).alias("doc"), "part")
         ends = groups.groupBy("band").agg(F.min(place).alias("low"), F.max(place).alias("high"))
         other = lambda end: F.when(F.col(f"{end}.part") != F.col("part"), F.col(end))
-        pairs = (
+        pairs = stage(
             groups.join(ends, "band")
             .groupBy("doc", "part")
             .agg(F.min(other("low")).alias("low"), F.max(other("high")).alias("high"))
             .select("doc", "part", F.explode(F.array("low", "high")).alias("end"))
             .where("end is not null")
             .select(F.col("doc").alias("a"), F.col("end.doc").bitwiseXOR(key).alias("b"), F.col("part").alias("part_a"), F.col("end.part").alias("part_b"))
-            .distinct()
+            .distinct(),
+            "pairs",
         )
-        links = stage(_similar(pairs, sets).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct(), "links")
-        if links.isEmpty():
-            idle += 1
-            continue
-        idle = 0
-        names = stage(_renamed(names, links), "parts")
-        groups = _unconnected(groups.select("band", "doc"), names)
+        links = stage(_similar(pairs, sets), "links")
+        alike = links.count() / max(pairs.count(), 1)
+        if alike:
+            names = stage(_renamed(names, _between_parts(links)), "parts")
+            groups = _unconnected(groups.select("band", "doc"), names)
     if groups.isEmpty():
         return names
-    links = stage(_similar(_sharing_rare_shingles(groups, sets), sets).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct(), "links")
+    links = stage(_between_parts(_similar(_sharing_rare_shingles(groups, sets), sets)), "links")
     return names if links.isEmpty() else stage(_renamed(names, links), "parts")
 
 
+def _between_parts(links: DataFrame) -> DataFrame:
+    return links.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct()
+
+
 def _first_shingles(counts: np.ndarray):
     """Maps documents to the shingles of which any similar document has one."""
 
@@ -328,12 +323,16 @@ def _unconnected(met: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets reach the threshold."""
+    """The pairs (a, b) whose shingle sets reach the threshold.
+
+    Many pairs share their `b`, so its set is the one that travels with them: equal
+    sets follow each other in the shuffle and compress well.
+    """
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
     either = F.size("left") + F.size("right") - shared
-    return pairs.join(left, "a").join(right, "b").where(shared >= SIMILAR * either).drop("left", "right")
+    return pairs.join(right, "b").join(left, "a").where(shared >= SIMILAR * either).drop("left", "right")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
