@@ -101,6 +101,16 @@ def test_data_dictionary_examples_in_key_order(spark):
     assert rows["id"]["data_type"] == "bigint"
 
 
+def test_data_dictionary_finds_examples_far_down_without_sorting_all_cells(spark):
+    rows = [(i, i if i >= 300 else None, None if i % 2 else -0.0) for i in range(399, -1, -1)]
+    df = spark.createDataFrame([(None, 7, float("nan")), *rows], "id bigint, late bigint, d double")
+    found = P.data_dictionary(df, order_by="id")
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    examples = {r["column_name"]: r["example_values"] for r in found.collect()}
+    # A row without a key comes first.
+    assert examples == {"id": ["0", "1", "2"], "late": ["7", "300", "301"], "d": ["0.0", "0.0", "0.0"]}
+
+
 def test_quality_score(spark):
     df = spark.createDataFrame([(1, None), (2, float("nan")), (3, 1.0), (4, 2.0)], "a int, b double")
     r = P.quality_score(df).first()

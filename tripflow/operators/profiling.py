@@ -189,25 +189,24 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     )
 
 
-def _typed_long_forms(df: DataFrame, columns: list[str], keep: list[str] = ()) -> list[DataFrame]:
-    """Long forms (kept..., column_name, value) of the columns, one per data
-    type, so values keep their own type: grouping compares them natively
-    instead of formatting every value as text. Floating NaN is read as NULL
-    and -0.0 as 0.0."""
+def _grouped_value(df: DataFrame, name: str) -> str:
+    """A column's SQL value for grouping: floating NaN is read as NULL and -0.0 as 0.0."""
+    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+        return f"CASE WHEN {_dbl_sql(name)} = 0 THEN 0.0D ELSE {_dbl_sql(name)} END"
+    return _q(name)
+
+
+def _typed_long_forms(df: DataFrame, columns: list[str]) -> list[DataFrame]:
+    """Long forms (column_name, value) of the columns, one per data type, so
+    values keep their own type: grouping compares them natively instead of
+    formatting every value as text."""
     by_type: dict[str, list[str]] = {}
     for c in columns:
         by_type.setdefault(df.schema[c].dataType.simpleString(), []).append(c)
-    forms = []
-    for cols in by_type.values():
-        exprs = {}
-        for c in cols:
-            if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-                v = _dbl_sql(c)
-                exprs[c] = f"CASE WHEN {v} = 0 THEN 0.0D ELSE {v} END"
-            else:
-                exprs[c] = _q(c)
-        forms.append(_melt(df, exprs, keep).filter(F.col("value").isNotNull()))
-    return forms
+    return [
+        _melt(df, {c: _grouped_value(df, c) for c in cols}).filter(F.col("value").isNotNull())
+        for cols in by_type.values()
+    ]
 
 
 def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -450,40 +449,51 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 50) -> DataFrame:
     )
 
 
-def data_dictionary(df: DataFrame, order_by: str | None = None, examples: int = 3) -> DataFrame:
-    """Per column: type, fill counts, exact distinct count and the first
-    `examples` non-NULL values as text in `order_by` order ("No data" if none).
+def _first_values(
+    df: DataFrame, filled: dict[str, int], order_by: str | None, examples: int, rows: int = 100
+) -> dict[str, list[str]]:
+    """The first `examples` non-NULL values of each column as text, in `order_by` order.
 
-    The example pick is a row_number limit per column; Spark applies that
-    limit on each map task before the shuffle, so at most `examples` rows per
-    column and task move.
+    The first `rows` rows of the order hold them for most columns. A column that has
+    more values than were found there gets its own pass. Each pass keeps only its
+    first rows in every task, so the table is never sorted.
     """
+
+    key = F.col(_q(order_by)) if order_by else None
+
+    def first(some: DataFrame, n: int) -> DataFrame:
+        return some.orderBy(key.asc_nulls_first()).limit(n) if order_by else some.limit(n)
+
+    head = df
+    if order_by:
+        # Only rows up to the last key that can be among the first are compared whole.
+        last = first(df.select(key.alias("key")), rows).agg(F.max("key"))
+        head = df.filter(key.isNull() | (key <= last.scalar()))
+    texts = {c: f"CAST({_grouped_value(df, c)} AS STRING)" for c in filled}
+    seen = first(head, rows).selectExpr(*[f"{v} AS v{i}" for i, v in enumerate(texts.values())]).collect()
+    found = {}
+    for i, (c, text) in enumerate(texts.items()):
+        found[c] = [r[i] for r in seen if r[i] is not None][:examples]
+        if len(found[c]) < min(examples, filled[c]):
+            found[c] = [r[0] for r in first(df.filter(f"NOT {_missing_sql(df, c)}"), examples).selectExpr(text).collect()]
+    return found
+
+
+def data_dictionary(df: DataFrame, order_by: str | None = None, examples: int = 3) -> DataFrame:
+    """Per column: type, fill counts, exact distinct count and the first
+    `examples` non-NULL values as text in `order_by` order ("No data" if none)."""
     stats = null_profile(df)
-    uniq = distinct_counts(df, df.columns)
-
-    key = _q(order_by) if order_by else "0"
-    w = Window.partitionBy("column_name").orderBy("_key")
-    firsts = [
-        long.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") <= examples)
-        .select("column_name", "_rn", F.col("value").cast("string").alias("value"))
-        for long in _typed_long_forms(df, df.columns, keep=[f"{key} AS _key"])
-    ]
-    chosen = firsts[0]
-    for p in firsts[1:]:
-        chosen = chosen.unionByName(p)
-    picked = (
-        chosen.groupBy("column_name")
-        .agg(F.array_sort(F.collect_list(F.struct("_rn", "value"))).alias("_ex"))
-        .select("column_name", F.transform("_ex", lambda s: s["value"]).alias("example_values"))
+    filled = {r["column_name"]: r["non_null_count"] for r in stats.collect()}
+    firsts = _first_values(df, filled, order_by, examples)
+    picked = df.sparkSession.createDataFrame(
+        [(c, v or ["No data"]) for c, v in firsts.items()], "column_name string, example_values array<string>"
     )
     return (
-        stats.join(uniq, "column_name", "left")
-        .join(picked, "column_name", "left")
+        stats.join(distinct_counts(df, df.columns), "column_name")
+        .join(picked, "column_name")
         .select(
             "column_name", "data_type", "non_null_count", "null_count", "null_percentage",
-            F.coalesce("unique_values", F.lit(0)).cast("bigint").alias("unique_values"),
-            F.coalesce("example_values", F.array(F.lit("No data"))).alias("example_values"),
+            "unique_values", "example_values",
         )
     )
 

@@ -61,14 +61,17 @@ def _groups(targets: list[_Target]) -> dict[tuple[int, float, float], int]:
 
 
 def _bracket_entries(values: DataFrame, names: list[str], groups, payload) -> DataFrame:
-    """One (g, ...) row per value and open bracket g that holds it."""
-    entries = []
+    """One (g, ...) row per value and open bracket g that holds it.
+
+    The brackets of a column don't overlap, so a value is in one of them at most.
+    """
+    entries: dict[int, str] = {}
     for (col, lo, hi), g in groups.items():
         v = quote(names[col])
         inside = f"{v} >= {double_literal(lo)} AND {v} <= {double_literal(hi)}"
-        entries.append(f"CASE WHEN {inside} THEN {payload(g, v, lo, hi)} END")
-    arr = f"filter(array({', '.join(entries)}), e -> e IS NOT NULL)"
-    return values.selectExpr(f"explode({arr}) AS e").select("e.*")
+        entries[col] = entries.get(col, "") + f" WHEN {inside} THEN {payload(g, v, lo, hi)}"
+    arr = f"array({', '.join(f'CASE{e} END' for e in entries.values())})"
+    return values.selectExpr(f"explode({arr}) AS e").filter("e IS NOT NULL").select("e.*")
 
 
 def _histogram_round(values: DataFrame, names: list[str], targets: list[_Target], buckets: int) -> None:
