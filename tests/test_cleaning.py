@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripflow import schema as S
 from tripflow.operators import cleaning as C
+from tripflow.operators import profiling as P
 
 T0 = dt.datetime(2024, 3, 1, 8, 0, 0)
 
@@ -71,6 +72,24 @@ def test_output_schema(spark):
     assert types["trip_id"] == "bigint" and types[S.PICKUP] == "timestamp_ntz"
 
 
+def test_steps_that_share_the_sets_of_equal_trips_agree_with_each_alone(spark, monkeypatch):
+    nan = float("nan")
+    rows = [_trip(1, tip=nan), _trip(1, tip=nan), _trip(1, tip=None), _trip(2, fare=None), _trip(3, fare=600.0), _trip(4), _trip(5, tip=3.0)]
+    trips = _trips(spark, rows)
+    alone = [P.duplicate_count(trips).collect(), C.cleaning_audit(trips).collect(), sorted(C.clean_trips(trips).collect())]
+    sets = C.trip_sets(trips)
+    # Whole trips are not grouped again, nor are medians searched for.
+    for name in ("count_copies", "drop_duplicates", "exact_medians"):
+        monkeypatch.setattr(C, name, None)
+    shared = [
+        P.duplicate_count(trips, sets.exact).collect(),
+        C.cleaning_audit(trips, sets=sets).collect(),
+        sorted(C.clean_trips(trips, sets=sets).collect()),
+    ]
+    assert shared == alone
+    assert shared[0][0]["duplicate_rows"] == 1 and shared[1][0]["rows_removed"] == 2
+
+
 def test_audit_laws(spark):
     rows = [_trip(1)] * 3 + [_trip(2, fare=None), _trip(3, fare=600.0), _trip(4, passengers=8),
                              _trip(5, distance=120.0), _trip(6, minutes=400.0), _trip(7), _trip(8)]

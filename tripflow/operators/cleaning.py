@@ -117,6 +117,16 @@ def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
 
 
+def merge_missing(sets: DataFrame, name: str = "copies") -> DataFrame:
+    """Sets of rows with their copies, from `count_copies`, put together where they
+    are equal once NaN is read as NULL. Sets without NaN are not grouped again."""
+    tests = [f"isnan({quote(f.name)})" for f in sets.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    if not tests or not sets.selectExpr(f"count_if({' OR '.join(tests)})").first()[0]:
+        return sets
+    keys = [quote(c) for c in sets.columns if c != name]
+    return stage(nans_to_nulls(sets).groupBy(*keys).agg(F.sum(name).alias(name)), "copies")
+
+
 def drop_missing_critical(df: DataFrame, columns=S.CRITICAL_COLUMNS) -> DataFrame:
     """Drops rows missing any critical value (NULL, or NaN in a floating column)."""
     tests = [missing_sql(df, c) for c in columns if c in df.columns]
@@ -186,6 +196,26 @@ def with_trip_duration(df: DataFrame, pickup=S.PICKUP, dropoff=S.DROPOFF) -> Dat
     return df.select("*", trip_duration_minutes(F.col(quote(pickup)), F.col(quote(dropoff))).alias(S.DURATION))
 
 
+@dataclass
+class TripSets:
+    """The sets of equal raw trips, stored for all steps that need them."""
+
+    exact: DataFrame  # with copies; NaN and NULL differ
+    copies: DataFrame  # with copies; NaN is read as NULL
+    medians: dict[str, float | None]  # of the distinct trips with all critical values
+
+
+def trip_sets(trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES) -> TripSets:
+    """Groups whole trips once, for counting repeats, the audit and the cleaning."""
+    exact = stage(count_copies(trips), "copies")
+    copies = merge_missing(exact)
+    return TripSets(exact, copies, _copies_medians(copies, rules))
+
+
+def _copies_medians(copies: DataFrame, rules: TripCleaningRules) -> dict[str, float | None]:
+    return exact_medians(drop_missing_critical(copies, rules.critical), [c for c in rules.impute if c in copies.columns])
+
+
 @dataclass
 class CleaningStages:
     """The intermediate tables of one trip cleaning run."""
@@ -227,12 +257,16 @@ def clean_trip_stages(
 
 
 def clean_distinct_stages(
-    deduplicated: DataFrame, rules: TripCleaningRules = DEFAULT_RULES, materialize: str = "stage"
+    deduplicated: DataFrame,
+    rules: TripCleaningRules = DEFAULT_RULES,
+    materialize: str = "stage",
+    medians: dict[str, float | None] | None = None,
 ) -> CleaningStages:
-    """The trip cleaning of rows without repeats and without NaN."""
+    """The trip cleaning of rows without repeats and without NaN. Medians that are
+    known already need no passes."""
     complete = materialized(drop_missing_critical(deduplicated, rules.critical), materialize)
-    impute_cols = [c for c in rules.impute if c in complete.columns]
-    medians = exact_medians(complete, impute_cols)
+    if medians is None:
+        medians = exact_medians(complete, [c for c in rules.impute if c in complete.columns])
     out = impute_with(complete, medians)
     present = [r.keeps_sql() for r in rules.ranges if r.column in out.columns]
     if present:
@@ -242,10 +276,13 @@ def clean_distinct_stages(
 
 
 def clean_trips(
-    trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES, materialize: str = "stage"
+    trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES, materialize: str = "stage", sets: TripSets | None = None
 ) -> DataFrame:
     """Raw trip records to the cleaned trip table: all input columns, the ten
-    imputed ones as double, then `trip_duration_minutes`."""
+    imputed ones as double, then `trip_duration_minutes`. `sets` are those of
+    `trips`, when a caller has them stored."""
+    if sets:
+        return clean_distinct_stages(sets.copies.select(*trips.columns), rules, "none", sets.medians).cleaned
     return clean_trip_stages(trips, rules, materialize).cleaned
 
 
@@ -255,15 +292,15 @@ def clean_model_rows(rows: DataFrame, label: str = S.MODEL_LABEL) -> DataFrame:
     return filter_positive_fare(drop_missing_any(nans_to_nulls(rows)), label)
 
 
-def _tag_first_failure(trips: DataFrame, rules: TripCleaningRules, keep: list[str] = ()):
+def _tag_first_failure(trips: DataFrame, rules: TripCleaningRules, keep: list[str] = (), sets: TripSets | None = None):
     """Each set of equal rows with its copy count, the kept raw columns and
     the order number of the first rule that removes it (0 when it survives).
 
     Returns the tagged table, the rule names in order and the count of rules.
     """
     # The only shuffle of whole rows; the medians are taken from its result.
-    copies = stage(count_copies(nans_to_nulls(trips)), "copies")
-    medians = exact_medians(drop_missing_critical(copies, rules.critical), [c for c in rules.impute if c in trips.columns])
+    copies = sets.copies if sets else stage(count_copies(nans_to_nulls(trips)), "copies")
+    medians = sets.medians if sets else _copies_medians(copies, rules)
     tests = [f"{quote(c)} IS NULL" for c in rules.critical if c in trips.columns]
     critical = " OR ".join(tests) if tests else "false"
     raw_keys = [f"{quote(k)} AS {quote('_key_' + k)}" for k in keep]
@@ -285,13 +322,15 @@ def _tag_first_failure(trips: DataFrame, rules: TripCleaningRules, keep: list[st
     return tagged, names, order
 
 
-def cleaning_audit(trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES) -> DataFrame:
+def cleaning_audit(
+    trips: DataFrame, rules: TripCleaningRules = DEFAULT_RULES, sets: TripSets | None = None
+) -> DataFrame:
     """Rows entering, removed by and left after each cleaning rule, in order.
 
     Every deduplicated row is tagged with the first rule that removes it, so
     all rules are counted by a single aggregation after the repeat count.
     """
-    tagged, names, order = _tag_first_failure(trips, rules)
+    tagged, names, order = _tag_first_failure(trips, rules, sets=sets)
     agg = tagged.agg(
         F.sum("copies").alias("total"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -172,9 +172,10 @@ def _literal_lookup(values: dict[str, list[float | None]], names: list[str]) ->
     return out
 
 
-def duplicate_count(df: DataFrame) -> DataFrame:
-    """Rows that repeat an earlier identical row (NULL equals NULL, NaN equals NaN)."""
-    sets = count_copies(df)
+def duplicate_count(df: DataFrame, sets: DataFrame | None = None) -> DataFrame:
+    """Rows that repeat an earlier identical row (NULL equals NULL, NaN equals NaN).
+    `sets` is `count_copies(df)`, when a caller has it stored."""
+    sets = sets or count_copies(df)
     agg = sets.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).alias("_sets"),

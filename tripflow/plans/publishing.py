@@ -149,9 +149,11 @@ class Bundle:
 DATASETS = ["processed", "numeric_features", "data_dictionary", "processing_summary", "quarterly_summary", "model_chunks"]
 
 
-def publish_trip_bundle_job(raw: DataFrame, root: str, run_date: _dt.date, run_time: _dt.datetime | None = None) -> Bundle:
+def publish_trip_bundle_job(
+    raw: DataFrame, root: str, run_date: _dt.date, run_time: _dt.datetime | None = None, sets: C.TripSets | None = None
+) -> Bundle:
     """Cleans raw trips and publishes them and their reports under root/yyyy/MM/dd/."""
-    return publish_cleaned(C.clean_trips(raw), raw, root, run_date, [S.TRIP_ID], run_time)
+    return publish_cleaned(C.clean_trips(raw, sets=sets), raw, root, run_date, [S.TRIP_ID], run_time)
 
 
 def publish_cleaned(
@@ -220,9 +222,10 @@ def prepare_trips_job(raw: DataFrame, root: str, run_date: _dt.date) -> Preparat
     Returns the profiles and the publishing record."""
     profile = P.null_profile(raw)
     describe = P.describe_quartiles(raw, list(S.IMPUTED_COLUMNS))
-    duplicates = P.duplicate_count(raw)
-    audit = C.cleaning_audit(raw)
-    bundle = publish_trip_bundle_job(raw, root, run_date)
+    sets = C.trip_sets(raw)
+    duplicates = P.duplicate_count(raw, sets.exact)
+    audit = C.cleaning_audit(raw, sets=sets)
+    bundle = publish_trip_bundle_job(raw, root, run_date, sets=sets)
     # the raw-table profiles are small reports: one CSV file each beside the bundle
     for name, report in (
         ("null_profile", profile), ("describe", describe), ("duplicates", duplicates), ("cleaning_audit", audit)
