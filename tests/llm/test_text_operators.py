@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -313,3 +314,18 @@ def test_all_operators_keep_odd_documents(docs):
     assert source_mix.mix_sources(docs).columns == docs.columns
     digest = bpe.token_digests(bpe.encode_documents(docs.where("doc_id = 62"))).first()
     assert digest["n_tokens"] == 0 and digest["ids_sha256"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_search_for_shared_stretches_takes_little_memory():
+    rng = np.random.default_rng(5)
+    text = rng.integers(97, 123, 6_000_000, np.uint8)
+    text[3_000_000:3_007_000] = text[:7_000]
+    begin = np.arange(0, len(text), 100)
+    length, doc = np.full(len(begin), 100), np.arange(len(begin))
+    word = repeated_passages._words(text)
+    tracemalloc.start()
+    shared = repeated_passages._may_repeat(word, begin, length, doc)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.flatnonzero(shared).tolist() == [*range(70), *range(30_000, 30_070)]
+    assert peak < 8 * len(text)

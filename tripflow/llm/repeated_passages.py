@@ -239,7 +239,14 @@ def _pieces(word: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np
 
 def _may_repeat(word: np.ndarray, begin: np.ndarray, length: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Which stretches can have a string in common with another document's."""
-    piece, key = _pieces(word, begin, length)
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+    # The text is looked at in windows of whole stretches, as hashing takes many times its memory.
+    cuts = np.unique(np.append(np.searchsorted(begin, np.arange(0, len(word), WINDOW_BYTES)), len(begin)))
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        start, end = begin[first], begin[last - 1] + length[last - 1]
+        piece, key = _pieces(word[start:end], begin[first:last] - start, length[first:last])
+        found.append((piece + first, key))
+    piece, key = (np.concatenate(x) for x in zip(*found))
     _, same = np.unique(key, return_inverse=True)
     low, high = np.full(len(piece), _LAST), np.full(len(piece), -_LAST)
     np.minimum.at(low, same, doc[piece])
