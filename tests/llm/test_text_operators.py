@@ -316,6 +316,27 @@ def test_all_operators_keep_odd_documents(docs):
     assert digest["n_tokens"] == 0 and digest["ids_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_passages_of_documents_with_ids_of_their_own(spark, texts):
+    some = {i: t for i, t in texts.items() if i not in (62, 63)} | {-4: None, 2**40: texts[5]}
+    rows = spark.createDataFrame([*some.items(), (None, texts[6])], "doc_id long, text string").repartition(3)
+    expected = _without_repeats(some | {2**63 - 1: texts[6]})
+    found = {r["doc_id"]: (bytes(r["kept"]), [tuple(s) for s in r["removed"]]) for r in repeated_passages.remove_repeats(rows).collect()}
+    assert found == {**{i: expected[i] for i in some}, None: expected[2**63 - 1]}
+    # Their ids name them, and rows that share an id are told apart by their text.
+    key = repeated_passages.row_key(rows)
+    assert {r[0] for r in rows.where("doc_id is not null").select(key).collect()} == set(some)
+    twice = spark.createDataFrame([(1, "one"), (1, "other")], "doc_id long, text string")
+    assert twice.select(repeated_passages.row_key(twice)).distinct().count() == 2
+
+
+def test_places_of_stretches_take_little_of_what_is_sent():
+    rng = random.Random(14)
+    ids = np.arange(400)
+    frame = pd.DataFrame({"row": ids, "doc": ids, "text": [_words(rng, 400) for _ in ids]})
+    sent = pd.concat(repeated_passages._send(np.empty(0, np.uint64), 20, np.empty(0, np.uint64))(iter([frame])))
+    assert sent["facts"].str.len().sum() < 0.115 * sent["text"].str.len().sum()
+
+
 def test_search_for_shared_stretches_takes_little_memory():
     rng = np.random.default_rng(5)
     text = rng.integers(97, 123, 6_000_000, np.uint8)

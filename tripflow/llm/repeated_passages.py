@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.common import free_name, read_table, text_of
@@ -114,8 +114,16 @@ def equal_suffixes(word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nda
     index, group = np.arange(len(at)), np.zeros(len(at), np.int64)
     for depth in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
         key = word[at[index] + depth]
-        order = np.lexsort((key, group)) if depth else np.argsort(key)
-        index, group, key = index[order], group[order], key[order]
+        if depth:
+            # Groups whose next bytes are all the same are in order.
+            parted = np.zeros(int(group.max(initial=0)) + 1, bool)
+            parted[group[1:][(key[1:] != key[:-1]) & (group[1:] == group[:-1])]] = True
+            some = np.flatnonzero(parted[group])
+            order = some[np.lexsort((key[some], group[some]))]
+            index[some], key[some] = index[order], key[order]
+        else:
+            index = np.argsort(key)
+            key = key[index]
         new = np.concatenate([[True], (key[1:] != key[:-1]) | (group[1:] != group[:-1])])[: len(key)]
         group = np.cumsum(new)
         alike = np.bincount(group, minlength=1)[group] > 1
@@ -139,16 +147,23 @@ def _runs(row: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pd.DataFrame:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(values).tobytes())
+    """The compressed numbers, their first bytes side by side, then their second ones and so on."""
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    return zstandard.ZstdCompressor(level=3).compress(data.T.tobytes())
 
 
 def _unpack(blobs: pd.Series, dtype, rows: int = 1) -> np.ndarray:
     """The arrays of all blobs side by side; each blob has `rows` rows."""
-    read = zstandard.ZstdDecompressor().decompress
-    parts = [np.frombuffer(read(b), dtype).reshape(rows, -1) for b in blobs if b]
+    read, width = zstandard.ZstdDecompressor().decompress, np.dtype(dtype).itemsize
+    parts = [np.frombuffer(np.frombuffer(read(b), np.uint8).reshape(width, -1).T.tobytes(), dtype).reshape(rows, -1) for b in blobs if b]
     return np.concatenate(parts or [np.empty((rows, 0), dtype)], axis=1)
 
 
+def _cut(text: bytes, start: np.ndarray, length: np.ndarray) -> bytes:
+    """Stretches of the text side by side."""
+    return b"".join([text[a:b] for a, b in zip(start.tolist(), (start + length).tolist())])
+
+
 def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
     """Row keys, ids and texts of about BATCH_BYTES at a time."""
     rows, ids, texts, size = [], [], [], 0
@@ -169,7 +184,8 @@ def _send(splitters: np.ndarray, parts: int, frequent: np.ndarray):
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, ids, texts in _batches(frames):
-            flat = np.frombuffer(b"".join(texts), np.uint8)
+            joined = b"".join(texts)
+            flat = np.frombuffer(joined, np.uint8)
             sizes = np.array([len(t) for t in texts])
             begins = np.cumsum(sizes) - sizes
             of, start, count, token = _stretches(flat, sizes)
@@ -191,7 +207,7 @@ def _send(splitters: np.ndarray, parts: int, frequent: np.ndarray):
             if often.any():
                 # Their pieces spread the stretches of a frequent token over all buckets.
                 some = sent[often]
-                text = np.frombuffer(b"".join(flat[a : a + n].tobytes() for a, n in zip(start[some], length[some])), np.uint8)
+                text = np.frombuffer(_cut(joined, start[some], length[some]), np.uint8)
                 piece, key = _pieces(_words(text), np.cumsum(length[some]) - length[some], length[some])
                 spread = np.unique(np.stack([some[piece], (key % buckets).astype(np.int64)]), axis=1)
                 sent, bucket = np.concatenate([sent[~often], spread[0]]), np.concatenate([bucket[~often], spread[1]])
@@ -200,7 +216,7 @@ def _send(splitters: np.ndarray, parts: int, frequent: np.ndarray):
             result = []
             for part in np.split(np.arange(len(sent)), np.flatnonzero(np.diff(bucket)) + 1):
                 some = sent[part]
-                text = b"".join(flat[a : a + n].tobytes() for a, n in zip(start[some], length[some]))
+                text = _cut(joined, start[some], length[some])
                 facts = np.stack([rows[of[some]], ids[of[some]], start[some] - begins[of[some]], length[some]])
                 result.append((bucket[part[0]], zstandard.ZstdCompressor(level=6).compress(text), _pack(facts), b""))
             if len(found):
@@ -277,15 +293,28 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([found, pd.DataFrame(settled, columns=["row", "begin", "end"])]).astype("int64")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Bytes that an earlier document has: row (hash of doc_id and text), begin, end."""
-    rows = docs.select(
-        F.xxhash64(docs["doc_id"], docs["text"]).alias("row"), F.coalesce(docs["doc_id"], F.lit(_LAST)).alias("doc"), text_of(docs).alias("text")
-    ).where(F.octet_length("text") >= LENGTH)
+def _order(docs: DataFrame) -> Column:
+    """The doc_id, or for rows without one a number behind all others."""
+    return F.coalesce(docs["doc_id"].cast("long"), F.lit(_LAST))
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A number that tells the documents apart.
+
+    It travels with every stretch. Ids in order compress to almost nothing, so a
+    hash of doc_id and text is taken only when rows share an id.
+    """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct(_order(docs))).first()
+    return _order(docs) if rows == ids else F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def repeated_spans(docs: DataFrame, key: Column) -> DataFrame:
+    """Bytes that an earlier document has: row (the document's `key`), begin, end."""
+    rows = docs.select(key.alias("row"), _order(docs).alias("doc"), text_of(docs).alias("text")).where(F.octet_length("text") >= LENGTH)
     total = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     # A stretch is about three times as long as the number of its strings.
     buckets = math.ceil(3 * total / BUCKET_BYTES) or 1
-    ids = rows.select("row").distinct().orderBy("row").limit(SAMPLE_ROWS)
+    ids = rows.select("row").distinct().orderBy(F.xxhash64("row"), "row").limit(SAMPLE_ROWS)
     sample = rows.where(F.length("text") <= 20_000).join(F.broadcast(ids), "row").select("text").collect()
     texts = [r["text"].encode("utf-8", "replace") for r in sample]
     tokens = np.sort(_stretches(np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts], np.int64))[3]) if texts else np.empty(0, np.uint64)
@@ -306,9 +335,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     other and in order. Null texts are empty. Rows with the same doc_id don't
     remove each other's passages, and rows without one come after all others.
     """
-    row = free_name(docs, "row")
-    spans = repeated_spans(docs).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
-    whole = docs.select("doc_id", text_of(docs).cast("binary").alias("data"), F.xxhash64(docs["doc_id"], docs["text"]).alias(row))
+    row, key = free_name(docs, "row"), row_key(docs)
+    spans = repeated_spans(docs, key).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
+    whole = docs.select("doc_id", text_of(docs).cast("binary").alias("data"), key.alias(row))
     apart = F.aggregate(
         "spans",
         F.array().cast("array<struct<begin:bigint,end:bigint>>"),
