@@ -105,6 +105,18 @@ def test_pairs_among_pages_of_one_template_are_found(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_documents_that_share_rare_shingles_but_differ_are_not_paired(spark):
+    rng = random.Random(13)
+    base = [rng.getrandbits(63) for _ in range(300)]
+    # Any two share 0.68 of their shingles, apart from the last one and the first.
+    sets = [rng.sample(base, 270) + [rng.getrandbits(63) for _ in range(30)] for _ in range(60)]
+    sets.append(sets[0][:-10] + [rng.getrandbits(63) for _ in range(10)])
+    groups = spark.createDataFrame([(0, i, i) for i in range(61)], "band long, doc long, part long")
+    held = spark.createDataFrame(list(enumerate(sets)), "doc_id long, shingles array<long>")
+    found = near_duplicates._sharing_rare_shingles(groups, held).collect()
+    assert [tuple(r) for r in found] == [(0, 60, 0, 60)]
+
+
 def _without_repeats(texts: dict[int, str | None]) -> dict[int, tuple[bytes, list[tuple[int, int]]]]:
     """What is left of each text and the spans that go, by comparing all strings."""
     seen: set[bytes] = set()

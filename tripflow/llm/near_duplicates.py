@@ -16,7 +16,9 @@ their groups are. Rounds go on as long as a good part of the compared pairs is a
 An exact join finds the links that the rounds have left. With the shingles of all
 sets in one order, two similar sets share one among the first fifth of each. The
 order begins with the rarest, which few documents share, so pages that have only a
-template in common don't meet.
+template in common don't meet. Documents that share a rare shingle are compared in
+rounds first, too, so that only those still apart are paired. Of these pairs, sketches
+of the sets rule out most that differ too much.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ BANDS, ROWS = 20, 4
 ALIKE = 0.1
 #: Counters that tell rare shingles from frequent ones. Shingles can share one.
 COUNTERS = 1 << 18
+#: Numbers of 64 bits in the sketch of a shingle set.
+SKETCH = 16
 
 _MIX1, _MIX2, _STEP = (np.uint64(c) for c in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
 #: A random number for each byte; white space counts as nothing.
@@ -214,7 +218,20 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 def _connected(met: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, component) of the documents that meet in a band."""
     names = met.select(F.col("doc").alias("node"), F.col("doc").alias("component")).distinct()
-    groups = met.withColumn("part", F.col("doc"))
+    names, groups = _compared_in_rounds(names, met.withColumn("part", F.col("doc")), sets)
+    if groups.isEmpty():
+        return names
+    sharing = _rare_shingles(groups, sets).select(F.col("shingle").alias("band"), "doc")
+    names, groups = _compared_in_rounds(names, _unconnected(sharing, names), sets)
+    if groups.isEmpty():
+        return names
+    links = stage(_between_parts(_similar(_sharing_rare_shingles(groups, sets), sets)), "links")
+    return names if links.isEmpty() else stage(_renamed(names, links), "parts")
+
+
+def _compared_in_rounds(names: DataFrame, groups: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`names` after each document was compared with two of those it meets in `groups`
+    (band, doc, part), again and again, and the groups that are still not connected."""
     order, alike = np.zeros(1, np.uint64), 1.0
     while alike >= ALIKE and not groups.isEmpty():
         order += _STEP
@@ -238,16 +255,25 @@ def _connected(met: DataFrame, sets: DataFrame) -> DataFrame:
         if alike:
             names = stage(_renamed(names, _between_parts(links)), "parts")
             groups = _unconnected(groups.select("band", "doc"), names)
-    if groups.isEmpty():
-        return names
-    links = stage(_between_parts(_similar(_sharing_rare_shingles(groups, sets), sets)), "links")
-    return names if links.isEmpty() else stage(_renamed(names, links), "parts")
+    return names, groups
 
 
 def _between_parts(links: DataFrame) -> DataFrame:
     return links.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct()
 
 
+def _sketches(of: np.ndarray, item: np.ndarray, rows: int) -> np.ndarray:
+    """For each set 64 * SKETCH bits, which say whether an odd number of its items has
+    this bit's number.
+
+    What two sets share cancels out, so they differ in at least as many items as bits.
+    """
+    bits = 64 * SKETCH
+    number = (_mix(item.view(np.uint64)) % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(of * bits + number, minlength=rows * bits) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(rows, bits), axis=1).view(np.int64)
+
+
 def _first_shingles(counts: np.ndarray):
     """Maps documents to the shingles of which any similar document has one."""
 
@@ -262,20 +288,22 @@ def _first_shingles(counts: np.ndarray):
             any_size, no_smaller = (np.ceil(part * size - 1e-6).astype(np.int64) for part in (SIMILAR, 2 * SIMILAR / (1 + SIMILAR)))
             kept = np.flatnonzero(rank <= (size - any_size)[of])
             row = of[kept]
+            sketch = _sketches(of, item, len(batch))
             yield pd.DataFrame(
                 {
                     "shingle": item[order][kept], "doc": batch["doc"].to_numpy()[row], "part": batch["part"].to_numpy()[row],
                     "size": size[row], "rest": size[row] - rank[kept], "early": rank[kept] <= (size - no_smaller)[row],
+                    **{f"sketch{k}": sketch[row, k] for k in range(SKETCH)},
                 }
             )
 
     return first
 
 
-def _sharing_rare_shingles(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents in different parts, with part_a and part_b.
+def _rare_shingles(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """The documents of `groups`, once for each of their rarest shingles.
 
-    Every pair of `groups` that reaches the threshold is among them.
+    Two documents that reach the threshold have one of these in common.
     """
     members = groups.select("doc", "part").distinct()
     held = stage(sets.join(members, sets["doc_id"] == members["doc"]).select("doc", "part", "shingles"), "open-documents")
@@ -283,9 +311,18 @@ def _sharing_rare_shingles(groups: DataFrame, sets: DataFrame) -> DataFrame:
     counts = np.zeros(COUNTERS, np.int64)
     for counter, count in counted.collect():
         counts[counter] = count
-    firsts = stage(
-        held.mapInPandas(_first_shingles(counts), "shingle long, doc long, part long, size long, rest long, early boolean"), "first-shingles"
+    sketch = "".join(f", sketch{k} long" for k in range(SKETCH))
+    return stage(
+        held.mapInPandas(_first_shingles(counts), "shingle long, doc long, part long, size long, rest long, early boolean" + sketch), "first-shingles"
     )
+
+
+def _sharing_rare_shingles(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents in different parts, with part_a and part_b.
+
+    Every pair of `groups` that reaches the threshold is among them.
+    """
+    firsts = _rare_shingles(groups, sets)
     # Members of one part are connected already. So those of a shingle's largest part
     # (side 0) meet only the others (side 1), and these meet everyone.
     shared = (
@@ -294,14 +331,17 @@ def _sharing_rare_shingles(groups: DataFrame, sets: DataFrame) -> DataFrame:
         .where("parts > 1").select("shingle", "largest")
     )
     met = stage(firsts.join(shared, "shingle").withColumn("side", (F.col("part") != F.col("largest")).cast("int")), "shared-shingles")
-    named = lambda df, end: df.select("shingle", "side", *[F.col(c).alias(f"{c}_{end}") for c in ("doc", "part", "size", "rest")])
+    sketch = [f"sketch{k}" for k in range(SKETCH)]
+    named = lambda df, end: df.select("shingle", "side", *[F.col(c).alias(f"{c}_{end}") for c in ("doc", "part", "size", "rest", *sketch)])
     sides = F.when(F.col("side") == 0, F.array(F.lit(1))).otherwise(F.array(F.lit(0), F.lit(1)))
     smaller = named(met.where("early").withColumn("side", F.explode(sides)), "a")
     # No more can be shared than what follows the first shared shingle in either set.
     enough = F.least("rest_a", "rest_b") * (1 + SIMILAR) >= SIMILAR * (F.col("size_a") + F.col("size_b")) - 1e-6
+    apart = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in sketch), F.lit(0))
+    near = apart * (1 + SIMILAR) <= (1 - SIMILAR) * (F.col("size_a") + F.col("size_b")) + 1e-6
     return (
         smaller.join(named(met, "b"), ["shingle", "side"])
-        .where((F.col("part_a") != F.col("part_b")) & (F.struct("size_a", "doc_a") < F.struct("size_b", "doc_b")) & enough)
+        .where((F.col("part_a") != F.col("part_b")) & (F.struct("size_a", "doc_a") < F.struct("size_b", "doc_b")) & enough & near)
         .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "part_a", "part_b")
         .distinct()
     )
